@@ -1,0 +1,34 @@
+"""Plan hints that depend on a checked size."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+# Row limit under which a lookup table (languages, glossary files, terms) is
+# broadcast to every task instead of shuffled.
+BROADCAST_MAX_ROWS = 10_000
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
+    """Broadcast ``df`` only when it holds at most ``max_rows`` rows.
+
+    The check reads at most ``max_rows + 1`` rows. Beyond the limit the plan
+    keeps a shuffle join, and adaptive execution may still pick a broadcast
+    from the measured size at run time.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df
+
+
+def small_values(df: DataFrame, column: str, max_rows: int = BROADCAST_MAX_ROWS) -> list:
+    """Distinct values of a lookup column, sorted, for use as literals in a plan.
+
+    Raises when there are more than ``max_rows`` values, so an unbounded
+    column can never be pulled to the driver by mistake.
+    """
+    rows = df.select(column).distinct().limit(max_rows + 1).collect()
+    if len(rows) > max_rows:
+        raise ValueError(f"{column} has more than {max_rows} distinct values")
+    return sorted(r[0] for r in rows if r[0] is not None)

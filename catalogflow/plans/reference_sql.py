@@ -1,0 +1,6 @@
+"""DuckDB SQL stating what some jobs return, used to test them.
+
+The statements read the pipeline tables as views named after them.
+"""
+
+QUERIES: dict[str, str] = {}
