@@ -83,19 +83,35 @@ def looks_untranslated(source: str | Column, translated: str | Column) -> Column
 
 def escape_segment(segment: str | Column) -> Column:
     """Escape ``\\`` and ``.`` inside one member name with a backslash."""
-    escaped = F.regexp_replace(_col(segment), r"\\", r"\\\\")
-    return F.regexp_replace(escaped, r"\.", r"\\.")
+    escaped = F.replace(_col(segment), F.lit("\\"), F.lit("\\\\"))
+    return F.replace(escaped, F.lit("."), F.lit("\\."))
+
+
+def escaped_segments(path: str | Column) -> Column:
+    """Each member name of a path, escaped for use in a flat key."""
+    return F.transform(_col(path), escape_segment)
 
 
 def key_of_path(path: str | Column) -> Column:
     """Flat key of a path array: escaped member names joined with '.'."""
-    return F.array_join(F.transform(_col(path), escape_segment), ".")
+    return F.array_join(escaped_segments(path), ".")
 
 
-def strict_prefix_paths(path: str | Column) -> Column:
-    """Keys of every proper ancestor of a path (empty for a top-level leaf)."""
-    p = _col(path)
+def prefix_keys(segments: str | Column, proper: bool = False) -> Column:
+    """Keys of a path's prefixes, shortest first, from its escaped segments.
+
+    With ``proper`` the full path is left out (empty for a top-level leaf).
+    Pass a column already holding ``escaped_segments`` so that each name is
+    escaped once, not once per prefix.
+    """
+    segs = _col(segments)
+    last = F.size(segs) - 1 if proper else F.size(segs)
     return F.when(
-        F.size(p) > 1,
-        F.transform(F.sequence(F.lit(1), F.size(p) - 1), lambda n: key_of_path(F.slice(p, 1, n))),
+        last >= 1,
+        F.transform(F.sequence(F.lit(1), last), lambda n: F.array_join(F.slice(segs, 1, n), ".")),
     ).otherwise(F.array().cast("array<string>"))
+
+
+def strict_prefix_paths(path: str | Column) -> Column:
+    """Keys of every proper ancestor of a path (empty for a top-level leaf)."""
+    return prefix_keys(escaped_segments(path), proper=True)

@@ -39,7 +39,8 @@ def _flatten_batches(batches: Iterator[pd.DataFrame], carry: list[str]) -> Itera
                 out["ord"].append(n)
                 out["kind"].append(kind)
                 out["value"].append(value)
-        yield pd.DataFrame(out)
+        if out["key"]:
+            yield pd.DataFrame(out)
 
 
 def flatten_documents(documents: DataFrame, carry: list[str] | None = None) -> DataFrame:
