@@ -115,12 +115,14 @@ def publish_catalogs(targets: DataFrame, export_root: str | None = None) -> Data
 
 @dataclass
 class RunResult:
-    """Outcome of one run; ``summary`` is a one-row DataFrame."""
+    """Outcome of one run; ``summary`` is a one-row DataFrame and ``replies``
+    the stored backend replies (None when nothing changed)."""
 
     summary: DataFrame
     calls: int
     snapshot_version: int | None
     targets_version: int | None
+    replies: DataFrame | None = None
 
 
 @dataclass
@@ -227,7 +229,7 @@ def sync_run(
     calls = stored.count()
 
     applied = apply_replies(curr, prev, targets, deleted, stored, labels, state, run_ts)
-    return RunResult(applied.summary, calls, applied.snapshot_version, applied.targets_version)
+    return RunResult(applied.summary, calls, applied.snapshot_version, applied.targets_version, stored)
 
 
 @dataclass
