@@ -49,6 +49,8 @@ def target_coverage(curr_strings: DataFrame, targets: DataFrame, languages: Data
         _target_strings(targets)
         .filter(~text.is_blank("translated"))
         .join(src.select("file_name", "key"), ["file_name", "key"], "left_semi")
+        .select("lang", "file_name", "key")
+        .distinct()
         .groupBy("lang", "file_name")
         .agg(F.count(F.lit(1)).alias("translated"))
     )
@@ -70,6 +72,7 @@ def orphan_target_keys(curr: DataFrame, targets: DataFrame) -> DataFrame:
         targets.join(files, "file_name", "left_semi")
         .join(curr.select("file_name", "key"), ["file_name", "key"], "left_anti")
         .select("lang", "file_name", "key", "kind")
+        .distinct()
     )
 
 
@@ -79,7 +82,7 @@ def stale_translations(modified: DataFrame, targets: DataFrame) -> DataFrame:
         modified.select("file_name", "key", F.col("old_value").alias("old_source"),
                         F.col("value").alias("new_source")),
         ["file_name", "key"],
-    ).select("lang", "file_name", "key", "old_source", "new_source", "translated")
+    ).select("lang", "file_name", "key", "old_source", "new_source", "translated").distinct()
 
 
 def _with_source(curr_strings: DataFrame, targets: DataFrame) -> DataFrame:
@@ -94,6 +97,7 @@ def placeholder_audit(curr_strings: DataFrame, targets: DataFrame) -> DataFrame:
         .withColumn("missing", text.missing_tokens("source", "translated"))
         .filter(F.size("missing") > 0)
         .select("lang", "file_name", "key", "missing")
+        .distinct()
     )
 
 
@@ -104,6 +108,7 @@ def untranslated_audit(curr_strings: DataFrame, targets: DataFrame, labels: Data
         _with_source(curr_strings, targets.join(non_latin, "lang", "left_semi"))
         .filter(text.looks_untranslated("source", "translated"))
         .select("lang", "file_name", "key")
+        .distinct()
     )
 
 
@@ -113,6 +118,7 @@ def blank_translations(curr_strings: DataFrame, targets: DataFrame) -> DataFrame
         _with_source(curr_strings, targets)
         .filter(text.is_blank("translated") & ~text.is_blank("source"))
         .select("lang", "file_name", "key", "source")
+        .distinct()
     )
 
 

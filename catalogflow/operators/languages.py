@@ -10,7 +10,7 @@ def discover_languages(targets: DataFrame, locales: DataFrame) -> DataFrame:
     """Every language with catalogs or configured: lang, has_catalogs.
 
     A configured language without catalogs yet is listed too, which a scan of
-    the catalogs alone cannot see.
+    the catalogs alone cannot see. ``targets`` needs only a ``lang`` column.
     """
     seen = targets.select("lang").distinct().withColumn("has_catalogs", F.lit(True))
     configured = locales.select("lang").filter(F.col("lang").isNotNull()).distinct()

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.config import materialize
-from catalogflow.operators import catalog, diff
+from catalogflow.operators import catalog, diff, languages
 from catalogflow.sources import tables
 
 
@@ -46,8 +46,33 @@ class Inputs:
 
     @cached_property
     def targets(self) -> DataFrame:
+        """Target entries with repeated rows once."""
         return tables.target_entries(self.spark, self.folder)
 
+    @cached_property
+    def raw_targets(self) -> DataFrame:
+        """Target entries as stored, repeated rows included.
+
+        For jobs whose output is deduplicated anyway: joining first and
+        removing repeats from the (much smaller) result avoids a shuffle of
+        the whole target table.
+        """
+        return tables.read_table(self.spark, self.folder, "target_entries").drop("updated_at")
+
+    @cached_property
+    def target_langs(self) -> DataFrame:
+        return tables.target_languages(self.spark, self.folder)
+
+    @cached_property
+    def languages(self) -> DataFrame:
+        """Every target language (with catalogs or configured), computed once."""
+        return materialize(languages.discover_languages(self.target_langs, self.locales))
+
+    @cached_property
+    def labels(self) -> DataFrame:
+        """Name and non-Latin flag per target language, computed once."""
+        return materialize(languages.label_languages(self.languages, self.locales))
+
     @cached_property
     def replies(self) -> DataFrame:
         return tables.reply_log(self.spark, self.folder)

@@ -78,7 +78,7 @@ def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     from catalogflow.operators import validate
 
     inputs = ReplyInputs(spark, folder)
-    touched = merge.touched_catalogs(inputs.targets, diff.deleted_keys(inputs.changes), inputs.candidates)
+    touched = merge.touched_catalogs(inputs.raw_targets, diff.deleted_keys(inputs.changes), inputs.candidates)
     return sync.run_summary(touched, validate.validation_summary(inputs.status()))
 
 
@@ -108,7 +108,7 @@ def build_requests(spark: SparkSession, folder: str) -> DataFrame:
     """Translation requests for the current work, one per batch."""
     inputs = ReplyInputs(spark, folder)
     batched = batching.batch_work(quality.clean_work(inputs.work))
-    top = glossary.glossary_top(glossary.glossary_pairs(inputs.curr_strings, inputs.targets, inputs.glossary_files))
+    top = glossary.glossary_top(glossary.glossary_pairs(inputs.curr_strings, inputs.raw_targets, inputs.glossary_files))
     return requests.build_requests(batched, inputs.labels, top, inputs.protected_terms)
 
 

@@ -68,12 +68,12 @@ def late_revisions(spark: SparkSession, folder: str) -> DataFrame:
 
 def discover_languages(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    return languages.discover_languages(inputs.targets, inputs.locales)
+    return languages.discover_languages(inputs.target_langs, inputs.locales)
 
 
 def label_languages(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    return languages.label_languages(discover_languages(spark, folder), inputs.locales)
+    return languages.label_languages(languages.discover_languages(inputs.target_langs, inputs.locales), inputs.locales)
 
 
 # Change detection and screening -----------------------------------------------
@@ -139,7 +139,7 @@ def cold_start_work(spark: SparkSession, folder: str) -> DataFrame:
 def language_backfill_work(spark: SparkSession, folder: str, lang: str = DEFAULT_BACKFILL_LANG) -> DataFrame:
     """Strings a language lacks, batched by file; the snapshot is not involved."""
     inputs = Inputs(spark, folder)
-    todo = audits.missing_translations(inputs.curr_strings, inputs.targets, lang)
+    todo = audits.missing_translations(inputs.curr_strings, inputs.raw_targets, lang)
     return batching.plan_full(todo).select("file_name", "key", "ord", "value", "batch_id")
 
 
@@ -147,7 +147,7 @@ def language_backfill_work(spark: SparkSession, folder: str, lang: str = DEFAULT
 
 def glossary_pairs(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    return glossary.glossary_pairs(inputs.curr_strings, inputs.targets, inputs.glossary_files)
+    return glossary.glossary_pairs(inputs.curr_strings, inputs.raw_targets, inputs.glossary_files)
 
 
 def glossary_top(spark: SparkSession, folder: str) -> DataFrame:
@@ -176,11 +176,6 @@ class ReplyInputs(Inputs):
     def expected(self) -> DataFrame:
         return validate.expected_pairs(self.latest)
 
-    @cached_property
-    def labels(self) -> DataFrame:
-        found = languages.discover_languages(self.targets, self.locales)
-        return languages.label_languages(found, self.locales)
-
     def findings(self):
         no_output = validate.missing_outputs(self.expected, self.candidates)
         lost_keys = validate.missing_keys(self.latest, self.candidates)
@@ -240,30 +235,29 @@ def validation_summary(spark: SparkSession, folder: str) -> DataFrame:
 
 def target_coverage(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    langs = languages.discover_languages(inputs.targets, inputs.locales)
-    return audits.target_coverage(inputs.curr_strings, inputs.targets, langs)
+    return audits.target_coverage(inputs.curr_strings, inputs.raw_targets, inputs.languages)
 
 
 def orphan_target_keys(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    return audits.orphan_target_keys(inputs.curr, inputs.targets)
+    return audits.orphan_target_keys(inputs.curr, inputs.raw_targets)
 
 
 def stale_translations(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    return audits.stale_translations(diff.modified_keys(inputs.changes), inputs.targets)
+    return audits.stale_translations(diff.modified_keys(inputs.changes), inputs.raw_targets)
 
 
 def placeholder_audit(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    return audits.placeholder_audit(inputs.curr_strings, inputs.targets)
+    return audits.placeholder_audit(inputs.curr_strings, inputs.raw_targets)
 
 
 def untranslated_audit(spark: SparkSession, folder: str) -> DataFrame:
-    inputs = ReplyInputs(spark, folder)
-    return audits.untranslated_audit(inputs.curr_strings, inputs.targets, inputs.labels)
+    inputs = Inputs(spark, folder)
+    return audits.untranslated_audit(inputs.curr_strings, inputs.raw_targets, inputs.labels)
 
 
 def blank_translations(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
-    return audits.blank_translations(inputs.curr_strings, inputs.targets)
+    return audits.blank_translations(inputs.curr_strings, inputs.raw_targets)

@@ -53,6 +53,11 @@ def target_entries(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "target_entries").drop("updated_at").distinct()
 
 
+def target_languages(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct languages of the target catalogs, reading only the ``lang`` column."""
+    return read_table(spark, folder, "target_entries").select("lang").distinct()
+
+
 def reply_log(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "reply_log")
 
