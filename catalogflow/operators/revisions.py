@@ -8,7 +8,7 @@ after newer ones, so every consumer goes through the newest version per file.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from catalogflow import schemas
@@ -93,31 +93,33 @@ def late_revisions(revisions: DataFrame) -> DataFrame:
     own version. ``behind_seconds`` counts whole seconds from the first landing
     of ``newer_version`` to this row's landing.
 
-    The running maximum is a window per file over narrow rows (bodies are
-    dropped first), ordered by landing time; it streams rows and keeps no
-    group in memory.
+    Each row is matched with the first landings of the higher versions of its
+    file, one row per (file, version) after a partial aggregation, so a file
+    with very many landings (replays of one revision) is never ordered in one
+    task; adaptive execution splits the join of such a file over many tasks.
     """
     rows = dedupe_revisions(revisions).select(
         "rev_id", "file_name", "version", "ingested_at",
         F.unix_micros("ingested_at").alias("t"),
     )
-    earlier = (
-        Window.partitionBy("file_name").orderBy("t").rangeBetween(Window.unboundedPreceding, -1)
-    )
-    with_newer = rows.withColumn("newer_version", F.max("version").over(earlier))
-    late = with_newer.filter(F.col("newer_version") > F.col("version"))
     first_landing = rows.groupBy("file_name", "version").agg(F.min("t").alias("first_t"))
-    return (
-        late.join(
-            first_landing.withColumnRenamed("version", "newer_version"),
-            ["file_name", "newer_version"],
-        )
-        .select(
-            "rev_id",
-            "file_name",
-            "version",
-            "ingested_at",
-            "newer_version",
-            F.floor((F.col("t") - F.col("first_t")) / F.lit(1_000_000)).cast("bigint").alias("behind_seconds"),
-        )
+    newer = first_landing.select(
+        F.col("file_name").alias("newer_file"), F.col("version").alias("newer_version"), "first_t"
+    )
+    matched = rows.join(
+        newer,
+        (F.col("file_name") == F.col("newer_file"))
+        & (F.col("newer_version") > F.col("version"))
+        & (F.col("first_t") < F.col("t")),
+    )
+    latest = matched.groupBy("rev_id", "ingested_at", "file_name", "version", "t").agg(
+        F.max_by(F.struct("newer_version", "first_t"), "newer_version").alias("newest")
+    )
+    return latest.select(
+        "rev_id",
+        "file_name",
+        "version",
+        "ingested_at",
+        F.col("newest.newer_version").alias("newer_version"),
+        F.floor((F.col("t") - F.col("newest.first_t")) / F.lit(1_000_000)).cast("bigint").alias("behind_seconds"),
     )
