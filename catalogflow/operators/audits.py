@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 from catalogflow.functions import text
 from catalogflow.functions.hints import broadcast_if_small, small_values
 from catalogflow.functions.jsondoc import KIND_STRING
+from catalogflow.operators.catalog import CURRENT_ENTRIES_CTES
+from catalogflow.operators.languages import LANGUAGES_CTES
+from catalogflow.operators.quality import SCREENED_WORK_CTES, blank_sql
 
 # White space (the Unicode White_Space property) at either end of a name.
 EDGE_SPACE = r"(?U)\A\s+|\s+\z"
@@ -148,3 +151,84 @@ def source_key_collisions(curr: DataFrame) -> DataFrame:
         .filter(F.col("n") >= 2)
         .select("file_name", "folded", "keys", F.col("n").cast("bigint").alias("n"))
     )
+
+
+# DuckDB statements of the audits, used to test the jobs above.
+AUDIT_CTES = SCREENED_WORK_CTES + "," + LANGUAGES_CTES + """,
+source_pairs AS (
+    SELECT DISTINCT t.lang, t.file_name, t.key, t.value AS translated, s.value AS source
+    FROM target_entries t JOIN current_strings s ON s.file_name = t.file_name AND s.key = t.key
+    WHERE t.kind = 'string'
+)
+"""
+
+TARGET_COVERAGE_SQL = "WITH RECURSIVE " + AUDIT_CTES + """,
+translatable AS (
+    SELECT file_name, key FROM current_strings WHERE NOT """ + blank_sql("value") + """
+),
+per_file AS (SELECT file_name, count(*) AS strings FROM translatable GROUP BY file_name),
+done AS (
+    SELECT t.lang, t.file_name, count(DISTINCT t.key) AS translated
+    FROM target_entries t JOIN translatable s ON s.file_name = t.file_name AND s.key = t.key
+    WHERE t.kind = 'string' AND NOT """ + blank_sql("t.value") + """
+    GROUP BY t.lang, t.file_name
+)
+SELECT l.lang, p.file_name, CAST(p.strings AS BIGINT) AS strings,
+       CAST(coalesce(d.translated, 0) AS BIGINT) AS translated,
+       CAST(p.strings - coalesce(d.translated, 0) AS BIGINT) AS missing,
+       CAST(coalesce(d.translated, 0) AS DOUBLE) / p.strings AS share
+FROM languages l CROSS JOIN per_file p
+LEFT JOIN done d ON d.lang = l.lang AND d.file_name = p.file_name
+"""
+
+ORPHAN_TARGET_KEYS_SQL = "WITH RECURSIVE " + AUDIT_CTES + """
+SELECT DISTINCT t.lang, t.file_name, t.key, t.kind FROM target_entries t
+WHERE EXISTS (SELECT 1 FROM current_files f WHERE f.file_name = t.file_name)
+  AND NOT EXISTS (SELECT 1 FROM current_entries c WHERE c.file_name = t.file_name AND c.key = t.key)
+"""
+
+STALE_TRANSLATIONS_SQL = "WITH RECURSIVE " + AUDIT_CTES + """
+SELECT DISTINCT t.lang, t.file_name, t.key, m.old_value AS old_source, m.value AS new_source,
+       t.value AS translated
+FROM target_entries t JOIN modified_keys m ON m.file_name = t.file_name AND m.key = t.key
+WHERE t.kind = 'string'
+"""
+
+PLACEHOLDER_AUDIT_SQL = "WITH RECURSIVE " + AUDIT_CTES + r""",
+tokens AS (
+    SELECT lang, file_name, key,
+           regexp_extract_all(source, '\{\{[A-Za-z0-9_.]+\}\}') AS wanted,
+           regexp_extract_all(translated, '\{\{[A-Za-z0-9_.]+\}\}') AS found
+    FROM source_pairs
+),
+audited AS (
+    SELECT lang, file_name, key, list_filter(wanted, lambda x: NOT list_contains(found, x)) AS missing
+    FROM tokens
+)
+SELECT lang, file_name, key, missing FROM audited WHERE len(missing) > 0
+"""
+
+UNTRANSLATED_AUDIT_SQL = "WITH RECURSIVE " + AUDIT_CTES + r"""
+SELECT DISTINCT p.lang, p.file_name, p.key FROM source_pairs p
+WHERE p.lang IN (SELECT lang FROM labelled WHERE non_latin)
+  AND p.translated = p.source
+  AND regexp_full_match(p.source, '[\x20-\x7E]+')
+  AND length(p.source) > 8
+"""
+
+BLANK_TRANSLATIONS_SQL = "WITH RECURSIVE " + AUDIT_CTES + """
+SELECT DISTINCT lang, file_name, key, source FROM source_pairs
+WHERE """ + blank_sql("translated") + """ AND NOT """ + blank_sql("source") + """
+"""
+
+SOURCE_KEY_COLLISIONS_SQL = "WITH RECURSIVE " + CURRENT_ENTRIES_CTES + r""",
+folded AS (
+    SELECT file_name, key,
+           array_to_string(list_transform(path, lambda x: replace(replace(
+               lower(regexp_replace(x, '^[\t\n\x0B\x0C\r\x{85}\p{Z}]+|[\t\n\x0B\x0C\r\x{85}\p{Z}]+$', '', 'g')),
+               '\', '\\'), '.', '\.')), '.') AS folded
+    FROM current_entries
+)
+SELECT file_name, folded, list_sort(list(DISTINCT key)) AS keys, CAST(count(DISTINCT key) AS BIGINT) AS n
+FROM folded GROUP BY file_name, folded HAVING count(DISTINCT key) >= 2
+"""

@@ -111,3 +111,75 @@ def nest_entries(entries: DataFrame) -> DataFrame:
         .groupBy("lang", "file_name")
         .applyInPandas(_nest_group, out)
     )
+
+
+# DuckDB statement of the current source entries, used to test the flatten
+# job: the newest revision per file when its body is a JSON object, one row
+# per leaf in document order, a repeated member name keeping its later value
+# at its earlier place. The common table expressions end with
+# ``current_entries`` and are shared by the other statements of the package.
+CURRENT_ENTRIES_CTES = r"""
+newest AS (
+    SELECT file_name, max(version) AS version,
+           arg_max(body, struct_pack(v := version, r := rev_id)) AS body
+    FROM catalog_revisions GROUP BY file_name
+),
+valid_documents AS (
+    SELECT file_name, version, body FROM newest
+    WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+),
+nodes AS (
+    SELECT d.file_name, d.version, t.id, t.parent, t.key, t.type, t.value
+    FROM valid_documents d, json_tree(d.body) t
+),
+members AS (
+    SELECT n.*,
+           min(id) OVER (PARTITION BY file_name, parent, key) AS first_id,
+           max(id) OVER (PARTITION BY file_name, parent, key) AS last_id
+    FROM nodes n
+),
+walk(file_name, version, id, type, value, path, position) AS (
+    SELECT file_name, version, id, type, value, []::VARCHAR[], []::UBIGINT[]
+    FROM nodes WHERE parent IS NULL
+    UNION ALL
+    SELECT m.file_name, m.version, m.id, m.type, m.value,
+           list_append(w.path, m.key), list_append(w.position, m.first_id)
+    FROM walk w JOIN members m ON m.file_name = w.file_name AND m.parent = w.id
+    WHERE w.type = 'OBJECT' AND m.id = m.last_id
+),
+parents AS (
+    SELECT DISTINCT file_name, parent AS id FROM nodes WHERE parent IS NOT NULL
+),
+current_entries AS (
+    SELECT w.file_name,
+           array_to_string(list_transform(w.path, lambda x: replace(replace(x, '\', '\\'), '.', '\.')), '.') AS key,
+           w.path,
+           CAST(row_number() OVER (PARTITION BY w.file_name ORDER BY w.position) - 1 AS BIGINT) AS ord,
+           CASE w.type WHEN 'VARCHAR' THEN 'string' WHEN 'NULL' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean'
+                       WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'empty_object' ELSE 'number' END AS kind,
+           CASE WHEN w.type = 'VARCHAR' THEN w.value ->> '$' ELSE CAST(w.value AS VARCHAR) END AS value,
+           w.version
+    FROM walk w
+    WHERE len(w.path) > 0
+      AND NOT (w.type = 'OBJECT' AND EXISTS (
+          SELECT 1 FROM parents p WHERE p.file_name = w.file_name AND p.id = w.id))
+)
+"""
+
+FLATTEN_CURRENT_SQL = f"""WITH RECURSIVE {CURRENT_ENTRIES_CTES}
+SELECT file_name, key, path, ord, kind, value, version FROM current_entries
+"""
+
+CURRENT_STRINGS_SQL = f"""WITH RECURSIVE {CURRENT_ENTRIES_CTES}
+SELECT file_name, key, ord, value FROM current_entries WHERE kind = 'string'
+"""
+
+# Well-formed placeholder tokens of each current source string, in order.
+EXTRACT_PLACEHOLDERS_SQL = f"""WITH RECURSIVE {CURRENT_ENTRIES_CTES},
+tokens AS (
+    SELECT file_name, key, regexp_extract_all(value, '\\{{\\{{[A-Za-z0-9_.]+\\}}\\}}') AS found
+    FROM current_entries WHERE kind = 'string'
+)
+SELECT file_name, key, CAST(unnest(range(len(found))) AS BIGINT) AS pos, unnest(found) AS token
+FROM tokens
+"""

@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogflow.functions.jsondoc import KIND_EMPTY_OBJECT, KIND_STRING
-from catalogflow.operators.catalog import string_leaves
+from catalogflow.operators.catalog import CURRENT_ENTRIES_CTES, string_leaves
 from catalogflow.operators.revisions import check_body, latest_revisions
 
 ADDED = "added"
@@ -150,3 +150,82 @@ def change_summary(changes: DataFrame, new: DataFrame) -> DataFrame:
         F.coalesce("modified", F.lit(0)).cast("bigint").alias("modified"),
         F.coalesce("deleted", F.lit(0)).cast("bigint").alias("deleted"),
     )
+
+
+# DuckDB statements of change detection, used to test the jobs above. The
+# common table expressions extend ``CURRENT_ENTRIES_CTES`` and end with
+# ``work_set``.
+CHANGES_CTES = CURRENT_ENTRIES_CTES + r""",
+current_strings AS (
+    SELECT file_name, key, ord, value FROM current_entries WHERE kind = 'string'
+),
+snapshot_files AS (SELECT DISTINCT file_name FROM snapshot_entries),
+current_files AS (SELECT DISTINCT file_name FROM current_entries),
+new_files AS (
+    SELECT d.file_name,
+           (SELECT count(*) FROM current_strings s WHERE s.file_name = d.file_name) AS strings
+    FROM valid_documents d
+    WHERE NOT EXISTS (SELECT 1 FROM snapshot_files f WHERE f.file_name = d.file_name)
+),
+added_keys AS (
+    SELECT s.file_name, s.key, s.ord, s.value FROM current_strings s
+    WHERE EXISTS (SELECT 1 FROM snapshot_files f WHERE f.file_name = s.file_name)
+      AND NOT EXISTS (SELECT 1 FROM snapshot_entries p
+                      WHERE p.file_name = s.file_name AND p.key = s.key AND p.kind <> 'empty_object')
+),
+modified_keys AS (
+    SELECT s.file_name, s.key, s.ord, p.kind AS old_kind, p.value AS old_value, s.value
+    FROM current_strings s JOIN snapshot_entries p ON p.file_name = s.file_name AND p.key = s.key
+    WHERE p.kind <> 'empty_object' AND (p.kind <> 'string' OR p.value <> s.value)
+),
+deleted_keys AS (
+    SELECT p.file_name, p.key, p.path, p.value AS old_value FROM snapshot_entries p
+    WHERE p.kind = 'string'
+      AND EXISTS (SELECT 1 FROM current_files f WHERE f.file_name = p.file_name)
+      AND NOT EXISTS (SELECT 1 FROM current_entries c
+                      WHERE c.file_name = p.file_name AND c.key = p.key AND c.kind <> 'empty_object')
+),
+work_set AS (
+    SELECT s.file_name, s.key, 'added' AS change, s.ord, s.value
+    FROM current_strings s JOIN new_files n ON n.file_name = s.file_name
+    UNION ALL
+    SELECT file_name, key, 'added', ord, value FROM added_keys
+    UNION ALL
+    SELECT file_name, key, 'modified', ord, value FROM modified_keys
+)
+"""
+
+NEW_FILES_SQL = f"""WITH RECURSIVE {CHANGES_CTES}
+SELECT file_name, CAST(strings AS BIGINT) AS strings FROM new_files
+"""
+
+ADDED_KEYS_SQL = f"""WITH RECURSIVE {CHANGES_CTES}
+SELECT file_name, key, ord, value FROM added_keys
+"""
+
+MODIFIED_KEYS_SQL = f"""WITH RECURSIVE {CHANGES_CTES}
+SELECT file_name, key, ord, old_kind, old_value, value FROM modified_keys
+"""
+
+DELETED_KEYS_SQL = f"""WITH RECURSIVE {CHANGES_CTES}
+SELECT file_name, key, path, old_value FROM deleted_keys
+"""
+
+WORK_SET_SQL = f"""WITH RECURSIVE {CHANGES_CTES}
+SELECT file_name, key, change, ord, value FROM work_set
+"""
+
+CHANGE_SUMMARY_SQL = f"""WITH RECURSIVE {CHANGES_CTES},
+changed AS (
+    SELECT file_name FROM new_files
+    UNION SELECT file_name FROM work_set
+    UNION SELECT file_name FROM deleted_keys
+)
+SELECT c.file_name,
+       EXISTS (SELECT 1 FROM new_files n WHERE n.file_name = c.file_name) AS is_new,
+       CAST((SELECT count(*) FROM work_set w WHERE w.file_name = c.file_name AND w.change = 'added') AS BIGINT) AS added,
+       CAST((SELECT count(*) FROM work_set w WHERE w.file_name = c.file_name AND w.change = 'modified') AS BIGINT)
+           AS modified,
+       CAST((SELECT count(*) FROM deleted_keys d WHERE d.file_name = c.file_name) AS BIGINT) AS deleted
+FROM changed c
+"""

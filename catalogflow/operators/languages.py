@@ -33,3 +33,28 @@ def label_languages(languages: DataFrame, locales: DataFrame) -> DataFrame:
         F.coalesce("display_name", "lang").alias("name"),
         F.coalesce("non_latin", F.lit(False)).alias("non_latin"),
     )
+
+
+# DuckDB statements of the language list and labels, used to test the jobs
+# above. The common table expressions define ``languages`` and ``labelled``.
+LANGUAGES_CTES = """
+languages AS (
+    SELECT lang, bool_or(has_catalogs) AS has_catalogs FROM (
+        SELECT DISTINCT lang, true AS has_catalogs FROM target_entries
+        UNION ALL
+        SELECT lang, false FROM locales
+    ) GROUP BY lang
+),
+labelled AS (
+    SELECT l.lang, coalesce(c.display_name, l.lang) AS name, coalesce(c.non_latin, false) AS non_latin
+    FROM languages l LEFT JOIN locales c ON c.lang = l.lang
+)
+"""
+
+DISCOVER_LANGUAGES_SQL = "WITH " + LANGUAGES_CTES + """
+SELECT lang, has_catalogs FROM languages ORDER BY lang
+"""
+
+LABEL_LANGUAGES_SQL = "WITH " + LANGUAGES_CTES + """
+SELECT lang, name, non_latin FROM labelled
+"""

@@ -137,3 +137,16 @@ def token_usage(reply_log: DataFrame) -> DataFrame:
         F.count_if(F.col("input_tokens").isNull() | F.col("output_tokens").isNull())
         .cast("bigint").alias("unreported"),
     )
+
+
+# DuckDB statement of the token report, used to test the job above.
+TOKEN_USAGE_SQL = """
+WITH attempts AS (SELECT DISTINCT * FROM reply_log)
+SELECT file_name, batch_no,
+       CAST(count(*) AS BIGINT) AS calls,
+       CAST(coalesce(sum(input_tokens), 0) AS BIGINT) AS input_tokens,
+       CAST(coalesce(sum(output_tokens), 0) AS BIGINT) AS output_tokens,
+       CAST(count(*) FILTER (WHERE input_tokens IS NULL OR output_tokens IS NULL) AS BIGINT) AS unreported
+FROM attempts
+GROUP BY GROUPING SETS ((file_name, batch_no), (file_name), ())
+"""

@@ -123,3 +123,25 @@ def late_revisions(revisions: DataFrame) -> DataFrame:
         F.col("newest.newer_version").alias("newer_version"),
         F.floor((F.col("t") - F.col("newest.first_t")) / F.lit(1_000_000)).cast("bigint").alias("behind_seconds"),
     )
+
+
+# DuckDB statement of the late landings, used to test the job above: the
+# highest version of the file that first landed strictly before each row.
+LATE_REVISIONS_SQL = """
+WITH landed AS (
+    SELECT DISTINCT rev_id, file_name, version, ingested_at FROM catalog_revisions
+),
+first_landing AS (
+    SELECT file_name, version, min(ingested_at) AS first_at FROM landed GROUP BY file_name, version
+),
+newest_before AS (
+    SELECT r.rev_id, r.file_name, r.version, r.ingested_at, max(f.version) AS newer_version
+    FROM landed r JOIN first_landing f ON f.file_name = r.file_name AND f.first_at < r.ingested_at
+    GROUP BY r.rev_id, r.file_name, r.version, r.ingested_at
+)
+SELECT n.rev_id, n.file_name, n.version, n.ingested_at, n.newer_version,
+       CAST(floor((epoch_us(n.ingested_at) - epoch_us(f.first_at)) / 1000000) AS BIGINT) AS behind_seconds
+FROM newest_before n
+JOIN first_landing f ON f.file_name = n.file_name AND f.version = n.newer_version
+WHERE n.newer_version > n.version
+"""
