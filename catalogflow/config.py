@@ -56,14 +56,19 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def materialize(df: DataFrame) -> DataFrame:
-    """Write ``df`` once to the shared checkpoint folder and cut its lineage.
+    """Write ``df`` once as Parquet under the shared folder and read it back.
 
     Used for intermediate results that several later steps read, so that
     expensive work (parsing documents, joins) runs once, and so that a lost
-    executor costs a re-read instead of recomputing the whole lineage.
+    executor costs a re-read instead of recomputing the whole lineage. Unlike
+    an RDD checkpoint, the plan runs once (a checkpoint computes it a second
+    time to save it), and later readers get column pruning and filter
+    pushdown on the stored files.
     """
-    shared_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = fresh_dir(spark, "stages")
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def job_dir(spark: SparkSession, *parts: str) -> str:
