@@ -125,12 +125,13 @@ newest AS (
     FROM catalog_revisions GROUP BY file_name
 ),
 valid_documents AS (
-    SELECT file_name, version, body FROM newest
-    WHERE json_valid(body) AND json_type(body) = 'OBJECT'
+    SELECT file_name, version, body, true AS valid FROM newest
+    WHERE CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END
 ),
 nodes AS (
     SELECT d.file_name, d.version, t.id, t.parent, t.key, t.type, t.value
-    FROM valid_documents d, json_tree(d.body) t
+    FROM valid_documents d, json_tree(CASE WHEN d.valid THEN d.body ELSE '{}' END) t
+    WHERE d.valid
 ),
 members AS (
     SELECT n.*,

@@ -150,3 +150,69 @@ SELECT file_name, batch_no,
 FROM attempts
 GROUP BY GROUPING SETS ((file_name, batch_no), (file_name), ())
 """
+
+# DuckDB statements of reply parsing, used to test the jobs above. The common
+# table expressions define ``latest_replies`` (one row per request),
+# ``parsed_replies`` (its candidate text and whether it is one JSON object),
+# ``reply_members`` (top-level names) and ``reply_candidates`` (one row per
+# (lang, file_name, key), the later request winning). A repeated member name
+# keeps its later value, so members are read from the JSON tree, last
+# occurrence first.
+REPLY_CTES = r"""
+latest_replies AS (
+    SELECT * FROM (SELECT DISTINCT * FROM reply_log)
+    QUALIFY row_number() OVER (PARTITION BY request_id ORDER BY received_at DESC) = 1
+),
+parsed_replies AS (
+    SELECT r.*, c.candidate,
+           coalesce(CASE WHEN json_valid(c.candidate) THEN json_type(c.candidate) = 'OBJECT' END, false) AS ok
+    FROM latest_replies r,
+         LATERAL (SELECT nullif(regexp_extract(r.reply_text, '(?s)\{.*\}'), '') AS candidate) c
+),
+reply_nodes AS (
+    SELECT p.request_id, t.id, t.parent, t.key, t.type, t.value
+    FROM parsed_replies p, json_tree(CASE WHEN p.ok THEN p.candidate ELSE '{}' END) t
+    WHERE p.ok
+),
+reply_members AS (
+    SELECT request_id, key, max(id) AS id FROM reply_nodes WHERE parent = 0 GROUP BY request_id, key
+),
+language_blocks AS (
+    SELECT m.request_id, m.key AS lang, m.id FROM reply_members m
+    JOIN reply_nodes n ON n.request_id = m.request_id AND n.id = m.id
+    WHERE n.type = 'OBJECT'
+),
+block_values AS (
+    SELECT b.request_id, b.lang, n.key, arg_max(n, n.id) AS last
+    FROM language_blocks b JOIN reply_nodes n ON n.request_id = b.request_id AND n.parent = b.id
+    GROUP BY b.request_id, b.lang, n.key
+),
+reply_candidates AS (
+    SELECT v.lang, p.file_name, v.key, v.last.value ->> '$' AS value, p.request_id
+    FROM block_values v JOIN parsed_replies p ON p.request_id = v.request_id
+    WHERE v.last.type = 'VARCHAR'
+      AND list_contains(p.langs, v.lang) AND list_contains(p.requested_keys, v.key)
+    QUALIFY row_number() OVER (PARTITION BY v.lang, p.file_name, v.key ORDER BY p.received_at DESC) = 1
+)
+"""
+
+EXTRACT_REPLY_JSON_SQL = "WITH " + REPLY_CTES + """
+SELECT p.request_id, p.file_name, p.ok,
+       CASE WHEN p.ok THEN CAST((SELECT count(*) FROM reply_members m WHERE m.request_id = p.request_id) AS BIGINT)
+       END AS members
+FROM parsed_replies p
+"""
+
+EXPLODE_REPLIES_SQL = "WITH " + REPLY_CTES + """
+SELECT lang, file_name, key, value, request_id FROM reply_candidates
+"""
+
+FAILED_REQUESTS_SQL = "WITH " + REPLY_CTES + """
+SELECT p.request_id, p.file_name, p.batch_no,
+       CASE WHEN p.error IS NOT NULL THEN 'error' ELSE 'no_json' END AS reason,
+       CAST((SELECT count(DISTINCT a.received_at) FROM reply_log a WHERE a.request_id = p.request_id) AS BIGINT)
+           AS attempts,
+       p.requested_keys AS keys
+FROM parsed_replies p
+WHERE p.error IS NOT NULL OR NOT p.ok
+"""

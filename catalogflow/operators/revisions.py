@@ -145,3 +145,49 @@ FROM newest_before n
 JOIN first_landing f ON f.file_name = n.file_name AND f.version = n.newer_version
 WHERE n.newer_version > n.version
 """
+
+# DuckDB statement of the revision check, used to test the job above: copies
+# per rev_id, whether the body is one JSON object, whether an object in it
+# repeats a member name, and how many leaves it flattens to (a repeated name
+# counted once, with its later value).
+INGEST_REVISIONS_SQL = """
+WITH RECURSIVE per_rev AS (
+    SELECT rev_id, any_value(file_name) AS file_name, any_value(version) AS version,
+           count(*) AS copies, any_value(body) AS body
+    FROM catalog_revisions GROUP BY rev_id
+),
+checked AS (
+    SELECT *, CASE WHEN json_valid(body) THEN json_type(body) = 'OBJECT' ELSE false END AS ok FROM per_rev
+),
+rev_nodes AS (
+    SELECT c.rev_id, t.id, t.parent, t.key, t.type FROM checked c, json_tree(CASE WHEN c.ok THEN c.body ELSE '{}' END) t WHERE c.ok
+),
+repeated AS (
+    SELECT DISTINCT rev_id FROM (
+        SELECT n.rev_id FROM rev_nodes n JOIN rev_nodes p ON p.rev_id = n.rev_id AND p.id = n.parent
+        WHERE p.type = 'OBJECT' GROUP BY n.rev_id, n.parent, n.key HAVING count(*) > 1)
+),
+rev_members AS (
+    SELECT n.*, max(id) OVER (PARTITION BY rev_id, parent, key) AS last_id FROM rev_nodes n
+),
+rev_walk(rev_id, id, type, depth) AS (
+    SELECT rev_id, id, type, 0 FROM rev_nodes WHERE parent IS NULL
+    UNION ALL
+    SELECT m.rev_id, m.id, m.type, w.depth + 1
+    FROM rev_walk w JOIN rev_members m ON m.rev_id = w.rev_id AND m.parent = w.id
+    WHERE w.type = 'OBJECT' AND m.id = m.last_id
+),
+rev_parents AS (SELECT DISTINCT rev_id, parent AS id FROM rev_nodes WHERE parent IS NOT NULL),
+rev_leaves AS (
+    SELECT w.rev_id, count(*) AS leaves FROM rev_walk w
+    WHERE w.depth > 0
+      AND NOT (w.type = 'OBJECT' AND EXISTS (
+          SELECT 1 FROM rev_parents p WHERE p.rev_id = w.rev_id AND p.id = w.id))
+    GROUP BY w.rev_id
+)
+SELECT c.rev_id, c.file_name, c.version, CAST(c.copies AS BIGINT) AS copies,
+       CASE WHEN c.ok THEN 'ok' ELSE 'malformed' END AS status,
+       CASE WHEN c.ok THEN EXISTS (SELECT 1 FROM repeated r WHERE r.rev_id = c.rev_id) END AS repeated_name,
+       CASE WHEN c.ok THEN CAST(coalesce(l.leaves, 0) AS BIGINT) END AS leaves
+FROM checked c LEFT JOIN rev_leaves l ON l.rev_id = c.rev_id
+"""

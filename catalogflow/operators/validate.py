@@ -15,6 +15,9 @@ from pyspark.sql import functions as F
 
 from catalogflow.functions import text
 from catalogflow.functions.hints import broadcast_if_small
+from catalogflow.operators.catalog import CURRENT_ENTRIES_CTES
+from catalogflow.operators.languages import LANGUAGES_CTES
+from catalogflow.operators.replies import REPLY_CTES
 
 PASS = "pass"
 WARN = "warn"
@@ -124,3 +127,88 @@ def issue_keys(latest: DataFrame, no_output: DataFrame, lost_keys: DataFrame, lo
         .unionByName(lost_tokens.select("file_name", "key"))
         .distinct()
     )
+
+
+# DuckDB statements of the validation, used to test the jobs above.
+VALIDATION_CTES = CURRENT_ENTRIES_CTES + "," + LANGUAGES_CTES + "," + REPLY_CTES + r""",
+expected_pairs AS (
+    SELECT DISTINCT unnest(langs) AS lang, file_name FROM latest_replies
+),
+no_output AS (
+    SELECT e.lang, e.file_name FROM expected_pairs e
+    WHERE NOT EXISTS (SELECT 1 FROM reply_candidates c WHERE c.lang = e.lang AND c.file_name = e.file_name)
+),
+requested AS (
+    SELECT DISTINCT unnest(langs) AS lang, file_name, requested_keys FROM latest_replies
+),
+lost_keys AS (
+    SELECT DISTINCT r.lang, r.file_name, k.key
+    FROM requested r, LATERAL (SELECT unnest(r.requested_keys) AS key) k
+    WHERE EXISTS (SELECT 1 FROM reply_candidates c WHERE c.lang = r.lang AND c.file_name = r.file_name)
+      AND NOT EXISTS (SELECT 1 FROM reply_candidates c
+                      WHERE c.lang = r.lang AND c.file_name = r.file_name AND c.key = k.key)
+),
+candidate_tokens AS (
+    SELECT c.lang, c.file_name, c.key,
+           regexp_extract_all(s.value, '\{\{[A-Za-z0-9_.]+\}\}') AS wanted,
+           regexp_extract_all(c.value, '\{\{[A-Za-z0-9_.]+\}\}') AS found
+    FROM reply_candidates c
+    JOIN current_entries s ON s.file_name = c.file_name AND s.key = c.key AND s.kind = 'string'
+),
+lost_tokens AS (
+    SELECT lang, file_name, key, missing FROM (
+        SELECT lang, file_name, key, list_filter(wanted, lambda x: NOT list_contains(found, x)) AS missing
+        FROM candidate_tokens)
+    WHERE len(missing) > 0
+),
+untranslated AS (
+    SELECT c.lang, c.file_name, c.key
+    FROM reply_candidates c
+    JOIN current_entries s ON s.file_name = c.file_name AND s.key = c.key AND s.kind = 'string'
+    WHERE c.lang IN (SELECT lang FROM labelled WHERE non_latin)
+      AND c.value = s.value
+      AND regexp_full_match(s.value, '[\x20-\x7E]+')
+      AND length(s.value) > 8
+),
+pair_status AS (
+    SELECT e.lang, e.file_name,
+           CAST((SELECT count(*) FROM no_output n WHERE n.lang = e.lang AND n.file_name = e.file_name)
+              + (SELECT count(*) FROM lost_keys k WHERE k.lang = e.lang AND k.file_name = e.file_name)
+              + (SELECT count(*) FROM lost_tokens t WHERE t.lang = e.lang AND t.file_name = e.file_name)
+                AS BIGINT) AS issues,
+           CAST((SELECT count(*) FROM untranslated u WHERE u.lang = e.lang AND u.file_name = e.file_name)
+                AS BIGINT) AS warnings
+    FROM expected_pairs e
+)
+"""
+
+MISSING_OUTPUTS_SQL = "WITH RECURSIVE " + VALIDATION_CTES + """
+SELECT lang, file_name FROM no_output
+"""
+
+MISSING_KEYS_SQL = "WITH RECURSIVE " + VALIDATION_CTES + """
+SELECT lang, file_name, key FROM lost_keys
+"""
+
+MISSING_PLACEHOLDERS_SQL = "WITH RECURSIVE " + VALIDATION_CTES + """
+SELECT lang, file_name, key, missing FROM lost_tokens
+"""
+
+FLAG_UNTRANSLATED_SQL = "WITH RECURSIVE " + VALIDATION_CTES + """
+SELECT lang, file_name, key FROM untranslated
+"""
+
+VALIDATION_STATUS_SQL = "WITH RECURSIVE " + VALIDATION_CTES + """
+SELECT lang, file_name,
+       CASE WHEN issues > 0 THEN 'fail' WHEN warnings > 0 THEN 'warn' ELSE 'pass' END AS status,
+       issues, warnings
+FROM pair_status
+"""
+
+VALIDATION_SUMMARY_SQL = "WITH RECURSIVE " + VALIDATION_CTES + """
+SELECT CAST(count(*) AS BIGINT) AS total,
+       CAST(count(*) FILTER (WHERE issues = 0) AS BIGINT) AS passed,
+       CAST(count(*) FILTER (WHERE issues > 0) AS BIGINT) AS failed,
+       CAST(coalesce(sum(warnings) FILTER (WHERE issues = 0), 0) AS BIGINT) AS warnings
+FROM pair_status
+"""
