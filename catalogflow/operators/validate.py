@@ -130,7 +130,8 @@ def issue_keys(latest: DataFrame, no_output: DataFrame, lost_keys: DataFrame, lo
 
 
 # DuckDB statements of the validation, used to test the jobs above.
-VALIDATION_CTES = CURRENT_ENTRIES_CTES + "," + LANGUAGES_CTES + "," + REPLY_CTES + r""",
+# ``REPLY_VALIDATION_CTES`` expects ``current_entries`` to be defined before it.
+REPLY_VALIDATION_CTES = LANGUAGES_CTES + "," + REPLY_CTES + r""",
 expected_pairs AS (
     SELECT DISTINCT unnest(langs) AS lang, file_name FROM latest_replies
 ),
@@ -179,9 +180,20 @@ pair_status AS (
            CAST((SELECT count(*) FROM untranslated u WHERE u.lang = e.lang AND u.file_name = e.file_name)
                 AS BIGINT) AS warnings
     FROM expected_pairs e
+),
+issue_keys AS (
+    SELECT DISTINCT file_name, key FROM (
+        SELECT r.file_name, unnest(r.requested_keys) AS key FROM requested r
+        WHERE EXISTS (SELECT 1 FROM no_output n WHERE n.lang = r.lang AND n.file_name = r.file_name)
+        UNION ALL
+        SELECT file_name, key FROM lost_keys
+        UNION ALL
+        SELECT file_name, key FROM lost_tokens)
 )
 """
 
+VALIDATION_CTES = CURRENT_ENTRIES_CTES + "," + REPLY_VALIDATION_CTES
+
 MISSING_OUTPUTS_SQL = "WITH RECURSIVE " + VALIDATION_CTES + """
 SELECT lang, file_name FROM no_output
 """

@@ -174,6 +174,25 @@ def run_summary(touched: DataFrame, summary: DataFrame) -> DataFrame:
     )
 
 
+# DuckDB statement of the run outcome, used to test ``run_summary``: catalogs
+# that receive a candidate or lose a row to a deleted path (the path itself or
+# anything beneath it), with the validation totals.
+RUN_SUMMARY_SQL = "WITH RECURSIVE " + diff.CHANGES_CTES + "," + validate.REPLY_VALIDATION_CTES + """,
+touched AS (
+    SELECT lang, file_name FROM reply_candidates
+    UNION
+    SELECT t.lang, t.file_name FROM target_entries t
+    JOIN deleted_keys d ON d.file_name = t.file_name
+    WHERE len(t.path) >= len(d.path) AND t.path[1:len(d.path)] = d.path
+)
+SELECT CAST((SELECT count(*) FROM touched) AS BIGINT) AS written,
+       CAST(count(*) FILTER (WHERE issues = 0) AS BIGINT) AS passed,
+       CAST(count(*) AS BIGINT) AS total,
+       count(*) FILTER (WHERE issues > 0) = 0 AS ok
+FROM pair_status
+"""
+
+
 def sync_run(
     spark: SparkSession,
     revisions_df: DataFrame,
