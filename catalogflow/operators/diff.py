@@ -25,17 +25,30 @@ from pyspark.sql import functions as F
 
 from catalogflow.functions.jsondoc import KIND_EMPTY_OBJECT, KIND_STRING
 from catalogflow.operators.catalog import CURRENT_ENTRIES_CTES, string_leaves
-from catalogflow.operators.revisions import check_body, latest_revisions
 
 ADDED = "added"
 MODIFIED = "modified"
 DELETED = "deleted"
 
 
-def current_files(revisions: DataFrame) -> DataFrame:
-    """Files whose newest revision is a valid JSON object: file_name, version."""
-    latest = latest_revisions(revisions)
-    return latest.filter(check_body("body")["ok"]).select("file_name", "version")
+# A JSON object without members: braces and JSON white space only.
+EMPTY_OBJECT_TEXT = r"\A[ \t\n\r]*\{[ \t\n\r]*\}[ \t\n\r]*\z"
+
+
+def current_files(revisions: DataFrame, curr: DataFrame) -> DataFrame:
+    """Files whose newest revision is a valid JSON object: file_name.
+
+    An object with a member always flattens to at least one leaf, so these
+    are the files of the current entries ``curr`` plus the files whose newest
+    body is an empty object. The empty-object test is a pattern evaluated
+    before the newest-version aggregate, so bodies are neither shuffled nor
+    parsed a second time.
+    """
+    newest_is_empty = revisions.groupBy("file_name").agg(
+        F.max_by(F.col("body").rlike(EMPTY_OBJECT_TEXT), F.struct("version", "rev_id")).alias("is_empty")
+    )
+    empty = newest_is_empty.filter(F.col("is_empty")).select("file_name")
+    return curr.select("file_name").unionByName(empty).distinct()
 
 
 def _files(entries: DataFrame) -> DataFrame:

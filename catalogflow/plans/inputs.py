@@ -38,7 +38,7 @@ class Inputs:
 
     @cached_property
     def files_now(self) -> DataFrame:
-        return diff.current_files(self.revisions)
+        return diff.current_files(self.revisions, self.curr)
 
     @cached_property
     def prev(self) -> DataFrame:
