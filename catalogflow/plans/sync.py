@@ -82,8 +82,8 @@ def init_baseline(revisions_df: DataFrame, snapshot_root: str) -> tuple[DataFram
     spark = revisions_df.sparkSession
     rows = snapshot.baseline(catalog.flatten_current(revisions_df))
     _, path = versioned.write_version(rows, snapshot_root)
-    skipped = snapshot.skipped_files(revisions.latest_revisions(revisions_df))
-    return spark.read.schema(SNAPSHOT).parquet(path), skipped
+    written = spark.read.schema(SNAPSHOT).parquet(path)
+    return written, snapshot.skipped_files(revisions_df, written)
 
 
 def validation_report(inputs: ReplyInputs, run_ts: dt.datetime, report_root: str) -> DataFrame:
