@@ -37,11 +37,6 @@ def body_is_object(body: str | Column) -> Column:
     return check_body(F.col(body) if isinstance(body, str) else body)["ok"]
 
 
-def dedupe_revisions(revisions: DataFrame) -> DataFrame:
-    """Revision rows with exact repeats (same rev_id landing at the same time) once."""
-    return revisions.dropDuplicates(["rev_id", "ingested_at"])
-
-
 def latest_revisions(revisions: DataFrame) -> DataFrame:
     """The newest version per file: file_name, version, rev_id, body, committed_at.
 
@@ -98,9 +93,10 @@ def late_revisions(revisions: DataFrame) -> DataFrame:
     with very many landings (replays of one revision) is never ordered in one
     task; adaptive execution splits the join of such a file over many tasks.
     """
-    rows = dedupe_revisions(revisions).select(
-        "rev_id", "file_name", "version", "ingested_at",
-        F.unix_micros("ingested_at").alias("t"),
+    # Repeated rows are identical, so a distinct over the narrow columns
+    # removes them with a hash aggregate; bodies are never read.
+    rows = revisions.select("rev_id", "file_name", "version", "ingested_at").distinct().withColumn(
+        "t", F.unix_micros("ingested_at")
     )
     first_landing = rows.groupBy("file_name", "version").agg(F.min("t").alias("first_t"))
     newer = first_landing.select(
@@ -113,15 +109,16 @@ def late_revisions(revisions: DataFrame) -> DataFrame:
         & (F.col("first_t") < F.col("t")),
     )
     latest = matched.groupBy("rev_id", "ingested_at", "file_name", "version", "t").agg(
-        F.max_by(F.struct("newer_version", "first_t"), "newer_version").alias("newest")
+        F.max("newer_version").alias("newer_version"),
+        F.max_by("first_t", "newer_version").alias("first_t"),
     )
     return latest.select(
         "rev_id",
         "file_name",
         "version",
         "ingested_at",
-        F.col("newest.newer_version").alias("newer_version"),
-        F.floor((F.col("t") - F.col("newest.first_t")) / F.lit(1_000_000)).cast("bigint").alias("behind_seconds"),
+        "newer_version",
+        F.floor((F.col("t") - F.col("first_t")) / F.lit(1_000_000)).cast("bigint").alias("behind_seconds"),
     )
 
 
