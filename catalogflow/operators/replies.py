@@ -48,11 +48,6 @@ def parse_reply(text: pd.Series, langs: pd.Series, keys: pd.Series) -> pd.DataFr
     })
 
 
-def dedupe_attempts(reply_log: DataFrame) -> DataFrame:
-    """Attempts with exact repeats (same request_id and received_at) once."""
-    return reply_log.dropDuplicates(["request_id", "received_at"])
-
-
 def latest_attempts(reply_log: DataFrame) -> DataFrame:
     """The latest attempt per request_id, with its attempt count.
 
@@ -129,7 +124,11 @@ def token_usage(reply_log: DataFrame) -> DataFrame:
     Every attempt counts, retries included; exact repeats count once.
     Output: file_name, batch_no, calls, input_tokens, output_tokens, unreported.
     """
-    attempts = dedupe_attempts(reply_log)
+    # Repeated rows are identical, so a distinct over the columns counted
+    # here removes them with a hash aggregate; reply texts are never read.
+    attempts = reply_log.select(
+        "request_id", "received_at", "file_name", "batch_no", "input_tokens", "output_tokens"
+    ).distinct()
     return attempts.rollup("file_name", "batch_no").agg(
         F.count(F.lit(1)).cast("bigint").alias("calls"),
         F.coalesce(F.sum("input_tokens"), F.lit(0)).cast("bigint").alias("input_tokens"),
