@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import logging
 import os
+import re
 import tempfile
 import uuid
 
@@ -18,40 +19,24 @@ from pyspark.sql import DataFrame, SparkSession
 
 log = logging.getLogger(__name__)
 
-# Settings the jobs rely on: UTC for report names and timestamps, adaptive
-# execution for runtime join selection, partition coalescing and skew splits.
-RECOMMENDED_CONF = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.coalescePartitions.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.execution.arrow.pyspark.enabled": "true",
-}
-
 CHECKPOINT_CONF = "spark.checkpoint.dir"
 
 
-def apply_recommended_conf(spark: SparkSession) -> None:
-    """Set the runtime settings above on an existing session."""
-    for key, value in RECOMMENDED_CONF.items():
-        spark.conf.set(key, value)
-
-
 def shared_dir(spark: SparkSession) -> str:
     """Root folder on shared storage for state written by these jobs.
 
-    Also makes sure ``DataFrame.checkpoint`` writes under the same folder.
+    A session that names no folder gets a temporary one when everything runs
+    in a single process. On a cluster that would leave each executor's part of
+    a result on its own disk, so there the missing setting is an error.
     """
     sc = spark.sparkContext
-    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getConf().get(CHECKPOINT_CONF, None)
-    if not root:
-        root = sc.getCheckpointDir()
+    root = spark.conf.get(CHECKPOINT_CONF, None) or sc.getCheckpointDir()
     if not root:
+        if not re.fullmatch(r"local(\[.*\])?", sc.master):
+            raise ValueError(f"set {CHECKPOINT_CONF} to a folder that the driver and all executors share")
         root = tempfile.mkdtemp(prefix="catalogflow-")
-        log.warning("%s is unset; using %s, which only a single machine sees", CHECKPOINT_CONF, root)
-        spark.conf.set(CHECKPOINT_CONF, root)
-    if not sc.getCheckpointDir():
-        sc.setCheckpointDir(root.rstrip("/") + "/rdd-checkpoints")
+        log.warning("%s is unset; using %s", CHECKPOINT_CONF, root)
+        sc.setCheckpointDir(root)
     return root.rstrip("/")
 
 
