@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from catalogflow.llm import exact_copies as exact
 from catalogflow.llm import fingerprints, mixing, toxicity, word_pieces
+from catalogflow.llm import personal_data as personal
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -54,3 +55,11 @@ def sampling_draws(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Fingerprints of all documents and the group of near copies each is in."""
     return fingerprints.near_copies(_table(spark, folder, "documents")).drop("row_key")
+
+
+def personal_data(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document holds personal data, and how much of each kind."""
+    found = personal.personal_data(_table(spark, folder, "documents"))
+    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal.PATTERNS]
+    both = F.sort_array(F.concat("base", "found"))
+    return found.select("doc_id", *counts, F.sha2(personal.span_text(F.col("base")), 256).alias("base_sha256"), personal.span_text(both).alias("spans"))

@@ -30,9 +30,10 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from catalogflow.config import materialize
 from catalogflow.llm.rows import slices
 
-LEXICON_WORDS = 150_000
+LEXICON_WORDS = 500_000  # at most; a word must hold this fraction of the corpus
 KEPT_WORDS = 200_000  # unseen words whose ids a task keeps; then it starts afresh
 # The vocabulary's own splitting rule: contractions, letters, single digits, other signs.
 PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
@@ -221,10 +222,15 @@ class Encoder:
 
 
 def frequent_words(docs: DataFrame, text_col: str = "text", limit: int = LEXICON_WORDS) -> list[str]:
-    """The words that occur most often, counted over all texts."""
+    """The words that make up at least ``1 / limit`` of all words, counted over all texts.
+
+    No more than ``limit`` words can do so, which bounds what the driver gets
+    without sorting the words.
+    """
     words = F.explode(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(PATTERN), F.lit(0)))
-    counts = docs.select(words.alias("word")).groupBy("word").count()
-    return [r.word for r in counts.orderBy(F.desc("count"), "word").limit(limit).select("word").collect()]
+    counts = materialize(docs.select(words.alias("word")).groupBy("word").agg(F.count("*").alias("n")).where("n > 1"))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return [r.word for r in counts.where(F.col("n") * limit >= total).select("word").collect()]
 
 
 def _send(docs: DataFrame, text_col: str, vocabulary_path: str, lexicon_words: int) -> tuple[str, str]:
