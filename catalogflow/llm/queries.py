@@ -8,8 +8,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.llm import exact_copies as exact
-from catalogflow.llm import fingerprints, mixing, toxicity, word_pieces
+from catalogflow.llm import embeddings, fingerprints, line_quality, mixing, toxicity, word_pieces
 from catalogflow.llm import personal_data as personal
+from catalogflow.llm import piece_counts as counts
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -60,6 +61,25 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds personal data, and how much of each kind."""
     found = personal.personal_data(_table(spark, folder, "documents"))
-    counts = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal.PATTERNS]
+    sizes = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal.PATTERNS]
     both = F.sort_array(F.concat("base", "found"))
-    return found.select("doc_id", *counts, F.sha2(personal.span_text(F.col("base")), 256).alias("base_sha256"), personal.span_text(both).alias("spans"))
+    return found.select("doc_id", *sizes, F.sha2(personal.span_text(F.col("base")), 256).alias("base_sha256"), personal.span_text(both).alias("spans"))
+
+
+def near_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """Links between near embeddings of one label, and the groups that they form."""
+    return embeddings.near_vectors(_table(spark, folder, "embeddings"))
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """How good every document is, judged line by line."""
+    docs = _table(spark, folder, "documents").select("doc_id", "text")
+    out = toxicity.held_out("doc_id", 3, 1)
+    model = line_quality.fit(docs, _table(spark, folder, "labels").where(~out), "quality")
+    scored = line_quality.score_quality(docs, model)
+    return scored.select("doc_id", out.alias("held_out"), "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def piece_counts(spark: SparkSession, folder: str) -> DataFrame:
+    """Words and greedy longest-match tokens of every document."""
+    return counts.count_pieces(_table(spark, folder, "documents"), vocabulary_path("byte_bpe_50k.json"))
