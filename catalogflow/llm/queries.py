@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow.llm import exact_copies as exact
-from catalogflow.llm import embeddings, fingerprints, line_quality, mixing, toxicity, word_pieces
+from catalogflow.llm import embeddings, fingerprints, line_quality, mixing, passages, toxicity, word_pieces
 from catalogflow.llm import personal_data as personal
 from catalogflow.llm import piece_counts as counts
 
@@ -83,3 +83,8 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
 def piece_counts(spark: SparkSession, folder: str) -> DataFrame:
     """Words and greedy longest-match tokens of every document."""
     return counts.count_pieces(_table(spark, folder, "documents"), vocabulary_path("byte_bpe_50k.json"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """How much of every document earlier ones hold already, and a digest of the rest."""
+    return passages.without_repeats(_table(spark, folder, "documents")).drop("kept")
