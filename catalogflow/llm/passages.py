@@ -6,18 +6,20 @@ smaller id. Texts are searched against an FM-index, cut into shards by content:
 1. Every window has an anchor, the five words in it with the smallest hash. Equal
    windows have equal anchors, so only stretches whose anchor occurs in several
    documents can repeat. They are a small part of a corpus.
-2. Stretches with the same anchor go to the same shard. A shard indexes its
-   distinct stretches in an FM-index: the Burrows-Wheeler transform of their
-   words in a wavelet matrix. Backward search gives the range of suffixes that
-   start with a window, and with it the smallest id that the window occurs in.
-3. An anchor may stand in more distinct stretches than a shard should hold, as a
-   very common passage does with what surrounds it. Its windows are then summed up
-   one by one, which spreads them over all tasks.
+2. Stretches with the same anchor go to the same shard. Where they differ, the
+   shard indexes them in an FM-index: the Burrows-Wheeler transform of their words
+   in a wavelet matrix. Backward search gives the range of suffixes that start
+   with a window, and with it the smallest id that the window occurs in.
+3. An anchor may stand in more documents than a shard should hold, as that of a
+   very common passage does. Its windows are summed up one by one instead, which
+   spreads them over all tasks.
+
+Whole copies of earlier texts repeat from end to end and are left out of all this.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
 
 import numpy as np
@@ -32,7 +34,7 @@ from catalogflow.llm.rows import slices
 WINDOW = 13
 ANCHOR = 5
 SHARD = 20_000  # stretches in a shard, more or less
-CROWDED = 5_000  # distinct stretches of one anchor that a shard takes
+CROWDED = 5_000  # documents with one anchor that a shard takes
 MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F], np.uint64)  # odd 64-bit constants
 
 
@@ -52,24 +54,44 @@ def anchors(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
 def _anchored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
         keys = [np.unique(anchors(t.split())[2]) for t in part.column("text").cast(pa.binary()).to_pylist()]
-        yield pa.record_batch([part.column("row"), part.column("id"), pa.array(keys, pa.list_(pa.int64()))], ["row", "id", "keys"])
+        yield pa.record_batch([part.column("id"), pa.array(keys, pa.list_(pa.int64()))], ["id", "keys"])
 
 
-def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """The stretches of each text whose anchor is in ``keys``."""
+def _stretches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, int, list[bytes], int, int, int]]:
+    """Texts with each stretch (first window, windows, anchor) whose anchor is in a column."""
     for part in slices(batches, "text"):
-        texts = part.column("text").cast(pa.binary()).to_pylist()
-        of, out = [], []
-        for i, (text, shared) in enumerate(zip(texts, part.column("keys"))):
+        for i, text in enumerate(part.column("text").cast(pa.binary()).to_pylist()):
             words = text.split()
             starts, n, keys = anchors(words)
-            for j in np.flatnonzero(np.isin(keys, shared.values.to_numpy())).tolist():
-                a = int(starts[j])
-                out.append((a, int(n[j]), int(keys[j]), b" ".join(words[a : a + int(n[j]) + WINDOW - 1])))
-                of.append(i)
-        columns = [pa.array([x[c] for x in out], kind) for c, kind in enumerate((pa.int32(), pa.int32(), pa.int64(), pa.binary()))]
+            for j in np.flatnonzero(np.isin(keys, part.column(column)[i].values.to_numpy())).tolist():
+                yield part, i, words, int(starts[j]), int(n[j]), int(keys[j])
+        yield part, -1, [], 0, 0, 0  # the end of a slice
+
+
+def _rows(found: Iterator, kinds: dict[str, pa.DataType], make: Callable) -> Iterator[pa.RecordBatch]:
+    """Batches of row and id with what ``make`` lists for each stretch."""
+    of, out = [], []
+    for part, i, *stretch in found:
+        if i >= 0:
+            new = make(*stretch)
+            out += new
+            of += [i] * len(new)
+            continue
         ids = [part.column(c).take(pa.array(of, pa.int64())) for c in ("row", "id")]
-        yield pa.record_batch([*ids, *columns[:3], columns[3].cast(pa.string())], ["row", "id", "at", "n", "key", "words"])
+        yield pa.record_batch([*ids, *(pa.array([x[c] for x in out], kind) for c, kind in enumerate(kinds.values()))], ["row", "id", *kinds])
+        of, out = [], []
+
+
+def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    kinds = {"at": pa.int32(), "n": pa.int32(), "key": pa.int64(), "words": pa.binary()}
+    return _rows(_stretches(batches, "calm"), kinds, lambda words, a, n, key: [(a, n, key, b" ".join(words[a : a + n + WINDOW - 1]))])
+
+
+def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def each(words: list[bytes], a: int, n: int, key: int) -> list[tuple]:
+        return [(i, b" ".join(words[i : i + WINDOW])) for i in range(a, a + n)]
+
+    return _rows(_stretches(batches, "crowded"), {"at": pa.int32(), "words": pa.binary()}, each)
 
 
 class WaveletMatrix:
@@ -144,31 +166,38 @@ def least_ids(stretches: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
 
 
 def _searched(shard: pa.Table) -> pa.Table:
-    """Stretches with the windows that a smaller id than their own least one holds."""
-    ids = shard.column("id").to_numpy()
-    found = least_ids(shard.column("words").cast(pa.binary()).to_pylist(), ids)
-    early = [np.flatnonzero(least < own) for least, own in zip(found, ids)]
-    return pa.table({"piece": shard.column("piece"), "first_id": ids, "early": pa.array(early, pa.list_(pa.int32()))})
-
-
-def _crowded(pieces: DataFrame) -> DataFrame:
-    """The same answer for crowded anchors, from the least id of each single window."""
-    words = F.split("words", " ")
-    windows = pieces.select("piece", "id", F.posexplode(F.transform(F.sequence(F.lit(1), F.size(words) - WINDOW + 1), lambda i: F.xxhash64(F.array_join(F.slice(words, i, WINDOW), " ")))).alias("at", "window"))
-    least = windows.groupBy("window").agg(F.min("id").alias("least"))
-    early = F.when(F.col("least") < F.col("id"), F.col("at").cast("int"))
-    return windows.join(least, "window").groupBy("piece").agg(F.first("id").alias("first_id"), F.collect_list(early).alias("early"))
+    """Spans of words that stand in a text of smaller id, of the stretches of one shard."""
+    at, n, ids = (shard.column(c).to_numpy() for c in ("at", "n", "id"))
+    coded = shard.column("words").combine_chunks().dictionary_encode()
+    piece = coded.indices.to_numpy()
+    first = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
+    np.minimum.at(first, piece, ids)
+    key = np.zeros(len(first), np.int64)
+    key[piece] = shard.column("key").to_numpy()
+    _, back, alike = np.unique(key, return_inverse=True, return_counts=True)
+    varied = np.flatnonzero(alike[back] > 1)  # the others have nothing to be compared with
+    later = np.flatnonzero(ids > first[piece])
+    found = [(later, at[later], at[later] + n[later] + WINDOW - 1)]
+    if len(varied):
+        early = dict(zip(varied.tolist(), least_ids([coded.dictionary[i].as_py() for i in varied.tolist()], first[varied])))
+        for i in np.flatnonzero((ids == first[piece]) & np.isin(piece, varied)).tolist():
+            starts = at[i] + np.flatnonzero(early[piece[i]] < ids[i])
+            if len(starts):
+                found.append((np.full(len(starts), i), starts, starts + WINDOW))
+    of, start, end = (np.concatenate(x) for x in zip(*found))
+    return pa.table({"id": ids[of], "row": shard.column("row").to_numpy()[of], "start": start.astype(np.int32), "end": end.astype(np.int32)})
 
 
 def _removed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
         sizes, removed, hashes, texts = [], [], [], []
-        for text, repeats in zip(part.column("text").cast(pa.binary()).to_pylist(), part.column("repeats").to_pylist()):
+        for row, text, repeats in zip(*(c.to_pylist() for c in (part.column("row"), part.column("text").cast(pa.binary()), part.column("repeats")))):
             words = text.split()
             change = np.zeros(len(words) + 1, np.int64)
             for r in repeats or []:
-                np.add.at(change, r["start"], 1)
-                np.add.at(change, r["end"], -1)
+                if r["row"] == row and len(words) >= WINDOW:
+                    change[r["start"]] += 1
+                    change[min(r["end"], len(words))] -= 1
             kept = [w for w, covered in zip(words, np.cumsum(change).tolist()) if not covered] if repeats else words
             texts.append(b" ".join(kept))
             sizes.append(len(words))
@@ -177,28 +206,33 @@ def _removed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch([part.column("id"), pa.array(sizes, pa.int64()), pa.array(removed, pa.int64()), pa.array(hashes, pa.string()), pa.array(texts, pa.binary()).cast(pa.string())], ["id", "n_words", "n_removed", "kept_sha256", "kept"])
 
 
-def repeated_stretches(rows: DataFrame) -> DataFrame:
-    """Words (row, start, end) that stand in an earlier document, of rows (row, id, text)."""
-    known = rows.where("id is not null")
-    keyed = materialize(known.mapInArrow(_anchored, "row long, id long, keys array<long>"))
-    each = keyed.select("row", "id", F.explode("keys").alias("key"))
-    several = each.groupBy("key").agg(F.min("id").alias("low"), F.max("id").alias("high")).where("low < high").select("key")
-    shared = each.join(several, "key").groupBy("row").agg(F.collect_set("key").alias("keys"))  # of one text each
-    stretches = known.join(shared, "row").mapInArrow(_cut, "row long, id long, at int, n int, key long, words string")
-    stretches = materialize(stretches.withColumn("piece", F.xxhash64("words")))
+def whole_copies(rows: DataFrame) -> DataFrame:
+    """Rows (id, row, copy): whether an earlier document has the same whole text."""
+    known = materialize(rows.where("id is not null").select("id", "row", F.sha2("text", 256).alias("digest")))
+    least = known.groupBy("digest").agg(F.min("id").alias("least"))
+    return materialize(known.join(least, "digest").select("id", "row", (F.col("id") > F.col("least")).alias("copy")).distinct())
+
+
+def repeated_spans(rows: DataFrame) -> DataFrame:
+    """Spans of words (id, row, start, end) that stand in an earlier document."""
+    copies = whole_copies(rows)
+    each = rows.where("id is not null").mapInArrow(_anchored, "id long, keys array<long>").select("id", F.explode("keys").alias("key"))
+    held = each.groupBy("key").agg(F.count("*").alias("held")).where("held > 1").select("key", (F.col("held") > CROWDED).alias("crowded"))
+    held = held.join(each, "key").groupBy("id").agg(*[F.collect_set(F.when(F.col("crowded") == c, F.col("key"))).alias(n) for n, c in (("calm", False), ("crowded", True))])
+    shared = materialize(held.join(copies.where("not copy").select("id").distinct(), "id", "left_semi"))  # keys of one text each
 
-    pieces = materialize(stretches.groupBy("key", "piece", "words").agg(F.min("id").alias("id")))
-    per_key = pieces.groupBy("key").agg(F.count("*").alias("held"))
-    crowded = per_key.where(F.col("held") > CROWDED).select("key")
-    shards = 1 + pieces.count() // SHARD
-    calm = pieces.join(crowded, "key", "left_anti").withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards)))
-    found = calm.groupBy("shard").applyInArrow(_searched, "piece long, first_id long, early array<int>")
-    found = found.unionByName(_crowded(pieces.join(crowded, "key")))
+    cut = rows.join(shared.where("size(calm) > 0"), "id").select("row", "id", "text", "calm").mapInArrow(_cut, "row long, id long, at int, n int, key long, words binary")
+    shards = 1 + (shared.agg(F.sum(F.size("calm"))).first()[0] or 0) // SHARD
+    found = cut.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))).groupBy("shard").applyInArrow(_searched, "id long, row long, start int, end int")
 
-    both = stretches.select("row", "id", "at", "n", "piece").join(found, "piece")
-    whole = F.array(F.struct(F.col("at").alias("start"), (F.col("at") + F.col("n") + WINDOW - 1).alias("end")))
-    single = F.transform("early", lambda i: F.struct((F.col("at") + i).alias("start"), (F.col("at") + i + WINDOW).alias("end")))
-    return both.select("row", F.explode(F.when(F.col("id") > F.col("first_id"), whole).otherwise(single)).alias("span")).select("row", "span.start", "span.end")
+    dense = shared.where("size(crowded) > 0")
+    if not dense.isEmpty():
+        windows = rows.join(dense, "id").select("row", "id", "text", "crowded").mapInArrow(_windows, "row long, id long, at int, words binary")
+        windows = materialize(windows.select("row", "id", "at", F.sha2("words", 256).alias("window")))
+        least = windows.groupBy("window").agg(F.min("id").alias("least"))
+        late = windows.join(least, "window").where("id > least")
+        found = found.union(late.select("id", "row", F.col("at").alias("start"), (F.col("at") + WINDOW).alias("end")))
+    return found.union(copies.where("copy").select("id", "row", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end")))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -211,6 +245,6 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.xxhash64(F.col(id_col), text).alias("row"), F.col(id_col).cast("long").alias("id"), text.alias("text"))
-    spans = repeated_stretches(rows).groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("repeats"))  # of one text each
-    joined = rows.join(spans, "row", "left").select("id", "text", "repeats")
+    spans = repeated_spans(rows).groupBy("id").agg(F.collect_list(F.struct("row", "start", "end")).alias("repeats"))  # of one text each
+    joined = rows.join(spans, "id", "left").select("row", "id", "text", "repeats")
     return joined.mapInArrow(_removed, "id long, n_words long, n_removed long, kept_sha256 string, kept string").withColumnRenamed("id", id_col)

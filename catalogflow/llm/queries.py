@@ -61,7 +61,8 @@ def near_copies(spark: SparkSession, folder: str) -> DataFrame:
 def personal_data(spark: SparkSession, folder: str) -> DataFrame:
     """Where every document holds personal data, and how much of each kind."""
     found = personal.personal_data(_table(spark, folder, "documents"))
-    sizes = [F.size(F.filter("base", lambda s, k=k: s["kind"] == k)).cast("long").alias(f"n_{k}") for k in personal.PATTERNS]
+    kinds = F.transform("base", lambda s: s["kind"])
+    sizes = [(F.size(kinds) - F.size(F.array_remove(kinds, k))).cast("long").alias(f"n_{k}") for k in personal.PATTERNS]
     both = F.sort_array(F.concat("base", "found"))
     return found.select("doc_id", *sizes, F.sha2(personal.span_text(F.col("base")), 256).alias("base_sha256"), personal.span_text(both).alias("spans"))
 
