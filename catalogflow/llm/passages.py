@@ -230,7 +230,7 @@ def repeated_spans(rows: DataFrame) -> DataFrame:
         windows = rows.join(dense, "id").select("row", "id", "text", "crowded").mapInArrow(_windows, "row long, id long, at int, words binary")
         windows = materialize(windows.select("row", "id", "at", F.sha2("words", 256).alias("window")))
         least = windows.groupBy("window").agg(F.min("id").alias("least"))
-        late = windows.join(least, "window").where("id > least")
+        late = materialize(windows.join(least, "window").where("id > least"))  # on its own, so that a common window's rows can be split
         found = found.union(late.select("id", "row", F.col("at").alias("start"), (F.col("at") + WINDOW).alias("end")))
     return found.union(copies.where("copy").select("id", "row", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end")))
 
