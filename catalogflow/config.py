@@ -10,7 +10,6 @@ local tests.
 from __future__ import annotations
 
 import logging
-import os
 import re
 import tempfile
 import uuid
@@ -64,12 +63,3 @@ def job_dir(spark: SparkSession, *parts: str) -> str:
 def fresh_dir(spark: SparkSession, *parts: str) -> str:
     """A new, unique folder under the shared root for one run's output."""
     return job_dir(spark, *parts, uuid.uuid4().hex)
-
-
-def local_path(path: str) -> str | None:
-    """The filesystem path of a ``file:`` or plain path, else None."""
-    if path.startswith("file:"):
-        return path[len("file:"):]
-    if "://" in path:
-        return None
-    return path if os.path.isabs(path) else os.path.abspath(path)

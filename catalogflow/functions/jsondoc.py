@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import json
 import math
+import re
 from collections.abc import Iterator
 from typing import Any
 
@@ -55,6 +56,15 @@ def _reject_constant(name: str) -> Any:
     raise ValueError(f"not JSON: {name}")
 
 
+# Every escape in turn, so that an escaped backslash hides none. Half of a
+# surrogate pair alone is no character and can't be stored as UTF-8.
+_LONE_SURROGATE = re.compile(r"\\(?:u[dD][89abAB]..\\u[dD][c-fC-F]..|u([dD][89a-fA-F]..)|.)", re.DOTALL)
+
+
+def _replace_lone(escape: re.Match) -> str:
+    return "\\ufffd" if escape[1] else escape[0]
+
+
 _DECODER = json.JSONDecoder(object_pairs_hook=_pairs_hook, parse_constant=_reject_constant)
 
 
@@ -76,7 +86,7 @@ def parse_object(text: str | None) -> tuple[dict | None, bool | None]:
     if text is None:
         return None, None
     try:
-        value = _DECODER.decode(text)
+        value = _DECODER.decode(_LONE_SURROGATE.sub(_replace_lone, text))
     except (ValueError, RecursionError):
         return None, None
     if not isinstance(value, dict):
@@ -90,7 +100,9 @@ def number_text(value: int | float) -> str:
         return "true" if value else "false"
     if isinstance(value, int):
         return str(value)
-    if math.isfinite(value) and value == int(value) and abs(value) < 1e21:
+    if math.isinf(value):  # beyond the greatest double; this text reads back as the same
+        return "1e999" if value > 0 else "-1e999"
+    if value == int(value) and abs(value) < 1e21:
         return str(int(value))
     text = repr(value)
     if "e" in text:

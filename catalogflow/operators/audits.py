@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogflow.functions import text
-from catalogflow.functions.hints import broadcast_if_small, small_values
 from catalogflow.functions.jsondoc import KIND_STRING
 from catalogflow.operators.catalog import CURRENT_ENTRIES_CTES
 from catalogflow.operators.languages import LANGUAGES_CTES
@@ -23,11 +22,6 @@ from catalogflow.operators.quality import SCREENED_WORK_CTES, blank_sql
 EDGE_SPACE = r"(?U)\A\s+|\s+\z"
 
 
-def language_array(languages: DataFrame):
-    """The language codes as a literal array column (the list is size-checked)."""
-    return F.array(*[F.lit(v) for v in small_values(languages, "lang")]).cast("array<string>")
-
-
 def translatable(curr_strings: DataFrame) -> DataFrame:
     """Current source strings with text: file_name, key, ord, value."""
     return curr_strings.filter(~text.is_blank("value")).select("file_name", "key", "ord", "value")
@@ -43,8 +37,7 @@ def target_coverage(curr_strings: DataFrame, targets: DataFrame, languages: Data
     """Per (lang, file_name): strings, translated, missing, share.
 
     Every language (catalogs or not) times every file with a translatable
-    string. The language list is size-checked and inlined as a literal
-    array; per-file string counts are aggregated before it is exploded.
+    string: counts per file are aggregated first, and this grid is the result.
     """
     src = translatable(curr_strings)
     per_file = src.groupBy("file_name").agg(F.count(F.lit(1)).alias("strings"))
@@ -57,7 +50,7 @@ def target_coverage(curr_strings: DataFrame, targets: DataFrame, languages: Data
         .groupBy("lang", "file_name")
         .agg(F.count(F.lit(1)).alias("translated"))
     )
-    grid = per_file.withColumn("lang", F.explode(language_array(languages)))
+    grid = per_file.crossJoin(languages.select("lang").distinct())
     return grid.join(done, ["lang", "file_name"], "left").select(
         "lang",
         "file_name",
@@ -106,7 +99,7 @@ def placeholder_audit(curr_strings: DataFrame, targets: DataFrame) -> DataFrame:
 
 def untranslated_audit(curr_strings: DataFrame, targets: DataFrame, labels: DataFrame) -> DataFrame:
     """Non-Latin translations equal to a longer plain-ASCII source: lang, file_name, key."""
-    non_latin = broadcast_if_small(labels.filter(F.col("non_latin")).select("lang"))
+    non_latin = labels.filter(F.col("non_latin")).select("lang")
     return (
         _with_source(curr_strings, targets.join(non_latin, "lang", "left_semi"))
         .filter(text.looks_untranslated("source", "translated"))

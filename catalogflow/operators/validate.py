@@ -14,7 +14,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from catalogflow.functions import text
-from catalogflow.functions.hints import broadcast_if_small
 from catalogflow.operators.catalog import CURRENT_ENTRIES_CTES
 from catalogflow.operators.languages import LANGUAGES_CTES
 from catalogflow.operators.replies import REPLY_CTES
@@ -71,7 +70,7 @@ def missing_placeholders(candidates: DataFrame, curr_strings: DataFrame) -> Data
 
 def flag_untranslated(candidates: DataFrame, curr_strings: DataFrame, labels: DataFrame) -> DataFrame:
     """Non-Latin candidates equal to a longer plain-ASCII source: lang, file_name, key."""
-    non_latin = broadcast_if_small(labels.filter(F.col("non_latin")).select("lang"))
+    non_latin = labels.filter(F.col("non_latin")).select("lang")
     return (
         _with_source(candidates.join(non_latin, "lang", "left_semi"), curr_strings)
         .filter(text.looks_untranslated("source", "value"))

@@ -13,11 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow import schemas
-from catalogflow.config import fresh_dir
+from catalogflow.config import fresh_dir, job_dir, materialize
 from catalogflow.operators import batching, diff, glossary, merge, quality, requests, translate
 from catalogflow.plans import sync
 from catalogflow.plans.queries import ReplyInputs
-from catalogflow.sources import versioned
+from catalogflow.sources import tables, versioned
 
 
 def _state(spark: SparkSession, inputs: ReplyInputs) -> sync.SyncState:
@@ -34,6 +34,13 @@ def ingest_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return sync.ingest_revisions(inputs.revisions, fresh_dir(spark, "quarantine"))
 
 
+def reject_blank(spark: SparkSession, folder: str) -> DataFrame:
+    """Work strings without any text; each is recorded as a quality issue."""
+    work = materialize(quality.reject_blank(ReplyInputs(spark, folder).work))
+    quality.qa_findings(work).write.parquet(fresh_dir(spark, "quality-findings"))
+    return work.select("file_name", "key", "change", "value")
+
+
 def init_baseline(spark: SparkSession, folder: str) -> DataFrame:
     """A fresh snapshot of every current catalog, written as a new version."""
     inputs = ReplyInputs(spark, folder)
@@ -45,7 +52,7 @@ def validation_report(spark: SparkSession, folder: str, run_ts: dt.datetime | No
     """Grade the reply log's replies and write the run's report."""
     run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
     inputs = ReplyInputs(spark, folder)
-    return sync.validation_report(inputs, run_ts, fresh_dir(spark, "reports"))
+    return sync.validation_report(inputs, run_ts, job_dir(spark, "reports"))
 
 
 def apply_deletions(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,7 +62,7 @@ def apply_deletions(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def _candidates_with_paths(inputs: ReplyInputs) -> DataFrame:
-    paths = inputs.curr_strings.select("file_name", "key", "path")
+    paths = inputs.curr_strings.select("file_name", "key", "path", F.col("ord").alias("position"))
     return inputs.candidates.join(paths, ["file_name", "key"], "left")
 
 
@@ -113,35 +120,13 @@ def build_requests(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def translate_batches(spark: SparkSession, folder: str) -> DataFrame:
-    """Resend the reply log's requests whose latest attempt failed.
-
-    The requests are rebuilt from the log (keys and languages of the latest
-    attempt, text from the current source), sent through the pseudo-localizing
-    backend, and the replies are stored once and read back.
-    """
+    """Send every logged request once, with its text as first sent, and store the replies."""
     inputs = ReplyInputs(spark, folder)
-    from catalogflow.operators import replies
-
-    failed = replies.failed_requests(inputs.parsed).select("request_id", "file_name", "batch_no", "keys")
-    latest_langs = inputs.latest.select("request_id", "langs")
-    items = (
-        failed.select("request_id", "file_name", "batch_no", F.posexplode("keys").alias("pos", "key"))
-        .join(inputs.curr_strings.select("file_name", "key", "ord", "path", "value"), ["file_name", "key"])
-        .groupBy("request_id", "file_name", "batch_no")
-        .agg(F.sort_array(F.collect_list(F.struct("pos", "ord", "path", "key", "value"))).alias("its"))
-    )
-    reqs = items.join(latest_langs, "request_id").select(
-        "request_id",
-        "file_name",
-        F.col("batch_no").alias("batch_id"),
-        F.transform("its", lambda x: F.struct(
-            x["ord"].alias("ord"), x["path"].alias("path"), x["key"].alias("key"), x["value"].alias("value")
-        )).alias("items"),
-        "langs",
-        F.concat(F.lit(requests.PROMPT_OPENING), requests.app_name(F.col("file_name")),
-                 F.lit(" from English.\n"), F.to_json("its")).alias("prompt"),
-    )
-    out = translate.translate_batches(reqs, translate.PseudoBackend)
+    logged = tables.read_table(spark, folder, "request_log").dropDuplicates(["request_id"])
+    reqs = logged.select("request_id", "file_name", F.col("batch_no").alias("batch_id"), "items", "langs")
+    top = glossary.glossary_top(glossary.glossary_pairs(inputs.curr_strings, inputs.raw_targets, inputs.glossary_files))
+    context = requests.shared_context(inputs.labels, top, inputs.protected_terms)
+    out = translate.translate_batches(requests.with_prompts(reqs, context), translate.PseudoBackend)
     return translate.store_replies(spark, out, fresh_dir(spark, "replies"))
 
 

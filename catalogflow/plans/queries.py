@@ -104,10 +104,6 @@ def change_summary(spark: SparkSession, folder: str) -> DataFrame:
     return diff.change_summary(inputs.changes, diff.new_files(inputs.files_now, inputs.curr, inputs.prev))
 
 
-def reject_blank(spark: SparkSession, folder: str) -> DataFrame:
-    return quality.reject_blank(Inputs(spark, folder).work).select("file_name", "key", "change", "value")
-
-
 def flag_unclosed(spark: SparkSession, folder: str) -> DataFrame:
     return quality.flag_unclosed(quality.clean_work(Inputs(spark, folder).work))
 

@@ -83,7 +83,9 @@ def init_baseline(revisions_df: DataFrame, snapshot_root: str) -> tuple[DataFram
     rows = snapshot.baseline(catalog.flatten_current(revisions_df))
     _, path = versioned.write_version(rows, snapshot_root)
     written = spark.read.schema(SNAPSHOT).parquet(path)
-    return written, snapshot.skipped_files(revisions_df, written)
+    left_out = f"{path}-left-out"
+    snapshot.skipped_files(revisions_df, written).write.parquet(left_out)
+    return written, spark.read.parquet(left_out)
 
 
 def validation_report(inputs: ReplyInputs, run_ts: dt.datetime, report_root: str) -> DataFrame:
@@ -234,6 +236,7 @@ def sync_run(
 
     work = diff.work_set(changes)
     deleted = diff.deleted_keys(changes)
+    quality.qa_findings(work).write.parquet(fresh_dir(spark, "quality-findings"))
     clean = quality.clean_work(work)
     batched = batching.batch_work(clean)
 
@@ -297,7 +300,7 @@ def apply_replies(
     summary = validate.validation_summary(status)
     reports.write_validation_report(status, summary, run_ts, state.reports_root)
 
-    with_paths = candidates.join(curr_strings.select("file_name", "key", "path"), ["file_name", "key"], "left")
+    with_paths = candidates.join(curr_strings.select("file_name", "key", "path", F.col("ord").alias("position")), ["file_name", "key"], "left")
     merged = merge.merge_replies(targets, deleted, with_paths)
     touched_path = fresh_dir(spark, "run", "touched")
     merge.touched_catalogs(targets, deleted, candidates).write.parquet(touched_path)

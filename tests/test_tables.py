@@ -95,7 +95,7 @@ def test_screening_and_batches(spark, case):
     cols = ["file_name", "key", "change", "ord", "value"]
     assert spark_rows(q.work_set(spark, folder), cols) == rows(work[cols].itertuples(index=False))
     blocked = work[[brute.is_blank(v) for v in work.value]]
-    assert spark_rows(q.reject_blank(spark, folder), ["file_name", "key", "change", "value"]) == rows(
+    assert spark_rows(jobs.reject_blank(spark, folder), ["file_name", "key", "change", "value"]) == rows(
         blocked[["file_name", "key", "change", "value"]].itertuples(index=False))
     clean = brute.clean(t)
     unc = [(r.file_name, r.key, r.value[:60]) for r in clean.itertuples() if brute.unclosed(r.value)]
