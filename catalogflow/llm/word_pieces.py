@@ -15,6 +15,7 @@ import atexit
 import heapq
 import json
 import os
+import re
 import shutil
 import tempfile
 import unicodedata
@@ -22,6 +23,7 @@ import uuid
 from collections.abc import Iterable, Iterator
 from functools import lru_cache, partial
 from hashlib import sha256
+from struct import pack
 
 import numpy as np
 import pyarrow as pa
@@ -34,9 +36,14 @@ from catalogflow.config import materialize
 from catalogflow.llm.rows import slices
 
 LEXICON_WORDS = 500_000  # at most; a word must hold this fraction of the corpus
-KEPT_WORDS = 200_000  # unseen words whose ids a task keeps; then it starts afresh
-# The vocabulary's own splitting rule: contractions, letters, single digits, other signs.
-PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+"
+KEPT_WORDS = 300_000  # words that a task keeps as encoded; then it starts afresh
+SHORT = 64  # bytes of a word up to which its pairs are simply scanned
+NONE = 1 << 62
+# The vocabulary's splitting rule: letters, contractions, single digits, other signs.
+PATTERN = r"\p{L}+|'(?:[stmd]|re|ve|ll)|\p{N}|[^\s\p{L}\p{N}]+"
+# The same for lower-case text in Latin script, whose letters can be listed.
+LATIN, LETTERS, NUMBERS = r"\x00-\u017f", "a-zªµºß-öø-ſ", "0-9²³¹¼-¾"
+LATIN_PATTERN = rf"[{LETTERS}]+|'(?:[stmd]|re|ve|ll)|[{NUMBERS}]|[^\x09-\x0d \x85\xa0{LETTERS}{NUMBERS}]+"
 END = "</w>"
 
 
@@ -58,11 +65,12 @@ class Vocabulary:
         self.tokens = {i: t for t, i in [*ids.items(), *self.special.items()]}
         self.merges = {}
         for rank, (a, b) in enumerate(data["model"]["merges"]):
-            self.merges[ids[a], ids[b]] = (rank, ids[a + b])
+            self.merges[ids[a], ids[b]] = rank << 32 | ids[a + b]  # the lowest rank is the smallest number
         signs = byte_signs()
         self.inner = [ids[s] for s in signs]
         self.last = [ids[s + END] for s in signs]
-        self.words = regex.compile(PATTERN)
+        self.words, self.latin_words = regex.compile(PATTERN), re.compile(LATIN_PATTERN)
+        self.beyond_latin = re.compile(f"[^{LATIN}]")
         self.cut = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
     def split(self, text: str) -> list[str]:
@@ -74,7 +82,8 @@ class Vocabulary:
 
     def _plain(self, text: str) -> list[str]:
         # a sigma is lowered on its own, whatever follows it
-        return self.words.findall(unicodedata.normalize("NFC", text).replace("Σ", "σ").lower())
+        text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
+        return (self.words if self.beyond_latin.search(text) else self.latin_words).findall(text)
 
     def merge(self, word: str) -> list[int]:
         """The ids of one word: always merge the pair that comes first in the list."""
@@ -82,24 +91,38 @@ class Vocabulary:
             return [self.special[word]]
         data = word.encode()
         ids = [self.inner[b] for b in data[:-1]] + [self.last[data[-1]]]
-        if len(ids) == 1:
-            return ids
+        if len(ids) > SHORT:
+            return self._merge_long(ids)
+        find = self.merges.get
+        ranks = [find(pair, NONE) for pair in zip(ids, ids[1:])]
+        while ranks and (best := min(ranks)) < NONE:
+            i = ranks.index(best)
+            ids[i : i + 2] = [best & 0xFFFFFFFF]
+            del ranks[i]
+            if i:
+                ranks[i - 1] = find((ids[i - 1], ids[i]), NONE)
+            if i < len(ranks):
+                ranks[i] = find((ids[i], ids[i + 1]), NONE)
+        return ids
+
+    def _merge_long(self, ids: list[int]) -> list[int]:
+        """The same with a heap of pairs, whose time hardly grows faster than the word."""
         after = [*range(1, len(ids)), -1]
         before = [*range(-1, len(ids) - 1)]
-        heap = [(*found, i, pair) for i, pair in enumerate(zip(ids, ids[1:])) if (found := self.merges.get(pair))]
+        heap = [(found, i, pair) for i, pair in enumerate(zip(ids, ids[1:])) if (found := self.merges.get(pair))]
         heapq.heapify(heap)
         while heap:
-            _, new, i, pair = heapq.heappop(heap)
+            found, i, pair = heapq.heappop(heap)
             j = after[i]
             if j < 0 or (ids[i], ids[j]) != pair:
                 continue
-            ids[i], ids[j] = new, -1
+            ids[i], ids[j] = found & 0xFFFFFFFF, -1
             after[i] = after[j]
             if after[j] >= 0:
                 before[after[j]] = i
             for a in (before[i], i):
                 if a >= 0 and (b := after[a]) >= 0 and (found := self.merges.get((ids[a], ids[b]))):
-                    heapq.heappush(heap, (*found, a, (ids[a], ids[b])))
+                    heapq.heappush(heap, (found, a, (ids[a], ids[b])))
         return [i for i in ids if i >= 0]
 
     def decode(self, ids: Iterable[int]) -> str:
@@ -196,38 +219,31 @@ def _opened(vocabulary: str, lexicon: str) -> tuple[Vocabulary, Lexicon]:
 
 
 class Encoder:
-    """Ids of whole texts: the lexicon first, exact merges for the rest."""
+    """Ids of words: the lexicon first, exact merges for the rest."""
 
     def __init__(self, vocabulary: Vocabulary, lexicon: Lexicon) -> None:
         self.vocabulary, self.lexicon = vocabulary, lexicon
-        self.merged: dict[str, list[int]] = {}
-
-    def words(self, texts: Iterable[list[str]]) -> dict[str, list[int]]:
-        """The ids of every distinct word of some split texts."""
-        distinct = list(set().union(*texts))
-        found = dict(zip(distinct, self.lexicon.look_up(distinct)))
-        if len(self.merged) > KEPT_WORDS:
-            self.merged = {}
-        for word, ids in found.items():
-            if ids is None:
-                if (ids := self.merged.get(word)) is None:
-                    ids = self.merged[word] = self.vocabulary.merge(word)
-                found[word] = ids
-        return found
-
-    def encode(self, text: str) -> list[int]:
-        words = self.vocabulary.split(text)
-        found = self.words([words])
-        return [i for w in words for i in found[w]]
+        self.ids: dict[str, bytes] = {}
+        self.text: dict[str, bytes] = {}
+
+    def learn(self, texts: Iterable[list[str]]) -> None:
+        """Encode and decode every word of some split texts that isn't kept yet."""
+        if len(self.ids) > KEPT_WORDS:
+            self.ids, self.text = {}, {}
+        new = list(set().union(*texts) - self.ids.keys())
+        for word, ids in zip(new, self.lexicon.look_up(new)):
+            ids = ids if ids is not None else self.vocabulary.merge(word)
+            self.ids[word] = pack(f"<{len(ids)}I", *ids)
+            self.text[word] = self.vocabulary.decode(ids).encode()
 
 
 def frequent_words(docs: DataFrame, text_col: str = "text", limit: int = LEXICON_WORDS) -> list[str]:
-    """The words that make up at least ``1 / limit`` of all words, counted over all texts.
+    """The words of letters that make up at least ``1 / limit`` of them, counted over all texts.
 
     No more than ``limit`` words can do so, which bounds what the driver gets
     without sorting the words.
     """
-    words = F.explode(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(PATTERN), F.lit(0)))
+    words = F.explode(F.regexp_extract_all(F.lower(F.col(text_col)), F.lit(r"\p{L}+"), F.lit(0)))
     counts = materialize(docs.select(words.alias("word")).groupBy("word").agg(F.count("*").alias("n")).where("n > 1"))
     total = counts.agg(F.sum("n")).first()[0] or 0
     return [r.word for r in counts.where(F.col("n") * limit >= total).select("word").collect()]
@@ -253,16 +269,14 @@ def _encoded(batches: Iterable[pa.RecordBatch], files: tuple[str, str], with_ids
     encoder = Encoder(vocabulary, lexicon)
     for part in slices(batches, "text"):
         texts = [vocabulary.split(t) for t in part.column("text").to_pylist()]
-        found = encoder.words(texts)
-        as_bytes = {w: np.array(ids, "<u4").tobytes() for w, ids in found.items()}
-        as_text = {w: vocabulary.decode(ids).encode() for w, ids in found.items()}
-        ids = [b"".join(map(as_bytes.__getitem__, words)) for words in texts]
+        encoder.learn(texts)
+        ids = [b"".join(map(encoder.ids.__getitem__, words)) for words in texts]
         columns = [
             part.column("id"),
             pa.array([len(i) // 4 for i in ids], pa.int64()),
             pa.array([sha256(i).hexdigest() for i in ids]),
             # a text reads as its words do, joined as tokens are
-            pa.array([sha256(b" ".join(map(as_text.__getitem__, words))).hexdigest() for words in texts]),
+            pa.array([sha256(b" ".join(map(encoder.text.__getitem__, words))).hexdigest() for words in texts]),
         ]
         names = ["id", "n_tokens", "ids_sha256", "decoded_sha256"]
         if with_ids:
