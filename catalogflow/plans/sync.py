@@ -3,7 +3,8 @@
 State lives in versioned tables under one state folder on shared storage:
 
 * ``snapshot``: source entries accepted as translated (``SNAPSHOT_COLUMNS``);
-* ``targets``: flat target catalogs, partitioned by language;
+* ``targets``: flat target catalogs, in buckets by file, so that a run writes
+  only the buckets of edited files;
 * ``replies``: one folder per run of backend replies, written once;
 * ``reports``: validation reports named by run time;
 * ``quarantine``: revisions whose bodies are not JSON objects.
@@ -143,6 +144,11 @@ class SyncState:
     def targets_root(self) -> str:
         return f"{self.root}/targets"
 
+    @property
+    def seen_root(self) -> str:
+        """File versions that streamed runs have taken up."""
+        return f"{self.root}/seen"
+
     @property
     def reports_root(self) -> str:
         return f"{self.root}/reports"
@@ -155,8 +161,8 @@ class SyncState:
             return self.initial_snapshot.select(*SNAPSHOT.fieldNames())
         return spark.createDataFrame([], SNAPSHOT)
 
-    def targets(self, spark: SparkSession) -> DataFrame:
-        found = versioned.read_latest(spark, self.targets_root, TARGETS)
+    def targets(self, spark: SparkSession, buckets: list[int] | None = None) -> DataFrame:
+        found = versioned.read_latest(spark, self.targets_root, TARGETS, buckets)
         if found is not None:
             return found.select(*TARGETS.fieldNames())
         if self.initial_targets is not None:
@@ -205,6 +211,7 @@ def sync_run(
     backend_factory: Callable[[], translate.TranslationBackend],
     run_ts: dt.datetime | None = None,
     parallelism: int | None = None,
+    other_strings: DataFrame | None = None,
 ) -> RunResult:
     """One incremental sync of every catalog file in ``revisions_df``.
 
@@ -213,7 +220,9 @@ def sync_run(
     deletes removed keys and merges the translations into every language,
     then advances the snapshot, holding back keys with issues so that they
     are requested again. With no change it calls nothing and writes nothing.
-    Validation reports but never blocks the merge.
+    Validation reports but never blocks the merge. ``other_strings`` are source
+    strings of files that ``revisions_df`` leaves out, which may still serve as
+    glossary examples.
     """
     run_ts = run_ts or _utc_now()
     prev = state.snapshot(spark)
@@ -242,7 +251,8 @@ def sync_run(
 
     found = languages.discover_languages(targets, locales)
     labels = languages.label_languages(found, locales)
-    pairs = glossary.glossary_pairs(curr_strings, targets, glossary_files)
+    examples = curr_strings if other_strings is None else curr_strings.unionByName(other_strings.select(curr_strings.columns))
+    pairs = glossary.glossary_pairs(examples, targets, glossary_files)
     top = glossary.glossary_top(pairs)
     reqs = requests.build_requests(batched, labels, top, protected_terms)
 
@@ -276,9 +286,10 @@ def apply_replies(
 ) -> Applied:
     """Validate replies, write the report, merge into targets, advance the snapshot.
 
-    Writes, in order: the validation report, the merged targets (a new
-    version partitioned by language: deletions first, then upserts), and the
-    snapshot with keys that had issues held back. Each version is marked
+    Writes, in order: the validation report, the merged targets (deletions
+    first, then upserts), and the snapshot with keys that had issues held back.
+    Once the targets have a version, only the buckets of edited files are read
+    and written; ``targets`` seeds the first one. Each version is marked
     complete only once written.
     """
     spark = curr.sparkSession
@@ -301,10 +312,14 @@ def apply_replies(
     reports.write_validation_report(status, summary, run_ts, state.reports_root)
 
     with_paths = candidates.join(curr_strings.select("file_name", "key", "path", F.col("ord").alias("position")), ["file_name", "key"], "left")
+    edited = deleted.select("file_name").union(candidates.select("file_name"))
+    changed = versioned.changed_buckets(state.targets_root, edited)
+    if changed is not None:
+        targets = state.targets(spark, changed)
     merged = merge.merge_replies(targets, deleted, with_paths)
     touched_path = fresh_dir(spark, "run", "touched")
     merge.touched_catalogs(targets, deleted, candidates).write.parquet(touched_path)
-    targets_version, _ = versioned.write_version(merged, state.targets_root, partition_by=["lang"])
+    targets_version = versioned.write_buckets(merged, state.targets_root, "file_name", changed, ["lang", "file_name"])
 
     issues = validate.issue_keys(latest, no_output, lost_keys, lost_tokens)
     snapshot_version, _ = versioned.write_version(snapshot.retry_snapshot(curr, prev, issues), state.snapshot_root)
