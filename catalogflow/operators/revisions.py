@@ -59,7 +59,7 @@ def ingest_revisions(revisions: DataFrame) -> DataFrame:
     """One row per rev_id with its copy count and parse status.
 
     Columns: rev_id, file_name, version, copies, status ('ok' or 'malformed'),
-    repeated_name, leaves (null for malformed bodies), body.
+    repeated_name, leaves (null for malformed bodies), body (of malformed ones).
     """
     per_rev = revisions.groupBy("rev_id").agg(
         F.first("file_name").alias("file_name"),
@@ -76,7 +76,7 @@ def ingest_revisions(revisions: DataFrame) -> DataFrame:
         F.when(F.col("check.ok"), F.lit("ok")).otherwise(F.lit("malformed")).alias("status"),
         F.col("check.repeated_name").alias("repeated_name"),
         F.col("check.leaves").alias("leaves"),
-        "body",
+        F.when(~F.col("check.ok"), F.col("body")).alias("body"),
     )
 
 
