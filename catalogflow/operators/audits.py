@@ -1,8 +1,8 @@
 """Audits of whole target catalogs against the current source.
 
 These read every language's catalog, not only a run's replies: coverage,
-orphan keys, stale translations, lost placeholders, untranslated text, blank
-translations, and source keys that case-insensitive or trimming stores would
+orphan keys, stale translations, lost placeholders and product names,
+untranslated text, blank translations, and source keys that case-insensitive or trimming stores would
 merge. Target rows are joined to the source on ``(file_name, key)``, which
 spreads a large file over many tasks.
 """
@@ -23,8 +23,8 @@ EDGE_SPACE = r"(?U)\A\s+|\s+\z"
 
 
 def translatable(curr_strings: DataFrame) -> DataFrame:
-    """Current source strings with text: file_name, key, ord, value."""
-    return curr_strings.filter(~text.is_blank("value")).select("file_name", "key", "ord", "value")
+    """Current source strings with text: file_name, key, path, ord, value."""
+    return curr_strings.filter(~text.is_blank("value")).select("file_name", "key", "path", "ord", "value")
 
 
 def _target_strings(targets: DataFrame) -> DataFrame:
@@ -118,6 +118,40 @@ def blank_translations(curr_strings: DataFrame, targets: DataFrame) -> DataFrame
     )
 
 
+def protected_terms_audit(curr_strings: DataFrame, targets: DataFrame, terms: DataFrame) -> DataFrame:
+    """Translations that lost a product name: lang, file_name, key, lost (ascending).
+
+    A term occurs in a source text where no ASCII letter or digit touches it.
+    Its first run of letters and digits is then a whole word of that text, so
+    terms are found by joining words, whatever their number; terms without any
+    such run meet every text. In a translation, the same characters anywhere
+    will do.
+    """
+    word = "[A-Za-z0-9]+"
+    quoted = F.replace("term", F.lit("\\E"), F.lit("\\E\\\\E\\Q"))
+    patterns = terms.filter(F.col("term") != "").select(
+        "term",
+        F.regexp_extract("term", word, 0).alias("word"),
+        F.concat(F.lit("(?<![A-Za-z0-9])\\Q"), quoted, F.lit("\\E(?![A-Za-z0-9])")).alias("pattern"),
+    ).distinct()
+    words = F.array_distinct(F.concat(F.array(F.lit("")), F.regexp_extract_all("value", F.lit(word), F.lit(0))))
+    occurring = (
+        curr_strings.select("file_name", "key", "value", F.explode(words).alias("word"))
+        .join(patterns, "word")
+        .filter(F.contains("value", "term") & F.rlike("value", F.col("pattern")))
+        .groupBy("file_name", "key")
+        .agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    )
+    return (
+        _target_strings(targets)
+        .join(occurring, ["file_name", "key"])
+        .withColumn("lost", F.filter("terms", lambda term: ~F.contains("translated", term)))
+        .filter(F.size("lost") > 0)
+        .select("lang", "file_name", "key", "lost")
+        .distinct()
+    )
+
+
 def missing_translations(curr_strings: DataFrame, targets: DataFrame, lang: str) -> DataFrame:
     """Translatable source strings with no non-blank translation in ``lang``."""
     have = (
@@ -214,6 +248,17 @@ SELECT DISTINCT lang, file_name, key, source FROM source_pairs
 WHERE """ + blank_sql("translated") + """ AND NOT """ + blank_sql("source") + """
 """
 
+PROTECTED_TERMS_AUDIT_SQL = "WITH RECURSIVE " + AUDIT_CTES + r""",
+lost_terms AS (
+    SELECT DISTINCT p.lang, p.file_name, p.key, t.term
+    FROM source_pairs p JOIN protected_terms t
+      ON regexp_matches(p.source, '(^|[^A-Za-z0-9])' || regexp_escape(t.term) || '($|[^A-Za-z0-9])')
+    WHERE NOT contains(p.translated, t.term)
+)
+SELECT lang, file_name, key, list(term ORDER BY encode(term)) AS lost
+FROM lost_terms GROUP BY lang, file_name, key
+"""
+
 SOURCE_KEY_COLLISIONS_SQL = "WITH RECURSIVE " + CURRENT_ENTRIES_CTES + r""",
 folded AS (
     SELECT file_name, key,

@@ -28,7 +28,7 @@ def label_languages(languages: DataFrame, locales: DataFrame) -> DataFrame:
     counted as Latin script.
     """
     names = locales.select("lang", "display_name", "non_latin")
-    return languages.select("lang").join(F.broadcast(names), "lang", "left").select(
+    return languages.select("lang").join(names, "lang", "left").select(
         "lang",
         F.coalesce("display_name", "lang").alias("name"),
         F.coalesce("non_latin", F.lit(False)).alias("non_latin"),

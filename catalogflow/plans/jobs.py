@@ -16,7 +16,7 @@ from catalogflow import schemas
 from catalogflow.config import fresh_dir, job_dir, materialize
 from catalogflow.operators import batching, diff, glossary, merge, quality, requests, translate
 from catalogflow.plans import sync
-from catalogflow.plans.queries import ReplyInputs
+from catalogflow.plans.queries import DEFAULT_BACKFILL_LANG, ReplyInputs
 from catalogflow.sources import tables, versioned
 
 
@@ -148,3 +148,22 @@ def sync_run(spark: SparkSession, folder: str) -> DataFrame:
         F.lit(result.targets_version).cast("bigint").alias("targets_version"),
         F.lit(result.snapshot_version).cast("bigint").alias("snapshot_version"),
     )
+
+
+def add_language(spark: SparkSession, folder: str, lang: str = DEFAULT_BACKFILL_LANG) -> DataFrame:
+    """Bring one language up to date through the pseudo-localizing backend; its entries."""
+    inputs = ReplyInputs(spark, folder)
+    entries = sync.add_language(
+        spark, lang, inputs.curr_strings, _state(spark, inputs), inputs.locales, inputs.glossary_files,
+        inputs.protected_terms, translate.PseudoBackend,
+    )
+    return entries.select("lang", "file_name", "key", "kind", "value")
+
+
+def company_glossary(spark: SparkSession, folder: str) -> DataFrame:
+    """The usual translation of every English text, written as the next version of the ``glossary`` table."""
+    inputs = ReplyInputs(spark, folder)
+    _, path = versioned.write_version(
+        glossary.company_glossary(inputs.curr_strings, inputs.raw_targets), job_dir(spark, "glossary")
+    )
+    return spark.read.parquet(path)

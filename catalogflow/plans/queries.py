@@ -257,3 +257,9 @@ def untranslated_audit(spark: SparkSession, folder: str) -> DataFrame:
 def blank_translations(spark: SparkSession, folder: str) -> DataFrame:
     inputs = Inputs(spark, folder)
     return audits.blank_translations(inputs.curr_strings, inputs.raw_targets)
+
+
+def protected_terms_audit(spark: SparkSession, folder: str) -> DataFrame:
+    """Translations that lost a product name which must stay as written."""
+    inputs = Inputs(spark, folder)
+    return audits.protected_terms_audit(inputs.curr_strings, inputs.raw_targets, inputs.protected_terms)

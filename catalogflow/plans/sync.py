@@ -25,8 +25,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from catalogflow import schemas
-from catalogflow.config import fresh_dir
+from catalogflow.config import fresh_dir, materialize
 from catalogflow.operators import (
+    audits,
     batching,
     catalog,
     diff,
@@ -114,6 +115,30 @@ def publish_catalogs(targets: DataFrame, export_root: str | None = None) -> Data
     return docs
 
 
+def import_catalogs(spark: SparkSession, source_folder: str, target_root: str) -> tuple[DataFrame, DataFrame]:
+    """Load catalog files into flat entries, to move a project onto tables.
+
+    Reads ``{source_folder}/*.json`` and ``{target_root}/{lang}/apps/*.json``.
+    Returns (entries, files left out because they are not JSON objects), both
+    written: side ('source' with a null lang, or 'target'), lang, file_name,
+    key, path, ord, kind, value; and side, lang, file_name.
+    """
+    file = ["side", "lang", "file_name"]
+    sources = catalog_files.scan_source_catalogs(spark, source_folder).select(
+        F.lit("source").alias("side"), F.lit(None).cast("string").alias("lang"), "file_name", "body"
+    )
+    targets = catalog_files.scan_target_catalogs(spark, target_root).withColumn("side", F.lit("target"))
+    documents = materialize(sources.unionByName(targets))
+    entries = materialize(catalog.flatten_documents(documents, file))
+    is_empty = F.coalesce(F.col("body").rlike(diff.EMPTY_OBJECT_TEXT), F.lit(False))
+    loaded = entries.select(*file).distinct().alias("loaded")
+    same = [F.col(f"documents.{c}").eqNullSafe(F.col(f"loaded.{c}")) for c in file]
+    left_out = documents.filter(~is_empty).select(*file).alias("documents").join(loaded, same, "left_anti")
+    path = fresh_dir(spark, "unreadable-catalogs")
+    left_out.write.parquet(path)
+    return entries, spark.read.parquet(path)
+
+
 # The incremental run --------------------------------------------------------------
 
 @dataclass
@@ -326,3 +351,46 @@ def apply_replies(
 
     result = run_summary(spark.read.parquet(touched_path), summary)
     return Applied(result, status, targets_version, snapshot_version)
+
+
+def add_language(
+    spark: SparkSession,
+    lang: str,
+    curr_strings: DataFrame,
+    state: SyncState,
+    locales: DataFrame,
+    glossary_files: DataFrame,
+    protected_terms: DataFrame,
+    backend_factory: Callable[[], translate.TranslationBackend],
+) -> DataFrame:
+    """Translate every source string that ``lang`` lacks and build its catalogs.
+
+    Only this language is asked for and only its catalogs change; the snapshot
+    is neither read nor written. A string whose call failed is still missing
+    afterwards, so another run asks for it again, and only for such strings.
+    Returns the language's target entries.
+    """
+    targets = state.targets(spark)
+    own = targets.filter(F.col("lang") == lang)
+    lacking = batching.plan_full(audits.missing_translations(curr_strings, own, lang))
+    batched = materialize(lacking.withColumn("change", F.lit(diff.ADDED)))
+    if batched.isEmpty():
+        return own
+
+    labels = languages.label_languages(spark.createDataFrame([(lang,)], "lang string"), locales)
+    top = glossary.glossary_top(glossary.glossary_pairs(curr_strings, own, glossary_files))
+    reqs = requests.build_requests(batched, labels, top, protected_terms)
+    stored = translate.store_replies(
+        spark, translate.translate_batches(reqs, backend_factory), fresh_dir(spark, "run", "replies")
+    )
+    candidates = materialize(
+        replies.explode_replies(replies.parsed_replies(replies.latest_attempts(stored))).join(
+            batched.select("file_name", "key", "path", F.col("ord").alias("position")), ["file_name", "key"]
+        )
+    )
+    changed = versioned.changed_buckets(state.targets_root, candidates.select("file_name"))
+    if changed is not None:
+        targets = state.targets(spark, changed)
+    merged = merge.merge_translations(targets, candidates)
+    versioned.write_buckets(merged, state.targets_root, "file_name", changed, ["lang", "file_name"])
+    return state.targets(spark).filter(F.col("lang") == lang)
