@@ -21,12 +21,13 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 from hashlib import sha256
+from itertools import chain
+from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from xxhash import xxh64_intdigest
 
 from catalogflow.config import materialize
 from catalogflow.llm.rows import slices
@@ -38,32 +39,54 @@ CROWDED = 5_000  # documents with one anchor that a shard takes
 MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F], np.uint64)  # odd 64-bit constants
 
 
-def anchors(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """First window, number of windows and anchor hash of each stretch of one anchor."""
-    if len(words) < WINDOW:
-        return np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0, np.int64)
-    hashes = np.fromiter(map(xxh64_intdigest, words), np.uint64, len(words))
-    grams = sum(hashes[i : len(words) - ANCHOR + 1 + i] * MIX[i] for i in range(ANCHOR))
+def anchors(texts: list[list[bytes]]) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """Text, first window, number of windows and anchor hash of each stretch of one anchor.
+
+    All texts are worked on at once, as one row of words; windows that reach from
+    one text into the next are left out. Words with the same checksum can only make unlike
+    stretches share an anchor, and those are compared word by word later.
+    """
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts))
+    hashes = np.fromiter(map(crc32, chain.from_iterable(texts)), np.uint64, sizes.sum())
+    if len(hashes) < WINDOW:
+        return (np.zeros(0, np.int64),) * 4
+    grams = sum(hashes[i : len(hashes) - ANCHOR + 1 + i] * MIX[i] for i in range(ANCHOR))
     grams = (grams ^ grams >> np.uint64(32)) * MIX[0]
-    at = np.arange(len(words) - WINDOW + 1)
-    least = at + np.lib.stride_tricks.sliding_window_view(grams, WINDOW - ANCHOR + 1).argmin(axis=1)
-    starts = np.flatnonzero(np.diff(least, prepend=-1))
-    return starts, np.diff([*starts, len(at)]), grams[least[starts]].view(np.int64)
+    low, least, seen = grams, np.arange(len(grams)), 1
+    while seen < WINDOW - ANCHOR + 1:  # the first of the smallest hashes among ever more neighbours
+        step = min(seen, WINDOW - ANCHOR + 1 - seen)
+        less = low[step:] < low[:-step]
+        low, least = np.where(less, low[step:], low[:-step]), np.where(less, least[step:], least[:-step])
+        seen += step
+    text = np.repeat(np.arange(len(texts)), sizes)
+    at = np.flatnonzero(text[: len(least)] == text[WINDOW - 1 :])
+    new = np.flatnonzero(np.diff(least[at], prepend=-1))
+    of = text[at[new]]
+    return of, at[new] - (np.cumsum(sizes) - sizes)[of], np.diff(new, append=len(at)), grams[least[at[new]]].view(np.int64)
+
+
+def _words(part: pa.RecordBatch) -> list[list[bytes]]:
+    return [t.split() for t in part.column("text").cast(pa.binary()).to_pylist()]
 
 
 def _anchored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for part in slices(batches, "text"):
-        keys = [np.unique(anchors(t.split())[2]) for t in part.column("text").cast(pa.binary()).to_pylist()]
-        yield pa.record_batch([part.column("id"), pa.array(keys, pa.list_(pa.int64()))], ["id", "keys"])
+        of, _, _, keys = anchors(_words(part))
+        order = np.lexsort((keys, of))
+        of, keys = of[order], keys[order]
+        once = np.flatnonzero((np.diff(of, prepend=-1) != 0) | (np.diff(keys, prepend=0) != 0))
+        yield pa.record_batch([part.column("id").take(pa.array(of[once])), pa.array(keys[once])], ["id", "key"])
 
 
 def _stretches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, int, list[bytes], int, int, int]]:
     """Texts with each stretch (first window, windows, anchor) whose anchor is in a column."""
     for part in slices(batches, "text"):
-        for i, text in enumerate(part.column("text").cast(pa.binary()).to_pylist()):
-            words = text.split()
-            starts, n, keys = anchors(words)
-            for j in np.flatnonzero(np.isin(keys, part.column(column)[i].values.to_numpy())).tolist():
+        texts = _words(part)
+        of, starts, n, keys = anchors(texts)
+        bounds = np.searchsorted(of, np.arange(len(texts) + 1))
+        for i, words in enumerate(texts):
+            wanted = np.isin(keys[bounds[i] : bounds[i + 1]], part.column(column)[i].values.to_numpy())
+            for j in (bounds[i] + np.flatnonzero(wanted)).tolist():
                 yield part, i, words, int(starts[j]), int(n[j]), int(keys[j])
         yield part, -1, [], 0, 0, 0  # the end of a slice
 
@@ -216,7 +239,7 @@ def whole_copies(rows: DataFrame) -> DataFrame:
 def repeated_spans(rows: DataFrame) -> DataFrame:
     """Spans of words (id, row, start, end) that stand in an earlier document."""
     copies = whole_copies(rows)
-    each = rows.where("id is not null").mapInArrow(_anchored, "id long, keys array<long>").select("id", F.explode("keys").alias("key"))
+    each = rows.where("id is not null").select("id", "text").mapInArrow(_anchored, "id long, key long")
     held = each.groupBy("key").agg(F.count("*").alias("held")).where("held > 1").select("key", (F.col("held") > CROWDED).alias("crowded"))
     held = held.join(each, "key").groupBy("id").agg(*[F.collect_set(F.when(F.col("crowded") == c, F.col("key"))).alias(n) for n, c in (("calm", False), ("crowded", True))])
     shared = materialize(held.join(copies.where("not copy").select("id").distinct(), "id", "left_semi"))  # keys of one text each
