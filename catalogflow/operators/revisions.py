@@ -8,7 +8,7 @@ after newer ones, so every consumer goes through the newest version per file.
 from __future__ import annotations
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from catalogflow import schemas
@@ -88,31 +88,32 @@ def late_revisions(revisions: DataFrame) -> DataFrame:
     own version. ``behind_seconds`` counts whole seconds from the first landing
     of ``newer_version`` to this row's landing.
 
-    Each row is matched with the first landings of the higher versions of its
-    file, one row per (file, version) after a partial aggregation, so a file
-    with very many landings (replays of one revision) is never ordered in one
-    task; adaptive execution splits the join of such a file over many tasks.
+    A version is a file's newest from its first landing until a higher one
+    lands. Each row meets only the version that was the newest at its time, so
+    the join makes no more rows than the log has. Landings of a file are never
+    ordered in one task, only its versions are.
     """
     # Repeated rows are identical, so a distinct over the narrow columns
     # removes them with a hash aggregate; bodies are never read.
     rows = revisions.select("rev_id", "file_name", "version", "ingested_at").distinct().withColumn(
         "t", F.unix_micros("ingested_at")
     )
-    first_landing = rows.groupBy("file_name", "version").agg(F.min("t").alias("first_t"))
-    newer = first_landing.select(
-        F.col("file_name").alias("newer_file"), F.col("version").alias("newer_version"), "first_t"
+    by_file = Window.partitionBy("newer_file").orderBy("first_t")
+    newest = (
+        rows.groupBy("file_name", "version").agg(F.min("t").alias("first_t"))
+        .groupBy(F.col("file_name").alias("newer_file"), "first_t").agg(F.max("version").alias("newer_version"))
+        .withColumn("before", F.max("newer_version").over(by_file.rowsBetween(Window.unboundedPreceding, -1)))
+        .filter(F.col("before").isNull() | (F.col("newer_version") > F.col("before")))
+        .withColumn("until", F.lead("first_t").over(by_file))
     )
-    matched = rows.join(
-        newer,
+    late = rows.join(
+        newest,
         (F.col("file_name") == F.col("newer_file"))
         & (F.col("newer_version") > F.col("version"))
-        & (F.col("first_t") < F.col("t")),
+        & (F.col("first_t") < F.col("t"))
+        & (F.col("until").isNull() | (F.col("t") <= F.col("until"))),
     )
-    latest = matched.groupBy("rev_id", "ingested_at", "file_name", "version", "t").agg(
-        F.max("newer_version").alias("newer_version"),
-        F.max_by("first_t", "newer_version").alias("first_t"),
-    )
-    return latest.select(
+    return late.select(
         "rev_id",
         "file_name",
         "version",
