@@ -1,11 +1,14 @@
 """Toxicity by the nearest labelled examples.
 
-Labelled texts show which terms mark toxic writing. Over these terms every text
-is a TF-IDF vector, with document frequencies counted over the whole corpus, and
-its nearest examples by cosine vote, each with its cosine as weight. Terms are
-words and beginnings of words, as languages that inflect share only those.
-
-The examples lie in an inverted index in blocks. For each term a block keeps the
+Every text is a TF-IDF vector over all terms that the examples hold, with
+document frequencies counted over the whole corpus, and its nearest examples by
+cosine vote. Near copies of an example outvote mere resemblance. Terms are words
+and beginnings of words, as languages that inflect share only those. Those that
+toxic examples hold much more often weigh more, so that a few such words in a
+long text aren't lost among its common ones.
+
+The examples lie in an inverted index in blocks. Rare terms have short lists of
+examples, which are added up in full. For each frequent term a block keeps the
 largest weight in it, which bounds the cosine of all its examples, so that blocks
 are visited from the highest bound down and the search ends, with exact results,
 when no block left can better the examples found.
@@ -13,15 +16,17 @@ when no block left can better the examples found.
 
 from __future__ import annotations
 
-from collections import Counter
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from functools import partial
+from itertools import chain, count
 from math import log
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -29,12 +34,14 @@ from pyspark.sql.types import ArrayType, StructType
 from catalogflow.llm.rows import free_name, slices
 
 EXAMPLES = 3_000  # of each label at most; the classifier is fitted on these rows
-TERMS = 2_000
 PREFIXES = (4, 5, 6)
-SUPPORT = 5  # toxic examples that must hold a term
+SUPPORT = 5  # toxic examples that must hold a telling term
 LIFT = 8.0  # times as frequent in toxic examples as in others
+TELLING = 3.0  # what a telling term weighs, where others weigh 1
 NEIGHBOURS = 15
-BLOCK = 32
+BLOCK = 64
+FREQUENT = 1 / 16  # share of examples from which on a term is kept in blocks
+TEXTS = 256  # compared with the examples at once
 EVIDENCE = ArrayType(StructType().add("example", "string").add("cosine", "double").add("label", "integer"))
 WORD = regex.compile(r"\w+")
 
@@ -44,80 +51,164 @@ def word_terms(word: str) -> list[str]:
     return [word, *(word[:n] + "*" for n in PREFIXES if len(word) >= n)]
 
 
-def choose_terms(texts: list[str], toxic: np.ndarray) -> list[str]:
-    """Terms that are much more frequent in toxic examples, most telling first."""
-    seen = (Counter(), Counter())
-    for text, label in zip(texts, toxic):
-        seen[int(label)].update({t for w in set(WORD.findall(text.lower())) for t in word_terms(w)})
-    n = [max(1, int((toxic == label).sum())) for label in (0, 1)]
-    lift = {t: log((c + 0.5) / n[1]) - log((seen[0][t] + 0.5) / n[0]) for t, c in seen[1].items() if c >= SUPPORT}
-    good = sorted((-v * seen[1][t] ** 0.5, t) for t, v in lift.items() if v >= log(LIFT))
-    return [t for _, t in good[:TERMS]]
+def number_terms(texts: Iterable[str]) -> dict[str, int]:
+    """All terms of the texts, numbered as they first occur."""
+    words = dict.fromkeys(chain.from_iterable(WORD.findall(t.lower()) for t in texts))
+    return {t: i for i, t in enumerate(dict.fromkeys(chain.from_iterable(map(word_terms, words))))}
+
+
+def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """The numbers from each start on, as many as its size says."""
+    return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
 
 
-class TermCounter:
-    """Counts of chosen terms in texts, looking at each distinct word once a slice."""
+@dataclass
+class TermCounts:
+    """How often each of ``size`` texts holds each term, by text and term."""
+
+    size: int
+    of: np.ndarray
+    terms: np.ndarray
+    counts: np.ndarray
 
-    def __init__(self, terms: list[str]) -> None:
-        self.numbers = {t: i for i, t in enumerate(terms)}
+    def part(self, start: int, end: int) -> TermCounts:
+        a, b = np.searchsorted(self.of, [start, end])
+        return TermCounts(end - start, self.of[a:b] - start, self.terms[a:b], self.counts[a:b])
 
-    def count(self, texts: list[str]) -> list[Counter]:
-        words = [WORD.findall(t.lower()) for t in texts]
-        known = {w: found for w in set().union(*words) if (found := [self.numbers[t] for t in word_terms(w) if t in self.numbers])}
-        return [Counter(t for w in own if w in known for t in known[w]) for own in words]
+    @classmethod
+    def joined(cls, parts: list[TermCounts]) -> TermCounts:
+        before = np.cumsum([0, *(p.size for p in parts)]).tolist()
+        none = np.zeros(0, np.int32)
+        of = np.concatenate([none, *(p.of + np.int32(n) for p, n in zip(parts, before))])
+        return cls(before[-1], of, np.concatenate([none, *(p.terms for p in parts)]), np.concatenate([none.astype(np.float32), *(p.counts for p in parts)]))
+
+    def parts(self) -> Iterator[TermCounts]:
+        return (self.part(at, min(at + TEXTS, self.size)) for at in range(0, self.size, TEXTS))
+
+
+def count_terms(texts: list[str], numbers: dict[str, int]) -> TermCounts:
+    """Count the numbered terms, looking at each distinct word once."""
+    words = [WORD.findall(t.lower()) for t in texts]
+    place: defaultdict[str, int] = defaultdict(count().__next__)
+    own = np.fromiter(map(place.__getitem__, chain.from_iterable(words)), np.int64)
+    known = [[n for t in word_terms(w) if (n := numbers.get(t)) is not None] for w in place]
+    sizes = np.array([len(k) for k in known], np.int64)
+    flat = np.fromiter(chain.from_iterable(known), np.int64)
+    of = np.repeat(np.arange(len(texts)), [len(w) for w in words])
+    pairs, n = np.unique(of * len(place) + own, return_counts=True)
+    of, word = np.divmod(pairs, max(1, len(place)))
+    keys = np.repeat(of, sizes[word]) * len(numbers) + flat[_ranges((np.cumsum(sizes) - sizes)[word], sizes[word])]
+    keys, at = np.unique(keys, return_inverse=True)
+    of, terms = np.divmod(keys, max(1, len(numbers)))
+    return TermCounts(len(texts), of.astype(np.int32), terms.astype(np.int32), np.bincount(at, np.repeat(n, sizes[word]), len(keys)).astype(np.float32))
+
+
+def telling_terms(found: TermCounts, toxic: np.ndarray, terms: int) -> np.ndarray:
+    """Which terms are much more frequent in toxic examples."""
+    clean, bad = (np.bincount(found.terms[toxic[found.of] == v], minlength=terms) for v in (0, 1))
+    n = [max(1, int((toxic == v).sum())) for v in (0, 1)]
+    return (bad >= SUPPORT) & ((bad + 0.5) / n[1] >= LIFT * (clean + 0.5) / n[0])
 
 
 @dataclass
 class ExampleIndex:
-    """Examples in blocks, with the largest weight of each term in each block."""
+    """Examples in blocks, with the largest weight of each frequent term in each block.
 
-    idf: np.ndarray
-    ids: list
-    labels: np.ndarray
-    blocks: list[np.ndarray] = field(default_factory=list)
-    most: np.ndarray | None = None
+    ``column`` is a frequent term's place in the blocks and -1 for others, whose
+    examples and weights are listed in ``holders`` and ``values`` from ``starts`` on.
+    """
 
-    def vector(self, counts: Counter) -> tuple[np.ndarray, np.ndarray]:
-        """Terms and their weights, of length one."""
-        terms = np.array(sorted(counts), np.int64)
-        weights = np.array([1 + log(counts[t]) for t in terms.tolist()]) * self.idf[terms]
-        return terms, weights / (np.sqrt((weights**2).sum()) or 1.0)
+    weights: np.ndarray
+    ids: np.ndarray
+    labels: np.ndarray
+    column: np.ndarray
+    blocks: np.ndarray
+    most: np.ndarray
+    starts: np.ndarray
+    holders: np.ndarray
+    values: np.ndarray
+
+    @staticmethod
+    def vectors(weights: np.ndarray, found: TermCounts) -> np.ndarray:
+        """Weights of the counted terms; those of a text have length one."""
+        w = (1 + np.log(found.counts)) * weights[found.terms]
+        return (w / np.sqrt(np.bincount(found.of, w**2, found.size))[found.of]).astype(np.float32)
 
     @classmethod
-    def build(cls, idf: np.ndarray, ids: list, labels: np.ndarray, counts: list[Counter]) -> ExampleIndex:
-        """Index the examples that hold any term, those with like terms side by side."""
-        order = sorted((i for i, c in enumerate(counts) if c), key=lambda i: (sorted(counts[i]), i))
-        index = cls(idf, [ids[i] for i in order], labels[order])
-        for at in range(0, len(order), BLOCK):
-            block = np.zeros((len(idf), min(BLOCK, len(order) - at)), np.float32)
-            for column, i in enumerate(order[at : at + BLOCK]):
-                terms, weights = index.vector(counts[i])
-                block[terms, column] = weights
-            index.blocks.append(block)
-        index.most = np.stack([b.max(axis=1) for b in index.blocks], axis=1) if index.blocks else np.zeros((len(idf), 0), np.float32)
-        return index
-
-    def nearest(self, counts: Counter, k: int = NEIGHBOURS, but: object = None) -> list[tuple[float, int]]:
-        """The k examples of highest cosine above zero; of equals, the first ones."""
-        if not counts:
-            return []
-        terms, weights = self.vector(counts)
-        bounds = weights @ self.most[terms]
-        best: list[tuple[float, int]] = []
-        for b in np.argsort(-bounds, kind="stable").tolist():
-            if bounds[b] <= 0 or len(best) == k and bounds[b] < -best[-1][0] - 1e-6:
+    def build(cls, weights: np.ndarray, ids: list, labels: np.ndarray, found: TermCounts) -> ExampleIndex:
+        """Index all examples, those of one label with like terms side by side."""
+        n, values = len(ids), cls.vectors(weights, found)
+        many = -(-n // BLOCK)
+        holding = np.bincount(found.terms, minlength=len(weights))
+        frequent = np.argsort(-holding, kind="stable")[: int((holding > n * FREQUENT).sum())]
+        column = np.full(len(weights), -1, np.int32)
+        column[frequent] = np.arange(len(frequent))
+        dense = np.zeros((many * BLOCK, len(frequent)), np.float32)
+        common = column[found.terms] >= 0
+        dense[found.of[common], column[found.terms[common]]] = values[common]
+        order = np.lexsort([*(dense[:n, :64] > 0).T[::-1], labels])
+        dense[:n] = dense[order]
+        blocks = np.ascontiguousarray(dense.reshape(many, BLOCK, len(frequent)).transpose(0, 2, 1))
+        place = np.empty(n, np.intp)
+        place[order] = np.arange(n)
+        terms, of, values = found.terms[~common], found.of[~common], values[~common]
+        by_term = np.argsort(terms, kind="stable")
+        starts = np.concatenate([[0], np.cumsum(np.bincount(terms, minlength=len(weights)))])
+        named = np.empty(n, object)
+        named[:] = ids
+        return cls(weights, named[order], labels[order], column, blocks, blocks.max(axis=2).T.copy(), starts, place[of[by_term]], values[by_term])
+
+    def nearest(self, found: TermCounts, k: int = NEIGHBOURS, but: np.ndarray | None = None) -> list[list[tuple[float, int]]]:
+        """For each text the k examples of highest cosine above zero; of equals, the first ones.
+
+        ``but`` names an id for each text that is no neighbour of it.
+        """
+        n, many = found.size, len(self.blocks)
+        if not n or not many:
+            return [[] for _ in range(n)]
+        w, column = self.vectors(self.weights, found), self.column[found.terms]
+        rare = np.empty((n, many * BLOCK), np.float32)
+        first, sizes = self.starts[found.terms], self.starts[found.terms + 1] - self.starts[found.terms]
+        ends = np.searchsorted(found.of, np.arange(n + 1)).tolist()
+        for i, (a, b) in enumerate(zip(ends, ends[1:])):  # one by one, as the lists of a long text take much memory
+            at = _ranges(first[a:b], sizes[a:b])
+            rare[i] = np.bincount(self.holders[at], np.repeat(w[a:b], sizes[a:b]) * self.values[at], many * BLOCK)
+        rare = rare.reshape(n, many, BLOCK)
+        query = np.zeros((n, len(self.most)), np.float32)
+        query[found.of[column >= 0], column[column >= 0]] = w[column >= 0]
+        bounds = query @ self.most + rare.max(axis=2)
+        ranks = np.argsort(np.argsort(-bounds, axis=1, kind="stable"), axis=1)
+        barred = np.zeros((n, many * BLOCK), bool)
+        if but is not None:
+            barred[:, : len(self.ids)] = self.ids[None, :] == but[:, None]
+        cosines = np.zeros((n, many * BLOCK), np.float32)
+        least, start, end = np.zeros(n, np.float32), 0, 8
+        k = min(k, many * BLOCK)
+        while start < many:
+            open_ = (ranks >= start) & (ranks < end) & (bounds > 0) & (bounds >= least[:, None] - 1e-5)
+            if not open_.any():
                 break
-            cosines = weights @ self.blocks[b][terms]
-            found = [(-float(c), b * BLOCK + i) for i, c in enumerate(cosines.tolist()) if c > 0]
-            best = sorted(best + [x for x in found if but is None or self.ids[x[1]] != but])[:k]
-        return [(-c, i) for c, i in best]
-
-
-def _evidence(index: ExampleIndex, counts: Counter, near: list[tuple[float, int]]) -> list[float]:
-    """What the vote says, and how much there is to vote on."""
-    total = sum(c for c, _ in near)
-    vote = sum(c * index.labels[i] for c, i in near) / total if total else 0.0
-    return [1.0, vote, vote * log(1 + sum(counts.values())), float(bool(near))]
+            for b in np.flatnonzero(open_.any(axis=0)).tolist():
+                texts = np.flatnonzero(open_[:, b])
+                cosines[texts, b * BLOCK : (b + 1) * BLOCK] = query[texts] @ self.blocks[b] + rare[texts, b]
+            cosines[barred] = 0
+            least = np.partition(cosines, -k, axis=1)[:, -k]
+            start, end = end, 8 * end
+        rows, examples = np.nonzero((cosines > 0) & (cosines >= least[:, None]))
+        near: list[list[tuple[float, int]]] = [[] for _ in range(n)]
+        for r, i, c in zip(rows.tolist(), examples.tolist(), cosines[rows, examples].tolist()):
+            near[r].append((c, i))
+        return [sorted(x, key=lambda e: (-e[0], e[1]))[:k] for x in near]
+
+
+def _evidence(index: ExampleIndex, found: TermCounts, near: list[list[tuple[float, int]]]) -> np.ndarray:
+    """What each text's vote says, and how much there is to vote on."""
+    votes = []
+    for own in near:
+        voices = [(c / (1.01 - min(c, 1.0)), index.labels[i]) for c, i in own]
+        votes.append(sum(v * label for v, label in voices) / sum(v for v, _ in voices) if own else 0.0)
+    sizes = np.log1p(np.bincount(found.of, found.counts, found.size))
+    return np.column_stack([np.ones(len(near)), votes, votes * sizes, [float(bool(x)) for x in near]])
 
 
 def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float = 0.1, steps: int = 50) -> np.ndarray:
@@ -135,26 +226,27 @@ def fit_logistic(x: np.ndarray, y: np.ndarray, weight: np.ndarray, ridge: float
 
 @dataclass
 class ToxicityModel:
-    """Terms, indexed examples and the calibration of their votes."""
+    """Numbered terms, indexed examples and the calibration of their votes."""
 
-    terms: list[str]
+    numbers: dict[str, int]
     index: ExampleIndex
     beta: np.ndarray
 
-    def score(self, counts: Counter) -> tuple[float, list[tuple[float, int]]]:
-        near = self.index.nearest(counts)
-        x = float(np.dot(self.beta, _evidence(self.index, counts, near)))
-        return 1 / (1 + np.exp(-x)), near
+    def score(self, texts: list[str]) -> Iterator[tuple[float, list[tuple[float, int]]]]:
+        """Each text's score and nearest examples."""
+        for found in count_terms(texts, self.numbers).parts():
+            near = self.index.nearest(found)
+            yield from zip((1 / (1 + np.exp(-_evidence(self.index, found, near) @ self.beta))).tolist(), near)
 
 
-def _frequencies(batches: Iterable[pa.RecordBatch], terms: list[str]) -> Iterator[pa.RecordBatch]:
+def _frequencies(batches: Iterable[pa.RecordBatch], numbers: Broadcast) -> Iterator[pa.RecordBatch]:
     """How many texts of this task hold each term; term -1 counts the texts."""
-    counter, found = TermCounter(terms), Counter()
+    held, texts = np.zeros(len(numbers.value), np.int64), 0
     for part in slices(batches, "text"):
-        for counts in counter.count(part.column("text").to_pylist()):
-            found.update(counts.keys())
-        found[-1] += part.num_rows
-    yield pa.record_batch([pa.array([*found.keys()], pa.int64()), pa.array([*found.values()], pa.int64())], ["term", "n"])
+        held += np.bincount(count_terms(part.column("text").to_pylist(), numbers.value).terms, minlength=len(held))
+        texts += part.num_rows
+    terms = np.flatnonzero(held)
+    yield pa.record_batch([pa.array(np.append(terms, -1)), pa.array(np.append(held[terms], texts))], ["term", "n"])
 
 
 def fit(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_id", text_col: str = "text", examples: int = EXAMPLES) -> ToxicityModel:
@@ -172,23 +264,27 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_i
     rows = texts.join(F.broadcast(picked[0].union(picked[1])), "id").collect()
     rows.sort(key=lambda r: (str(r.id), r.text, r.label))
     toxic = np.array([r.label for r in rows], np.int64)
-    terms = choose_terms([r.text for r in rows], toxic)
-    counter = TermCounter(terms)
-    counts = [c for at in range(0, len(rows), 200) for c in counter.count([r.text for r in rows[at : at + 200]])]
-    totals_by_term = texts.select("text").mapInArrow(partial(_frequencies, terms=terms), "term long, n long").groupBy("term").agg(F.sum("n").alias("n"))
-    frequency = {r.term: r.n for r in totals_by_term.collect()}
-    idf = np.array([log((frequency.get(-1, 0) + 1) / (frequency.get(t, 0) + 1)) + 1 for t in range(len(terms))])
-    index = ExampleIndex.build(idf, [r.id for r in rows], toxic, counts)
-    x = np.array([_evidence(index, c, index.nearest(c, but=r.id)) for c, r in zip(counts, rows)]).reshape(len(rows), 4)
+    numbers = number_terms(r.text for r in rows)
+    found = TermCounts.joined([count_terms([r.text for r in rows[at : at + TEXTS]], numbers) for at in range(0, len(rows), TEXTS)])
+    shared = docs.sparkSession.sparkContext.broadcast(numbers)
+    held = texts.select("text").mapInArrow(partial(_frequencies, numbers=shared), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
+    frequency = np.zeros(len(numbers) + 1)  # the last one, -1, counts all texts
+    frequency[held["term"].to_numpy()] = held["n"].to_numpy()
+    weights = (np.log((frequency[-1] + 1) / (frequency[:-1] + 1)) + 1) * np.where(telling_terms(found, toxic, len(numbers)), TELLING, 1.0)
+    ids = [r.id for r in rows]
+    index = ExampleIndex.build(weights, ids, toxic, found)
+    own = np.empty(len(ids), object)
+    own[:] = ids
+    x = [_evidence(index, part, index.nearest(part, but=own[i * TEXTS : (i + 1) * TEXTS])) for i, part in enumerate(found.parts())]
     weight = np.array([totals[v] / max(1, (toxic == v).sum()) for v in toxic])
-    beta = fit_logistic(x, toxic, weight) if len(rows) else np.zeros(4)
-    return ToxicityModel(terms, index, beta)
+    beta = fit_logistic(np.vstack(x), toxic, weight) if len(rows) else np.zeros(4)
+    return ToxicityModel(numbers, index, beta)
 
 
-def _scored(batches: Iterable[pa.RecordBatch], model: ToxicityModel, text: str, score: str, evidence: str | None) -> Iterator[pa.RecordBatch]:
-    counter = TermCounter(model.terms)
+def _scored(batches: Iterable[pa.RecordBatch], shared: Broadcast, text: str, score: str, evidence: str | None) -> Iterator[pa.RecordBatch]:
+    model = shared.value
     for part in slices(batches, text):
-        found = [model.score(c) for c in counter.count([t or "" for t in part.column(text).to_pylist()])]
+        found = [*model.score([t or "" for t in part.column(text).to_pylist()])]
         part = part.append_column(score, pa.array([s for s, _ in found], pa.float64()))
         if evidence:
             near = [[{"example": str(model.index.ids[i]), "cosine": c, "label": int(model.index.labels[i])} for c, i in n] for _, n in found]
@@ -199,13 +295,14 @@ def _scored(batches: Iterable[pa.RecordBatch], model: ToxicityModel, text: str,
 def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text", score_col: str = "score", evidence_col: str | None = None) -> DataFrame:
     """``docs`` with a score from 0 to 1 and, if named, the examples behind it.
 
-    Every row gets a score. Null and empty texts, and those without any telling
-    term, get the calibrated score of no evidence.
+    Every row gets a score. Null and empty texts, and those that share no term
+    with any example, get the calibrated score of no evidence.
     """
     schema = StructType(list(docs.schema.fields)).add(score_col, "double")
     if evidence_col:
         schema = schema.add(evidence_col, EVIDENCE)
-    return docs.mapInArrow(partial(_scored, model=model, text=text_col, score=score_col, evidence=evidence_col), schema)
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+    return docs.mapInArrow(partial(_scored, shared=shared, text=text_col, score=score_col, evidence=evidence_col), schema)
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, text_col: str = "text", threshold: float = 0.5) -> DataFrame:

@@ -9,18 +9,20 @@ from tests.conftest import data_dir
 
 def test_nearest_equals_a_full_scan():
     pick = np.random.default_rng(4)
-    counts = [Counter(pick.integers(0, 40, pick.integers(0, 6)).tolist()) for _ in range(700)]
-    labels = pick.integers(0, 2, len(counts))
-    index = tox.ExampleIndex.build(pick.uniform(1, 9, 40), list(range(len(counts))), labels, counts)
-    dense = np.concatenate([b.T for b in index.blocks])
-    for query in counts[:200]:
-        near = index.nearest(query, k=7)
-        full = np.zeros(40)
-        if query:
-            terms, weights = index.vector(query)
-            full[terms] = weights
-        cosines = np.sort(dense @ full)[::-1]
+    texts = [" ".join(f"w{min(n, 299)}" for n in pick.zipf(1.3, pick.integers(0, 12)).tolist()) for _ in range(700)]
+    numbers = tox.number_terms(texts)
+    weights, found = pick.uniform(1, 9, len(numbers)), tox.count_terms(texts, numbers)
+    index = tox.ExampleIndex.build(weights, list(range(len(texts))), pick.integers(0, 2, len(texts)), found)
+    assert 0 < len(index.most) < len(numbers)
+    dense = np.zeros((len(texts), len(numbers)))
+    for row, text in zip(dense, texts):
+        for term, n in Counter(t for w in text.split() for t in tox.word_terms(w)).items():
+            row[numbers[term]] = (1 + np.log(n)) * weights[numbers[term]]
+    dense /= np.maximum(np.linalg.norm(dense, axis=1), 1e-9)[:, None]
+    for i, near in enumerate(index.nearest(found.part(0, 200), k=7)):
+        cosines = np.sort(dense @ dense[i])[::-1]
         assert np.allclose([c for c, _ in near], cosines[cosines > 1e-9][:7], atol=1e-5)
+        assert np.allclose([c for c, _ in near], [dense[index.ids[e]] @ dense[i] for _, e in near], atol=1e-5)
 
 
 def test_held_out_accuracy(spark):
@@ -54,6 +56,17 @@ def test_odd_rows(rows, model):
     assert tox.drop_toxic(docs.where("false"), model).count() == 0
 
 
+def test_a_copy_of_an_example_is_judged_like_it(rows, spark):
+    """Made-up examples whose words are too rare to mark toxic writing in general."""
+    texts = [f"rare{i}a rare{i}b rare{i}c common {'grumble' * (i % 3 == 0 and i > 0)}" for i in range(60)]
+    labels = spark.createDataFrame([(i, int(i % 3 == 0)) for i in range(60)], "doc_id long, toxic int")
+    model = tox.fit(rows(*enumerate(texts)), labels, "toxic")
+    toxic, clean = tox.score_toxicity(rows((100, texts[0]), (101, texts[1])), model, evidence_col="near").orderBy("doc_id").collect()
+    assert (toxic.near[0].example, clean.near[0].example) == ("0", "1")
+    assert min(toxic.near[0].cosine, clean.near[0].cosine) > 0.999
+    assert toxic.score >= 0.5 > clean.score
+
+
 def test_without_examples_nothing_is_toxic_for_sure(rows, spark):
     model = tox.fit(rows((1, "a")), spark.createDataFrame([], "doc_id long, toxic int"), "toxic")
     assert tox.score_toxicity(rows((1, "a")), model).first().score == 0.5
