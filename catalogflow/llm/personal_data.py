@@ -5,7 +5,8 @@ can state. They are the seeds: the word before a seed is a lexical pattern, and
 patterns and the tokens they introduce form a graph. Scores flow along it in
 rounds. A pattern is as good as the share of known entities among its tokens,
 and a token as good as its patterns. Tokens that only good patterns introduce
-are reported as well, such as a number whose form none of the kinds allows.
+are reported as well if they look like the kind that those patterns introduce,
+such as a phone number without its country or an address with [at] in it.
 
 All of it is built-in Spark expressions. Texts are read once; what follows works
 on the short table of matches.
@@ -28,14 +29,16 @@ PATTERNS = {
     "phone": r"\+[0-9][ ().0-9-]+[0-9]",
 }
 HINTS = {"email": "@", "phone": "+"}  # signs without which a kind can't occur
-TOKEN = r"(?<!\S)[^\s0-9@]*+[0-9@]\S*+"
+AT = r"(?:@|[\[({<][aA][tT][\])}>])"
+# A word with a digit or an at sign; numbers run on over blanks between groups of digits.
+TOKEN = rf"(?<!\S)(?:[^\s0-9@]*+[0-9@]|\S*?{AT})\S*+(?:(?<=[0-9)])\h{{1,3}}+\(?[0-9][^\s\p{{L}}@]*+(?!\S)){{0,7}}+"
 PART = "0*(?:25[0-5]|2[0-4][0-9]|1?[0-9]?[0-9])"
 
 ROUNDS = 3
 PATTERN_SCORE = 0.8  # share of known entities that a trusted pattern introduces
 PATTERN_SUPPORT = 5  # different entities that it must introduce
 SMOOTHING = 1.0
-DIGITS = 4  # that a token must hold to be an identifier
+DIGITS = 3  # fewer are a count or a place in a list
 
 
 def _valid(kind: Column, text: Column) -> Column:
@@ -50,6 +53,17 @@ def _valid(kind: Column, text: Column) -> Column:
     )
 
 
+def _resembles(kind: Column, text: Column) -> Column:
+    """Whether a token looks like the kind, in whatever way it is written."""
+    digits, letters = (F.length(F.regexp_replace(text, signs, "")) for signs in ("[^0-9]", r"[^\p{L}]"))
+    number = (digits >= DIGITS) & (digits > letters)
+    return (
+        F.when(kind == "email", text.rlike(rf"[\p{{L}}0-9]\S*?{AT}\S*[\p{{L}}0-9]"))
+        .when(kind == "ip", number | text.rlike("[0-9A-Fa-f]*:[0-9A-Fa-f]*:[0-9A-Fa-f]"))
+        .otherwise(number)
+    )
+
+
 def _matches(text: Column, pattern: str, hint: str | None) -> Column:
     """Matches in order, each with the length of the text since the last one and its last word."""
     between = F.transform(
@@ -57,7 +71,7 @@ def _matches(text: Column, pattern: str, hint: str | None) -> Column:
         lambda x: F.struct(F.length(x).alias("gap"), F.substring_index(F.rtrim(F.translate(F.right(x, F.lit(60)), "\n\t\r", "   ")), " ", -1).alias("before")),
     )
     found = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("text"), between.alias("between"))
-    needed = text.contains(hint) if hint else text.rlike("[0-9]")
+    needed = text.contains(hint) if hint else text.rlike(rf"[0-9]|{AT}")
     return F.when(needed, F.filter(found, lambda x: x["text"].isNotNull()))
 
 
@@ -114,7 +128,7 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     good = score_patterns(graph).where((F.col("support") >= PATTERN_SUPPORT) & (F.col("score") >= PATTERN_SCORE)).select("pattern", "kind")
 
     taken = base.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("taken"))  # of one text each
-    new = tokens.where(F.col("seed").isNull() & (F.length(F.regexp_replace("text", "[^0-9]", "")) >= DIGITS)).join(good, "pattern")
+    new = tokens.where(F.col("seed").isNull()).join(good, "pattern").where(_resembles(F.col("kind"), F.col("text")))
     free = ~F.exists("taken", lambda t: (t["start"] < F.col("end")) & (t["end"] > F.col("start")))
     new = new.join(taken, "row", "left").where(F.col("taken").isNull() | free)
     ranks = F.create_map(*[F.lit(x) for i, k in enumerate(PATTERNS) for x in (k, i)])

@@ -59,3 +59,15 @@ def test_contexts_give_away_unseen_numbers(rows):
     found = {r.doc_id: [s.text for s in r.found] for r in pd.personal_data(docs).collect()}
     assert found.pop(50) == ["user5000[at]example"]
     assert not any(found.values())
+
+
+def unseen(rows, known, text):
+    docs = rows(*[(i, known.format(i=i, n=1000 + i)) for i in range(30)], (50, text))
+    return next([s.text for s in r.found] for r in pd.personal_data(docs).collect() if r.doc_id == 50)
+
+
+def test_unseen_forms_of_each_kind(rows):
+    known = "phone: +1 216 555 {n} or mail: user{i}@example.org or host: 10.0.7.{i} there"
+    text = "phone: (487) 555-7209 mail: anna@intranet mail: anna[at]example.org host: fe80::1:2 phone: 2 mail: 20300 phone: none"
+    assert unseen(rows, known, text) == ["(487) 555-7209", "anna@intranet", "anna[at]example.org", "fe80::1:2"]
+    assert unseen(rows, known, "mail: anna@intranet") == ["anna@intranet"]
