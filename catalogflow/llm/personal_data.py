@@ -82,6 +82,16 @@ def _spans(matches: DataFrame) -> DataFrame:
     return matches.withColumn("end", end).withColumn("start", F.col("end") - F.length("text"))
 
 
+def _first_inside(tokens: DataFrame, base: DataFrame) -> DataFrame:
+    """The first span (row, start of the token, seed) that starts within each token, be it after a bracket or quote."""
+    own = F.struct("start", "end")
+    both = tokens.select("row", "start", F.lit(0).alias("late"), own.alias("token"), "kind", "text")
+    both = both.union(base.select("row", "start", F.lit(1), F.lit(None).cast(both.schema["token"].dataType), "kind", "text"))
+    last = F.last("token", ignorenulls=True).over(Window.partitionBy("row").orderBy("start", "late").rowsBetween(Window.unboundedPreceding, 0))
+    inside = both.withColumn("token", last).where("late = 1 and start < token.end")
+    return inside.groupBy("row", F.col("token.start").alias("start")).agg(F.min(F.struct(F.col("start").alias("at"), "kind", "text")).alias("seed"))
+
+
 def score_patterns(graph: DataFrame, rounds: int = ROUNDS) -> DataFrame:
     """Scores (pattern, kind, score, support) of a graph (pattern, token, kind, n).
 
@@ -121,10 +131,10 @@ def personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
     spans = materialize(_spans(matches))
 
     base = spans.where((F.col("kind") != "token") & _valid(F.col("kind"), F.col("text")))
-    starts = base.groupBy("row", "start").agg(F.min("kind").alias("seed"))
+    seeds = _first_inside(spans.where("kind = 'token'"), base)
     tokens = spans.where("kind = 'token'").drop("kind", "rank").withColumn("pattern", F.lower("before")).where("pattern <> ''")
-    tokens = materialize(tokens.join(starts, ["row", "start"], "left"))
-    graph = tokens.groupBy("pattern", F.col("text").alias("token"), F.col("seed").alias("kind")).agg(F.count("*").alias("n"))
+    tokens = materialize(tokens.join(seeds, ["row", "start"], "left"))
+    graph = tokens.groupBy("pattern", F.coalesce("seed.text", "text").alias("token"), F.col("seed.kind").alias("kind")).agg(F.count("*").alias("n"))
     good = score_patterns(graph).where((F.col("support") >= PATTERN_SUPPORT) & (F.col("score") >= PATTERN_SCORE)).select("pattern", "kind")
 
     taken = base.groupBy("row").agg(F.collect_list(F.struct("start", "end")).alias("taken"))  # of one text each

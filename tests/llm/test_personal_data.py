@@ -71,3 +71,8 @@ def test_unseen_forms_of_each_kind(rows):
     text = "phone: (487) 555-7209 mail: anna@intranet mail: anna[at]example.org host: fe80::1:2 phone: 2 mail: 20300 phone: none"
     assert unseen(rows, known, text) == ["(487) 555-7209", "anna@intranet", "anna[at]example.org", "fe80::1:2"]
     assert unseen(rows, known, "mail: anna@intranet") == ["anna@intranet"]
+
+
+def test_entities_in_brackets_and_quotes_are_known(rows):
+    known = "mail: (user{i}@example.org) or to: <user{i}@example.org> or at: 'user{i}@example.org'"
+    assert unseen(rows, known, "mail: anna@intranet to: bert@intranet at: carl@intranet") == ["anna@intranet", "bert@intranet", "carl@intranet"]
