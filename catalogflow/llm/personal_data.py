@@ -68,7 +68,7 @@ def _matches(text: Column, pattern: str, hint: str | None) -> Column:
     """Matches in order, each with the length of the text since the last one and its last word."""
     between = F.transform(
         F.split(text, pattern, -1),
-        lambda x: F.struct(F.length(x).alias("gap"), F.substring_index(F.rtrim(F.translate(F.right(x, F.lit(60)), "\n\t\r", "   ")), " ", -1).alias("before")),
+        lambda x: F.struct(F.length(x).alias("gap"), F.substring_index(F.rtrim(F.translate(x, "\n\t\r", "   ")), " ", -1).alias("before")),
     )
     found = F.arrays_zip(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)).alias("text"), between.alias("between"))
     needed = text.contains(hint) if hint else text.rlike(rf"[0-9]|{AT}")

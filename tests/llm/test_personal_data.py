@@ -76,3 +76,8 @@ def test_unseen_forms_of_each_kind(rows):
 def test_entities_in_brackets_and_quotes_are_known(rows):
     known = "mail: (user{i}@example.org) or to: <user{i}@example.org> or at: 'user{i}@example.org'"
     assert unseen(rows, known, "mail: anna@intranet to: bert@intranet at: carl@intranet") == ["anna@intranet", "bert@intranet", "carl@intranet"]
+
+
+def test_wide_padding_keeps_the_context(rows):
+    gap = " " * 90
+    assert unseen(rows, f"mail:{gap}user{{i}}@example.org", f"mail:{gap}anna@intranet") == ["anna@intranet"]
