@@ -7,8 +7,10 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from catalogflow.config import fresh_dir
+from catalogflow.llm import embeddings, fingerprints, line_quality, mixing, passages, token_files, toxicity, word_pieces
 from catalogflow.llm import exact_copies as exact
-from catalogflow.llm import embeddings, fingerprints, line_quality, mixing, passages, toxicity, word_pieces
+from catalogflow.llm import filter_audit as audit
 from catalogflow.llm import personal_data as personal
 from catalogflow.llm import piece_counts as counts
 
@@ -89,3 +91,16 @@ def piece_counts(spark: SparkSession, folder: str) -> DataFrame:
 def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """How much of every document earlier ones hold already, and a digest of the rest."""
     return passages.without_repeats(_table(spark, folder, "documents")).drop("kept")
+
+
+def filter_orders(spark: SparkSession, folder: str) -> DataFrame:
+    """What five quality filters remove in every language, for each order they could run in."""
+    masks = audit.failure_masks(_table(spark, folder, "documents"), F.col("lang"))
+    return audit.order_report(masks, _table(spark, folder, "labels"))
+
+
+def token_positions(spark: SparkSession, folder: str) -> DataFrame:
+    """Where every document's token ids lie in the written files, with a checksum of what is read there."""
+    root = fresh_dir(spark, "tokens")
+    written = token_files.write_tokens(_table(spark, folder, "documents"), vocabulary_path("byte_bpe_50k.json"), root, end_id=2)
+    return token_files.read_tokens(written, root)

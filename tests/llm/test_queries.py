@@ -6,6 +6,7 @@ from catalogflow.llm import queries
 from tests.conftest import data_dir
 
 JOBS = {
+    "token_positions": "documents",
     "token_ids": "documents", "near_vectors": "embeddings", "quality_scores": "documents", "piece_counts": "documents", "repeated_passages": "documents",
     "exact_copies": "documents", "toxicity_scores": "documents", "sampling_draws": "documents", "near_copies": "documents", "personal_data": "documents",
 }
