@@ -157,10 +157,11 @@ def _cut(batches: Iterable[pa.RecordBatch], size: float) -> Iterator[pa.RecordBa
 def text_prefixes(texts: DataFrame, size: int = TRIE_BYTES, sampled: int = SAMPLED) -> list[bytes]:
     """Prefixes that cut all texts, in sorted order, into ranges of about ``size`` bytes.
 
-    They are chosen on a sample of ``sampled`` texts a range and are as many as there
+    Ranges are smaller where there would be fewer than four for each core. They are chosen on a sample of ``sampled`` texts a range and are as many as there
     are ranges. All texts are dealt out by them, whether sampled or not.
     """
     total, n = texts.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0)), F.count("*")).first()
+    size = min(size, 1 + total // (4 * texts.sparkSession.sparkContext.defaultParallelism))
     share = min(1.0, sampled * (total / size + 1) / max(1, n))
     # a range of the sample is cut once it has a range's share of the bytes
     some = materialize(texts.where(F.rand(7) < share).select(F.col("text").cast("binary").alias("text")))
