@@ -14,16 +14,16 @@ where each ends, so it can be read on its own.
 
 from __future__ import annotations
 
-import re
+import json
 import uuid
 from collections.abc import Iterable, Iterator
-from functools import lru_cache, partial
+from functools import cached_property, lru_cache, partial
 from struct import pack, unpack_from
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-import regex
+import tiktoken
 from pyarrow import fs
 from pyspark import SparkFiles, TaskContext
 from pyspark.sql import DataFrame, Window
@@ -32,18 +32,14 @@ from tokenizers import Tokenizer
 
 from catalogflow.config import materialize
 from catalogflow.llm.rows import slices
+from catalogflow.llm.word_pieces import byte_signs
 
-FILE_TOKENS = 32_000_000  # from which on a file is closed
-KEPT_PIECES = 500_000  # that a task keeps as encoded; then it starts afresh
+FILE_TOKENS = 16_000_000  # from which on a file is closed
 READ_TOKENS = 4_000_000  # read at once
 NO_ID = -(1 << 63)  # stands for a missing document id, which is sorted first
 MAGIC = b"TOKENS01"
 # How byte-level vocabularies cut a text: contractions, words, numbers and signs with the blank before them, white space.
-PATTERN = r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\p{White_Space}\p{L}\p{N}]+|\p{White_Space}+(?!\P{White_Space})|\p{White_Space}+"
-# The same for text in Latin script, whose letters can be listed.
-LETTERS, NUMBERS, BLANKS = "A-Za-zªµºÀ-ÖØ-öø-ſ", "0-9²³¹¼-¾", r"\x09-\x0d \x85\xa0"
-LATIN_PATTERN = rf"'(?:[stmd]|re|ve|ll)| ?[{LETTERS}]+| ?[{NUMBERS}]+| ?[^{BLANKS}{LETTERS}{NUMBERS}]+|[{BLANKS}]+(?![^{BLANKS}])|[{BLANKS}]+"
-BEYOND_LATIN = re.compile("[^\\x00-ſ]")
+PATTERN = r"'(?:[stmd]|re|ve|ll)| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
 
 
 class AddressableCodes:
@@ -67,21 +63,34 @@ class AddressableCodes:
     def __len__(self) -> int:
         return len(self.levels[0][0])
 
+    def _ahead(self, level: int, at: np.ndarray) -> np.ndarray:
+        """Where in the next level the chunks go on that come at ``at`` or after."""
+        _, bits, ranks = self.levels[level]
+        word = at >> 6
+        before = ranks[at >> 9] + np.bitwise_count(bits[word] & ((np.uint64(1) << (at & 63).astype(np.uint64)) - np.uint64(1)))
+        for back in range(1, 8):  # whole words since the last entry of the directory
+            inside = word & 7 >= back
+            before[inside] += np.bitwise_count(bits[word[inside] - back])
+        return before
+
     def __getitem__(self, positions: np.ndarray) -> np.ndarray:
         at = np.asarray(positions, np.int64)
         found, which = np.zeros(len(at), np.uint32), np.arange(len(at))
-        for shift, (chunks, bits, ranks) in enumerate(self.levels):
-            found[which] |= chunks[at].astype(np.uint32) << np.uint32(8 * shift)
-            word, bit = at >> 6, (at & 63).astype(np.uint64)
-            more = bits[word] >> bit & np.uint64(1) == 1
-            which, at, word, bit = which[more], at[more], word[more], bit[more]
-            before = ranks[at >> 9] + np.bitwise_count(bits[word] & ((np.uint64(1) << bit) - np.uint64(1)))
-            for back in range(1, 8):  # whole words between the last directory entry and this one
-                inside = (word & 7) >= back
-                before[inside] += np.bitwise_count(bits[word[inside] - back])
-            at = before
-            if not len(at):
-                break
+        for level, (chunks, bits, _) in enumerate(self.levels):
+            found[which] |= chunks[at].astype(np.uint32) << np.uint32(8 * level)
+            more = bits[at >> 6] >> (at & 63).astype(np.uint64) & np.uint64(1) == 1
+            which, at = which[more], self._ahead(level, at[more])
+        return found
+
+    def stretch(self, start: int, end: int, level: int = 0) -> np.ndarray:
+        """All numbers from ``start`` to before ``end``, whose chunks are neighbours in every level."""
+        chunks, bits, _ = self.levels[level]
+        found = chunks[start:end].astype(np.uint32)
+        marks = np.unpackbits(bits.view(np.uint8)[start >> 3 : (end + 7) >> 3], bitorder="little")
+        more = marks[start & 7 :][: end - start].view(bool)
+        if more.any():
+            at = int(self._ahead(level, np.array([start]))[0])
+            found[more] |= self.stretch(at, at + int(more.sum()), level + 1) << np.uint32(8)
         return found
 
 
@@ -118,52 +127,55 @@ class TokenFile:
         first = 0
         while first < len(self.ends):
             last = max(first + 1, int(np.searchsorted(self.ends, starts[first] + READ_TOKENS, "right")))
-            tokens = self.codes[np.arange(starts[first], self.ends[last - 1])]
+            tokens = self.codes.stretch(int(starts[first]), int(self.ends[last - 1]))
             for i in range(first, last):
                 yield int(self.doc_ids[i]), tokens[starts[i] - starts[first] : self.ends[i] - starts[first]]
             first = last
 
 
-class PieceEncoder:
-    """Ids of whole texts: cut into pieces as the vocabulary demands, each different piece encoded once."""
+class Vocabulary:
+    """A byte-level BPE file of the ``tokenizers`` library, encoded by a library that merges faster.
+
+    Both give the same ids as long as merges are listed in the order of their ids,
+    which is how such vocabularies are made; others are refused. The faster one gives
+    up on white space of many thousand characters, and then the first one encodes.
+    """
 
     def __init__(self, path: str) -> None:
-        self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.no_padding()
-        self.tokenizer.no_truncation()
-        special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
-        self.special = special
-        self.cut = re.compile("(" + "|".join(map(re.escape, special)) + ")")
-        self.latin, self.any = re.compile(LATIN_PATTERN), regex.compile(PATTERN)
-        self.ids: dict[str, bytes] = {}
-
-    def split(self, text: str) -> list[str]:
-        if any(s in text for s in self.special):
-            return [p for i, part in enumerate(self.cut.split(text)) for p in ([part] if i % 2 else self._plain(part))]
-        return self._plain(text)
-
-    def _plain(self, text: str) -> list[str]:
-        return (self.any if BEYOND_LATIN.search(text) else self.latin).findall(text)
-
-    def encode(self, texts: list[str]) -> list[bytes]:
-        """Little-endian 32-bit ids of each text."""
-        if len(self.ids) > KEPT_PIECES:
-            self.ids = {}
-        pieces = [self.split(t) for t in texts]
-        new = list(set().union(*pieces) - self.ids.keys())
-        for piece, found in zip(new, self.tokenizer.encode_batch_fast(new, add_special_tokens=False)):
-            self.ids[piece] = np.array(found.ids, "<u4").tobytes()
-        return [b"".join(map(self.ids.__getitem__, p)) for p in pieces]
+        with open(path, encoding="utf-8") as file:
+            data = json.load(file)
+        ids = data["model"]["vocab"]
+        merged = [ids["".join(m.split(" ") if isinstance(m, str) else m)] for m in data["model"]["merges"]]
+        if merged != sorted(merged):
+            raise ValueError(f"{path} lists merges in another order than ids")
+        special = {t["content"]: t["id"] for t in data["added_tokens"]}
+        byte = {sign: n for n, sign in enumerate(byte_signs())}
+        ranks = {bytes(map(byte.__getitem__, token)): n for token, n in ids.items() if token not in special}
+        self.fast = tiktoken.Encoding(path, pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
+        self.path = path
+
+    @cached_property
+    def patient(self) -> Tokenizer:
+        tokenizer = Tokenizer.from_file(self.path)
+        tokenizer.no_padding()
+        tokenizer.no_truncation()
+        return tokenizer
+
+    def encode(self, text: str) -> np.ndarray:
+        try:
+            return self.fast.encode_to_numpy(text, allowed_special="all")
+        except ValueError:
+            return np.array(self.patient.encode(text, add_special_tokens=False).ids, np.uint32)
 
 
 @lru_cache(maxsize=1)
-def _encoder(name: str) -> PieceEncoder:
-    return PieceEncoder(SparkFiles.get(name))
+def _vocabulary(name: str) -> Vocabulary:
+    return Vocabulary(SparkFiles.get(name))
 
 
 def _written(batches: Iterable[pa.RecordBatch], vocabulary: str, end_id: int, root: str) -> Iterator[pa.RecordBatch]:
     """Encode sorted documents into files; a row for each file names it and its place."""
-    encoder, end = _encoder(vocabulary), pack("<I", end_id)
+    encoder, end = _vocabulary(vocabulary), pack("<I", end_id)
     files, base = fs.FileSystem.from_uri(root)
     ids: list[int] = []
     sizes: list[int] = []
@@ -178,7 +190,8 @@ def _written(batches: Iterable[pa.RecordBatch], vocabulary: str, end_id: int, ro
         return pa.record_batch([pa.array([TaskContext.get().partitionId()]), pa.array([number]), pa.array([name]), pa.array([held])], ["part", "number", "file", "n_tokens"])
 
     for part in slices(batches, "text"):
-        for doc_id, own in zip(part.column("id").to_pylist(), encoder.encode(part.column("text").to_pylist())):
+        for doc_id, text in zip(part.column("id").to_pylist(), part.column("text").to_pylist()):
+            own = encoder.encode(text).tobytes()
             ids.append(NO_ID if doc_id is None else doc_id)
             sizes.append(len(own) // 4 + 1)
             tokens += [own, end]
