@@ -22,6 +22,15 @@ PASS = "pass"
 WARN = "warn"
 FAIL = "fail"
 
+ISSUE = "issue"
+WARNING = "warning"
+
+# Reasons of a finding.
+NO_OUTPUT = "no_output"
+MISSING_KEY = "missing_key"
+MISSING_PLACEHOLDER = "missing_placeholder"
+UNTRANSLATED = "untranslated"
+
 
 def requested_keys(latest: DataFrame) -> DataFrame:
     """Distinct (lang, file_name, key) asked for by the latest attempts."""
@@ -78,6 +87,35 @@ def flag_untranslated(candidates: DataFrame, curr_strings: DataFrame, labels: Da
     )
 
 
+def validation_findings(
+    no_output: DataFrame,
+    lost_keys: DataFrame,
+    lost_tokens: DataFrame,
+    untranslated: DataFrame,
+    candidates: DataFrame,
+    curr_strings: DataFrame,
+) -> DataFrame:
+    """Every issue and warning behind the status of a pair, with the texts concerned.
+
+    Output: lang, file_name, key (null where a pair has no output at all), level
+    ('issue' or 'warning'), reason, missing (lost placeholders), source (the
+    key's current string) and translated (the value that came back).
+    """
+    keys = ["lang", "file_name", "key"]
+    no_tokens = F.lit(None).cast("array<string>").alias("missing")
+    keyed = (
+        lost_keys.select(*keys, F.lit(ISSUE).alias("level"), F.lit(MISSING_KEY).alias("reason"), no_tokens)
+        .unionByName(lost_tokens.select(*keys, F.lit(ISSUE).alias("level"), F.lit(MISSING_PLACEHOLDER).alias("reason"), "missing"))
+        .unionByName(untranslated.select(*keys, F.lit(WARNING).alias("level"), F.lit(UNTRANSLATED).alias("reason"), no_tokens))
+    )
+    found = (
+        keyed.join(curr_strings.select("file_name", "key", F.col("value").alias("source")), ["file_name", "key"], "left")
+        .join(candidates.select(*keys, F.col("value").alias("translated")), keys, "left")
+    )
+    whole = no_output.select("lang", "file_name", F.lit(ISSUE).alias("level"), F.lit(NO_OUTPUT).alias("reason"))
+    return found.unionByName(whole, allowMissingColumns=True).select(*keys, "level", "reason", "missing", "source", "translated")
+
+
 def validation_status(
     expected: DataFrame,
     no_output: DataFrame,
@@ -223,3 +261,21 @@ SELECT CAST(count(*) AS BIGINT) AS total,
        CAST(coalesce(sum(warnings) FILTER (WHERE issues = 0), 0) AS BIGINT) AS warnings
 FROM pair_status
 """
+
+VALIDATION_FINDINGS_SQL = "WITH RECURSIVE " + VALIDATION_CTES + """,
+findings AS (
+    SELECT lang, file_name, NULL AS key, 'issue' AS level, 'no_output' AS reason, NULL AS missing FROM no_output
+    UNION ALL
+    SELECT lang, file_name, key, 'issue', 'missing_key', NULL FROM lost_keys
+    UNION ALL
+    SELECT lang, file_name, key, 'issue', 'missing_placeholder', missing FROM lost_tokens
+    UNION ALL
+    SELECT lang, file_name, key, 'warning', 'untranslated', NULL FROM untranslated
+)
+SELECT f.lang, f.file_name, f.key, f.level, f.reason, f.missing,
+       (SELECT s.value FROM current_entries s
+        WHERE s.file_name = f.file_name AND s.key = f.key AND s.kind = 'string') AS source,
+       (SELECT c.value FROM reply_candidates c
+        WHERE c.lang = f.lang AND c.file_name = f.file_name AND c.key = f.key) AS translated
+FROM findings f
+"""

@@ -14,17 +14,17 @@ from pyspark.sql import functions as F
 
 from catalogflow import schemas
 from catalogflow.config import fresh_dir, job_dir, materialize
-from catalogflow.operators import batching, diff, glossary, merge, quality, requests, translate
+from catalogflow.operators import batching, diff, glossary, merge, quality, requests, translate, validate
 from catalogflow.plans import sync
 from catalogflow.plans.queries import DEFAULT_BACKFILL_LANG, ReplyInputs
-from catalogflow.sources import tables, versioned
+from catalogflow.sources import reports, tables, versioned
 
 
 def _state(spark: SparkSession, inputs: ReplyInputs) -> sync.SyncState:
     return sync.SyncState(
         root=fresh_dir(spark, "state"),
         initial_snapshot=inputs.prev,
-        initial_targets=inputs.targets,
+        initial_targets=inputs.raw_targets,
     )
 
 
@@ -55,6 +55,16 @@ def validation_report(spark: SparkSession, folder: str, run_ts: dt.datetime | No
     return sync.validation_report(inputs, run_ts, job_dir(spark, "reports"))
 
 
+def validation_findings(spark: SparkSession, folder: str, run_ts: dt.datetime | None = None) -> DataFrame:
+    """Every issue and warning in the reply log's replies, written into the run's report."""
+    run_ts = run_ts or dt.datetime.now(dt.timezone.utc).replace(microsecond=0)
+    inputs = ReplyInputs(spark, folder)
+    findings = materialize(inputs.detailed_findings())
+    status = materialize(inputs.status())
+    reports.write_validation_report(status, validate.validation_summary(status), findings, run_ts, job_dir(spark, "reports"))
+    return findings
+
+
 def apply_deletions(spark: SparkSession, folder: str) -> DataFrame:
     """Targets with source-deleted keys removed in every language."""
     inputs = ReplyInputs(spark, folder)
@@ -82,8 +92,6 @@ def merge_replies(spark: SparkSession, folder: str) -> DataFrame:
 
 def run_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Catalogs a merge of the reply log writes, validation passes and totals, ok."""
-    from catalogflow.operators import validate
-
     inputs = ReplyInputs(spark, folder)
     touched = merge.touched_catalogs(inputs.raw_targets, diff.deleted_keys(inputs.changes), inputs.candidates)
     return sync.run_summary(touched, validate.validation_summary(inputs.status()))
@@ -99,8 +107,7 @@ def retry_snapshot(spark: SparkSession, folder: str, run_ts: dt.datetime | None
     inputs = ReplyInputs(spark, folder)
     state = _state(spark, inputs)
     sync.apply_replies(
-        inputs.curr, inputs.prev, inputs.targets, diff.deleted_keys(inputs.changes),
-        inputs.replies, inputs.labels, state, run_ts,
+        inputs.curr, diff.deleted_keys(inputs.changes), inputs.replies, inputs.labels, state, run_ts,
     )
     return versioned.read_latest(spark, state.snapshot_root, schemas.ENTRIES)
 

@@ -182,6 +182,9 @@ class ReplyInputs(Inputs):
     def status(self) -> DataFrame:
         return validate.validation_status(self.expected, *self.findings())
 
+    def detailed_findings(self) -> DataFrame:
+        return validate.validation_findings(*self.findings(), self.candidates, self.curr_strings)
+
 
 def extract_reply_json(spark: SparkSession, folder: str) -> DataFrame:
     return replies.extract_reply_json(ReplyInputs(spark, folder).parsed)

@@ -2,17 +2,17 @@
 
 State lives in versioned tables under one state folder on shared storage:
 
-* ``snapshot``: source entries accepted as translated (``SNAPSHOT_COLUMNS``);
-* ``targets``: flat target catalogs, in buckets by file, so that a run writes
-  only the buckets of edited files;
-* ``replies``: one folder per run of backend replies, written once;
-* ``reports``: validation reports named by run time;
-* ``quarantine``: revisions whose bodies are not JSON objects.
-
-A run writes replies, then the report, then targets, then the snapshot, and
-marks each version complete only after its rows are written, so a failure at
-any point leaves the previous state readable and the next run redoes the
-work. Tables passed in as input are never overwritten.
+* ``snapshot``: source entries accepted as translated, in parts by file;
+* ``targets``: flat target catalogs, in parts by language and file, so that a run
+  writes only those of edited catalogs;
+* ``pending``: current strings whose translation failed, for the next run to ask for;
+* ``seen``: the versions of files that runs have taken up;
+* ``reports``: validation reports named by run time.
+
+A run writes replies, then the report, targets, pending strings, the snapshot and
+the versions seen, and marks each version of a table complete only after its rows
+are written, so a failure at any point leaves the previous state readable and the
+next run redoes the work. Tables passed in as input are never overwritten.
 """
 
 from __future__ import annotations
@@ -23,6 +23,8 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+from pyspark.sql.utils import AnalysisException
 
 from catalogflow import schemas
 from catalogflow.config import fresh_dir, materialize
@@ -48,6 +50,7 @@ from catalogflow.sources import catalog_files, reports, versioned
 
 SNAPSHOT = schemas.ENTRIES
 TARGETS = schemas.TARGET_ENTRIES
+FILE = ["file_name"]
 
 
 def _utc_now() -> dt.datetime:
@@ -96,7 +99,8 @@ def validation_report(inputs: ReplyInputs, run_ts: dt.datetime, report_root: str
     status_path = fresh_dir(spark, "validation")
     inputs.status().write.parquet(status_path)
     status = spark.read.parquet(status_path)
-    reports.write_validation_report(status, validate.validation_summary(status), run_ts, report_root)
+    findings = inputs.detailed_findings()
+    reports.write_validation_report(status, validate.validation_summary(status), findings, run_ts, report_root)
     return status
 
 
@@ -144,22 +148,29 @@ def import_catalogs(spark: SparkSession, source_folder: str, target_root: str) -
 @dataclass
 class RunResult:
     """Outcome of one run; ``summary`` is a one-row DataFrame and ``replies``
-    the stored backend replies (None when nothing changed)."""
+    the stored backend replies (None when nothing changed). ``files`` counts the
+    files with a version that no run had taken up."""
 
     summary: DataFrame
     calls: int
     snapshot_version: int | None
     targets_version: int | None
     replies: DataFrame | None = None
+    files: int = 0
 
 
 @dataclass
 class SyncState:
-    """Where a pipeline keeps its state, and how the first run is seeded."""
+    """Where a pipeline keeps its state, and the tables that it starts from.
+
+    ``buckets`` cuts the files of each language; by default there is one for every
+    million rows of ``initial_targets``, and eight at least. A table keeps its number.
+    """
 
     root: str
     initial_snapshot: DataFrame | None = None
     initial_targets: DataFrame | None = None
+    buckets: int | None = None
 
     @property
     def snapshot_root(self) -> str:
@@ -169,30 +180,59 @@ class SyncState:
     def targets_root(self) -> str:
         return f"{self.root}/targets"
 
+    @property
+    def pending_root(self) -> str:
+        return f"{self.root}/pending"
+
     @property
     def seen_root(self) -> str:
-        """File versions that streamed runs have taken up."""
         return f"{self.root}/seen"
 
     @property
     def reports_root(self) -> str:
         return f"{self.root}/reports"
 
-    def snapshot(self, spark: SparkSession) -> DataFrame:
-        found = versioned.read_latest(spark, self.snapshot_root, SNAPSHOT)
-        if found is not None:
-            return found
-        if self.initial_snapshot is not None:
-            return self.initial_snapshot.select(*SNAPSHOT.fieldNames())
-        return spark.createDataFrame([], SNAPSHOT)
+    def seed(self, spark: SparkSession) -> None:
+        """Store the initial tables, repeated rows once, where there are none yet."""
+        if self.buckets is None:
+            rows = self.initial_targets.count() if self.initial_targets is not None else 0
+            self.buckets = min(4096, max(8, rows // versioned.BUCKET_ROWS))
+        for root, rows, schema, keys in (
+            (self.snapshot_root, self.initial_snapshot, SNAPSHOT, FILE),
+            (self.targets_root, self.initial_targets, TARGETS, merge.CATALOG),
+        ):
+            if rows is not None and versioned.latest_version(spark, root) is None:
+                versioned.write_parts(rows.select(*schema.fieldNames()).distinct(), root, keys, [], keys, self.buckets)
+
+    def _stored(self, spark: SparkSession, root: str, schema: StructType, parts: list[str] | None) -> DataFrame:
+        found = versioned.read_latest(spark, root, schema, parts)
+        return spark.createDataFrame([], schema) if found is None else found
+
+    def snapshot(self, spark: SparkSession, parts: list[str] | None = None) -> DataFrame:
+        return self._stored(spark, self.snapshot_root, SNAPSHOT, parts)
+
+    def targets(self, spark: SparkSession, parts: list[str] | None = None) -> DataFrame:
+        return self._stored(spark, self.targets_root, TARGETS, parts)
+
+    def pending(self, spark: SparkSession) -> DataFrame:
+        return self._stored(spark, self.pending_root, SNAPSHOT, None)
 
-    def targets(self, spark: SparkSession, buckets: list[int] | None = None) -> DataFrame:
-        found = versioned.read_latest(spark, self.targets_root, TARGETS, buckets)
-        if found is not None:
-            return found.select(*TARGETS.fieldNames())
-        if self.initial_targets is not None:
-            return self.initial_targets.select(*TARGETS.fieldNames())
-        return spark.createDataFrame([], TARGETS)
+    def seen(self, spark: SparkSession) -> DataFrame:
+        """The highest version of each file that a run has taken up: file_name, seen_version."""
+        try:
+            found = spark.read.schema("file_name string, version bigint").parquet(self.seen_root)
+        except AnalysisException:  # no run has finished yet
+            found = spark.createDataFrame([], "file_name string, version bigint")
+        return found.groupBy("file_name").agg(F.max("version").alias("seen_version"))
+
+    def parts(self, root: str, keys: DataFrame) -> list[str]:
+        return versioned.parts_of(keys, root, self.buckets)
+
+    def write_targets(self, rows: DataFrame, changed: list[str]) -> int:
+        return versioned.write_parts(rows.select(*TARGETS.fieldNames()), self.targets_root, merge.CATALOG, changed, merge.CATALOG, self.buckets)
+
+    def write_snapshot(self, rows: DataFrame, changed: list[str]) -> int:
+        return versioned.write_parts(rows.select(*SNAPSHOT.fieldNames()), self.snapshot_root, FILE, changed, FILE, self.buckets)
 
 
 def run_summary(touched: DataFrame, summary: DataFrame) -> DataFrame:
@@ -226,6 +266,48 @@ FROM pair_status
 """
 
 
+def unseen_revisions(revisions_df: DataFrame, state: SyncState) -> DataFrame:
+    """The newest revision of each file that no run has taken up yet.
+
+    Only its version decides, so a broken newest body counts, and an older version
+    that lands late never replaces a newer one. Bodies of other files are not parsed.
+    """
+    spark = revisions_df.sparkSession
+    held = state.snapshot(spark).groupBy("file_name").agg(F.max("version").alias("held_version"))
+    newest = revisions.latest_revisions(revisions_df)
+    known = newest.join(state.seen(spark), "file_name", "left").join(held, "file_name", "left")
+    is_new = F.coalesce(F.col("version") > F.col("seen_version"), F.lit(True))
+    return known.where(is_new & F.coalesce(F.col("version") >= F.col("held_version"), F.lit(True))).select(newest.columns)
+
+
+def waiting_entries(state: SyncState, fresh: DataFrame) -> DataFrame:
+    """Entries of files that have pending strings but no new revision.
+
+    They are the accepted entries with the pending strings in their place, so that
+    change detection finds just these.
+    """
+    spark = fresh.sparkSession
+    pending = materialize(state.pending(spark).join(fresh.select("file_name"), "file_name", "left_anti").select(*SNAPSHOT.fieldNames()))
+    files = pending.select("file_name").distinct()
+    accepted = state.snapshot(spark, state.parts(state.snapshot_root, files)).join(files, "file_name", "left_semi")
+    return accepted.join(pending.select("file_name", "key"), ["file_name", "key"], "left_anti").unionByName(pending)
+
+
+def call_backend(
+    batched: DataFrame,
+    labels: DataFrame,
+    pairs: DataFrame,
+    protected_terms: DataFrame,
+    backend_factory: Callable[[], translate.TranslationBackend],
+    parallelism: int | None = None,
+) -> DataFrame:
+    """Ask for the batched strings in all labelled languages and store the replies."""
+    spark = batched.sparkSession
+    reqs = requests.build_requests(batched, labels, glossary.glossary_top(pairs), protected_terms)
+    called = translate.translate_batches(reqs, backend_factory, parallelism, fresh_dir(spark, "run", "calls"))
+    return translate.store_replies(spark, called, fresh_dir(spark, "run", "replies"))
+
+
 def sync_run(
     spark: SparkSession,
     revisions_df: DataFrame,
@@ -236,57 +318,79 @@ def sync_run(
     backend_factory: Callable[[], translate.TranslationBackend],
     run_ts: dt.datetime | None = None,
     parallelism: int | None = None,
-    other_strings: DataFrame | None = None,
 ) -> RunResult:
-    """One incremental sync of every catalog file in ``revisions_df``.
+    """One incremental sync of the files with a new revision in ``revisions_df``.
 
     Detects changes against the snapshot, screens them, translates the clean
     strings in batches of 25 through the backend, validates the replies,
     deletes removed keys and merges the translations into every language,
-    then advances the snapshot, holding back keys with issues so that they
-    are requested again. With no change it calls nothing and writes nothing.
-    Validation reports but never blocks the merge. ``other_strings`` are source
-    strings of files that ``revisions_df`` leaves out, which may still serve as
-    glossary examples.
+    then advances the snapshot, holding back keys with issues. Every run asks again
+    for the strings that failed in an earlier one, whichever files it is given.
+    With no change it calls nothing. Validation reports but never blocks the merge.
     """
     run_ts = run_ts or _utc_now()
-    prev = state.snapshot(spark)
-    targets = state.targets(spark)
-    curr = catalog.flatten_current(revisions_df)
-
-    # Materialize the current entries once: every later step reads them.
-    curr_path = fresh_dir(spark, "run", "current")
-    curr.write.parquet(curr_path)
-    curr = spark.read.schema(SNAPSHOT).parquet(curr_path)
-    curr_strings = catalog.string_leaves(curr)
-
-    changes = diff.compare_entries(curr, prev)
-    changes_path = fresh_dir(spark, "run", "changes")
-    changes.filter(F.col("change").isNotNull()).write.parquet(changes_path)
-    changes = spark.read.parquet(changes_path)
+    state.seed(spark)
+    fresh = materialize(unseen_revisions(revisions_df, state))
+    # Every later step reads the current entries, so they are written once.
+    curr = materialize(catalog.flatten_documents(fresh).select(*SNAPSHOT.fieldNames()).unionByName(waiting_entries(state, fresh)))
+    files = curr.select("file_name").distinct()
+    prev = state.snapshot(spark, state.parts(state.snapshot_root, files)).join(files, "file_name", "left_semi")
+    changes = materialize(diff.compare_entries(curr, prev).filter(F.col("change").isNotNull()))
+
+    def finish(result: RunResult) -> RunResult:
+        result.files = fresh.count()
+        if result.files:
+            fresh.select("file_name", "version").write.mode("append").parquet(state.seen_root)
+        return result
+
     if changes.isEmpty():
         empty = spark.createDataFrame([(0, 0, 0, True)], "written bigint, passed bigint, total bigint, ok boolean")
-        return RunResult(empty, 0, None, None)
+        return finish(RunResult(empty, 0, None, None))
 
     work = diff.work_set(changes)
-    deleted = diff.deleted_keys(changes)
     quality.qa_findings(work).write.parquet(fresh_dir(spark, "quality-findings"))
-    clean = quality.clean_work(work)
-    batched = batching.batch_work(clean)
+    targets = state.targets(spark)
+    labels = materialize(languages.label_languages(languages.discover_languages(targets, locales), locales))
+    # Reference files give examples whether or not they have changed.
+    references = state.snapshot(spark).join(glossary_files, "file_name", "left_semi").join(files, "file_name", "left_anti")
+    examples = catalog.string_leaves(curr.unionByName(references))
+    stored = call_backend(
+        batching.batch_work(quality.clean_work(work)), labels, glossary.glossary_pairs(examples, targets, glossary_files),
+        protected_terms, backend_factory, parallelism,
+    )
+    applied = apply_replies(curr, diff.deleted_keys(changes), stored, labels, state, run_ts)
+    return finish(RunResult(applied.summary, stored.count(), applied.snapshot_version, applied.targets_version, stored))
+
 
-    found = languages.discover_languages(targets, locales)
-    labels = languages.label_languages(found, locales)
-    examples = curr_strings if other_strings is None else curr_strings.unionByName(other_strings.select(curr_strings.columns))
-    pairs = glossary.glossary_pairs(examples, targets, glossary_files)
-    top = glossary.glossary_top(pairs)
-    reqs = requests.build_requests(batched, labels, top, protected_terms)
+@dataclass
+class Judged:
+    """Replies as candidates, with their grades and the keys (file_name, key) that failed."""
 
-    reply_path = fresh_dir(spark, "run", "replies")
-    stored = translate.store_replies(spark, translate.translate_batches(reqs, backend_factory, parallelism), reply_path)
-    calls = stored.count()
+    candidates: DataFrame
+    status: DataFrame
+    summary: DataFrame
+    issues: DataFrame
 
-    applied = apply_replies(curr, prev, targets, deleted, stored, labels, state, run_ts)
-    return RunResult(applied.summary, calls, applied.snapshot_version, applied.targets_version, stored)
+
+def judge_replies(reply_rows: DataFrame, curr_strings: DataFrame, labels: DataFrame, run_ts: dt.datetime, reports_root: str) -> Judged:
+    """Validate replies and write the run's report.
+
+    Candidates come with the path and position of their key in the source.
+    """
+    latest = replies.latest_attempts(reply_rows)
+    found = materialize(replies.explode_replies(replies.parsed_replies(latest)))
+    expected = validate.expected_pairs(latest)
+    no_output = validate.missing_outputs(expected, found)
+    lost_keys = validate.missing_keys(latest, found)
+    lost_tokens = validate.missing_placeholders(found, curr_strings)
+    untranslated = validate.flag_untranslated(found, curr_strings, labels)
+    status = materialize(validate.validation_status(expected, no_output, lost_keys, lost_tokens, untranslated))
+    findings = validate.validation_findings(no_output, lost_keys, lost_tokens, untranslated, found, curr_strings)
+    summary = validate.validation_summary(status)
+    reports.write_validation_report(status, summary, findings, run_ts, reports_root)
+    places = curr_strings.select("file_name", "key", "path", F.col("ord").alias("position"))
+    candidates = materialize(found.join(places, ["file_name", "key"], "left"))
+    return Judged(candidates, status, summary, materialize(validate.issue_keys(latest, no_output, lost_keys, lost_tokens)))
 
 
 @dataclass
@@ -295,14 +399,43 @@ class Applied:
 
     summary: DataFrame
     status: DataFrame
-    targets_version: int
+    targets_version: int | None
     snapshot_version: int
 
 
+def merge_into_targets(state: SyncState, deleted: DataFrame | None, candidates: DataFrame) -> tuple[int | None, DataFrame]:
+    """Apply edits to the stored targets; returns the new version and the catalogs (lang, file_name) written.
+
+    Reads and writes only the parts that hold edited catalogs. Without any there is no
+    new version.
+    """
+    spark = candidates.sparkSession
+    scope = materialize(merge.edited_catalogs(state.targets(spark), deleted, candidates))
+    marked = merge.mark_edits(state.targets(spark, state.parts(state.targets_root, scope)), scope, deleted, candidates)
+    written = materialize(merge.written_catalogs(marked))
+    changed = state.parts(state.targets_root, written)
+    if not changed:
+        return None, written
+    rows = merge.edited_rows(marked).join(written, merge.CATALOG, "left_semi").select(*merge.COLUMNS)
+    others = state.targets(spark, changed).join(written, merge.CATALOG, "left_anti").select(*merge.COLUMNS)
+    return state.write_targets(rows.unionByName(others), changed), written
+
+
+def advance_snapshot(state: SyncState, curr: DataFrame, issues: DataFrame) -> int:
+    """Note the strings to ask for again, then accept the other entries of the files in ``curr``."""
+    spark = curr.sparkSession
+    files = curr.select("file_name").distinct()
+    held = catalog.string_leaves(curr).join(issues, ["file_name", "key"], "left_semi").select(*SNAPSHOT.fieldNames())
+    before = state.pending(spark)
+    pending = materialize(before.join(files, "file_name", "left_anti").select(*SNAPSHOT.fieldNames()).unionByName(held))
+    if not (pending.isEmpty() and before.isEmpty()):
+        versioned.write_version(pending, state.pending_root)
+    changed = state.parts(state.snapshot_root, files)
+    return state.write_snapshot(snapshot.retry_snapshot(curr, state.snapshot(spark, changed), issues), changed)
+
+
 def apply_replies(
     curr: DataFrame,
-    prev: DataFrame,
-    targets: DataFrame,
     deleted: DataFrame,
     reply_rows: DataFrame,
     labels: DataFrame,
@@ -311,46 +444,14 @@ def apply_replies(
 ) -> Applied:
     """Validate replies, write the report, merge into targets, advance the snapshot.
 
-    Writes, in order: the validation report, the merged targets (deletions
-    first, then upserts), and the snapshot with keys that had issues held back.
-    Once the targets have a version, only the buckets of edited files are read
-    and written; ``targets`` seeds the first one. Each version is marked
-    complete only once written.
+    ``curr`` holds the entries of the files that the run is about. Deletions come
+    before upserts, and the snapshot is written last, with failed keys held back.
     """
-    spark = curr.sparkSession
-    curr_strings = catalog.string_leaves(curr)
-    latest = replies.latest_attempts(reply_rows)
-    candidates = replies.explode_replies(replies.parsed_replies(latest))
-    cand_path = fresh_dir(spark, "run", "candidates")
-    candidates.write.parquet(cand_path)
-    candidates = spark.read.parquet(cand_path)
-
-    expected = validate.expected_pairs(latest)
-    no_output = validate.missing_outputs(expected, candidates)
-    lost_keys = validate.missing_keys(latest, candidates)
-    lost_tokens = validate.missing_placeholders(candidates, curr_strings)
-    untranslated = validate.flag_untranslated(candidates, curr_strings, labels)
-    status_path = fresh_dir(spark, "run", "validation")
-    validate.validation_status(expected, no_output, lost_keys, lost_tokens, untranslated).write.parquet(status_path)
-    status = spark.read.parquet(status_path)
-    summary = validate.validation_summary(status)
-    reports.write_validation_report(status, summary, run_ts, state.reports_root)
-
-    with_paths = candidates.join(curr_strings.select("file_name", "key", "path", F.col("ord").alias("position")), ["file_name", "key"], "left")
-    edited = deleted.select("file_name").union(candidates.select("file_name"))
-    changed = versioned.changed_buckets(state.targets_root, edited)
-    if changed is not None:
-        targets = state.targets(spark, changed)
-    merged = merge.merge_replies(targets, deleted, with_paths)
-    touched_path = fresh_dir(spark, "run", "touched")
-    merge.touched_catalogs(targets, deleted, candidates).write.parquet(touched_path)
-    targets_version = versioned.write_buckets(merged, state.targets_root, "file_name", changed, ["lang", "file_name"])
-
-    issues = validate.issue_keys(latest, no_output, lost_keys, lost_tokens)
-    snapshot_version, _ = versioned.write_version(snapshot.retry_snapshot(curr, prev, issues), state.snapshot_root)
-
-    result = run_summary(spark.read.parquet(touched_path), summary)
-    return Applied(result, status, targets_version, snapshot_version)
+    state.seed(curr.sparkSession)
+    judged = judge_replies(reply_rows, catalog.string_leaves(curr), labels, run_ts, state.reports_root)
+    targets_version, written = merge_into_targets(state, deleted, judged.candidates)
+    snapshot_version = advance_snapshot(state, curr, judged.issues)
+    return Applied(run_summary(written, judged.summary), judged.status, targets_version, snapshot_version)
 
 
 def add_language(
@@ -365,32 +466,20 @@ def add_language(
 ) -> DataFrame:
     """Translate every source string that ``lang`` lacks and build its catalogs.
 
-    Only this language is asked for and only its catalogs change; the snapshot
-    is neither read nor written. A string whose call failed is still missing
-    afterwards, so another run asks for it again, and only for such strings.
-    Returns the language's target entries.
+    Only this language is asked for and only its files are written; the snapshot
+    stays as it is. A string whose call failed is still missing afterwards, so
+    another run asks for it again, and only for such strings. Returns the language's
+    target entries.
     """
-    targets = state.targets(spark)
-    own = targets.filter(F.col("lang") == lang)
+    state.seed(spark)
+    own = state.targets(spark).filter(F.col("lang") == lang)
     lacking = batching.plan_full(audits.missing_translations(curr_strings, own, lang))
     batched = materialize(lacking.withColumn("change", F.lit(diff.ADDED)))
     if batched.isEmpty():
         return own
-
     labels = languages.label_languages(spark.createDataFrame([(lang,)], "lang string"), locales)
-    top = glossary.glossary_top(glossary.glossary_pairs(curr_strings, own, glossary_files))
-    reqs = requests.build_requests(batched, labels, top, protected_terms)
-    stored = translate.store_replies(
-        spark, translate.translate_batches(reqs, backend_factory), fresh_dir(spark, "run", "replies")
-    )
-    candidates = materialize(
-        replies.explode_replies(replies.parsed_replies(replies.latest_attempts(stored))).join(
-            batched.select("file_name", "key", "path", F.col("ord").alias("position")), ["file_name", "key"]
-        )
-    )
-    changed = versioned.changed_buckets(state.targets_root, candidates.select("file_name"))
-    if changed is not None:
-        targets = state.targets(spark, changed)
-    merged = merge.merge_translations(targets, candidates)
-    versioned.write_buckets(merged, state.targets_root, "file_name", changed, ["lang", "file_name"])
+    stored = call_backend(batched, labels, glossary.glossary_pairs(curr_strings, own, glossary_files), protected_terms, backend_factory)
+    found = replies.explode_replies(replies.parsed_replies(replies.latest_attempts(stored)))
+    places = batched.select("file_name", "key", "path", F.col("ord").alias("position"))
+    merge_into_targets(state, None, materialize(found.join(places, ["file_name", "key"])))
     return state.targets(spark).filter(F.col("lang") == lang)
