@@ -65,7 +65,24 @@ def _replace_lone(escape: re.Match) -> str:
     return "\\ufffd" if escape[1] else escape[0]
 
 
-_DECODER = json.JSONDecoder(object_pairs_hook=_pairs_hook, parse_constant=_reject_constant)
+class NumberText(str):
+    """A number that no int or double of Python holds, as it was written."""
+
+
+# Python converts no more digits than this, unless told otherwise.
+_MAX_DIGITS = 4000
+
+
+def _parse_int(text: str) -> int | NumberText:
+    return int(text) if len(text) <= _MAX_DIGITS else NumberText(text)
+
+
+def _parse_float(text: str) -> float | NumberText:
+    value = float(text)
+    return NumberText(text) if math.isinf(value) else value
+
+
+_DECODER = json.JSONDecoder(object_pairs_hook=_pairs_hook, parse_constant=_reject_constant, parse_int=_parse_int, parse_float=_parse_float)
 
 
 def _contains_repeat(value: Any) -> bool:
@@ -94,14 +111,14 @@ def parse_object(text: str | None) -> tuple[dict | None, bool | None]:
     return value, _contains_repeat(value)
 
 
-def number_text(value: int | float) -> str:
-    """Shortest decimal text that reads back as the same number."""
+def number_text(value: int | float | NumberText) -> str:
+    """Shortest decimal text that reads back as the same number; numbers out of range stay as written."""
+    if isinstance(value, NumberText):
+        return str(value)
     if isinstance(value, bool):
         return "true" if value else "false"
     if isinstance(value, int):
         return str(value)
-    if math.isinf(value):  # beyond the greatest double; this text reads back as the same
-        return "1e999" if value > 0 else "-1e999"
     if value == int(value) and abs(value) < 1e21:
         return str(int(value))
     text = repr(value)
@@ -118,7 +135,7 @@ def compact_json(value: Any) -> str:
         return "null"
     if isinstance(value, bool):
         return "true" if value else "false"
-    if isinstance(value, (int, float)):
+    if isinstance(value, (int, float, NumberText)):
         return number_text(value)
     if isinstance(value, str):
         return json.dumps(value, ensure_ascii=False)
@@ -142,6 +159,8 @@ def join_key(path: list[str]) -> str:
 
 def classify(value: Any) -> tuple[str, str]:
     """Return ``(kind, value_text)`` for a leaf value."""
+    if isinstance(value, NumberText):
+        return KIND_NUMBER, str(value)
     if isinstance(value, str):
         return KIND_STRING, value
     if value is None:
@@ -200,15 +219,28 @@ def nest_leaves(rows: list[tuple[list[str], str, str]]) -> dict:
             leaf: Any = value
         elif kind == KIND_EMPTY_OBJECT:
             leaf = {}
+        elif kind == KIND_NUMBER:
+            leaf = NumberText(value)
         else:
-            leaf = json.loads(value)
+            leaf = _DECODER.decode(value)
         node[path[-1]] = leaf
     return root
 
 
-def render_catalog(obj: dict) -> str:
-    """Catalog file text: two-space indent, non-ASCII unescaped, final newline."""
-    return json.dumps(obj, ensure_ascii=False, indent=2) + "\n"
+def indented_json(value: Any, margin: str = "") -> str:
+    """JSON text with two-space indentation, non-ASCII unescaped; ``margin`` is that of the line it starts on."""
+    inner = margin + "  "
+    if isinstance(value, dict) and value:
+        members = [f"{inner}{json.dumps(k, ensure_ascii=False)}: {indented_json(v, inner)}" for k, v in value.items()]
+        return "{\n" + ",\n".join(members) + f"\n{margin}}}"
+    if isinstance(value, list) and value:
+        return "[\n" + ",\n".join(inner + indented_json(v, inner) for v in value) + f"\n{margin}]"
+    return compact_json(value)
+
+
+def render_member(name: str, obj: dict) -> str:
+    """One member of a catalog as it stands in the catalog's file."""
+    return f"  {json.dumps(name, ensure_ascii=False)}: {indented_json(obj[name], '  ')}"
 
 
 def reply_candidate(text: str | None) -> str | None:

@@ -6,7 +6,7 @@ Spark's variant functions sort member names and its ``from_json`` into a map
 conflates ``255`` with ``"255"``, so both directions run the strict helpers of
 ``functions.jsondoc`` inside Arrow-batched Python tasks, one document at a
 time. Work therefore scales with the number of documents, and each task holds
-at most one document in memory.
+at most one document in memory, or one top-level member when nesting.
 """
 
 from __future__ import annotations
@@ -14,6 +14,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -22,25 +23,26 @@ from catalogflow import schemas
 from catalogflow.functions import jsondoc
 from catalogflow.operators.revisions import latest_revisions
 
+PART_LEAVES = 20_000  # handed on at once while flattening
+
 
 def _flatten_batches(batches: Iterator[pd.DataFrame], carry: list[str]) -> Iterator[pd.DataFrame]:
+    """Leaves of one document after the other, in parts of ``PART_LEAVES`` or a little more."""
+    columns = [*carry, "key", "path", "ord", "kind", "value"]
     for pdf in batches:
-        out: dict[str, list] = {c: [] for c in carry}
-        out.update({"key": [], "path": [], "ord": [], "kind": [], "value": []})
+        out: list[tuple] = []
         for row in pdf.itertuples(index=False):
             obj, _ = jsondoc.parse_object(row.body)
             if obj is None:
                 continue
+            own = tuple(getattr(row, c) for c in carry)
             for n, (path, kind, value) in enumerate(jsondoc.iter_leaves(obj)):
-                for c in carry:
-                    out[c].append(getattr(row, c))
-                out["key"].append(jsondoc.join_key(path))
-                out["path"].append(path)
-                out["ord"].append(n)
-                out["kind"].append(kind)
-                out["value"].append(value)
-        if out["key"]:
-            yield pd.DataFrame(out)
+                out.append((*own, jsondoc.join_key(path), path, n, kind, value))
+                if len(out) >= PART_LEAVES:
+                    yield pd.DataFrame(out, columns=columns)
+                    out = []
+        if out:
+            yield pd.DataFrame(out, columns=columns)
 
 
 def flatten_documents(documents: DataFrame, carry: list[str] | None = None) -> DataFrame:
@@ -79,15 +81,31 @@ def string_leaves(entries: DataFrame) -> DataFrame:
     return entries.filter(F.col("kind") == jsondoc.KIND_STRING)
 
 
-def _nest_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    pdf = pdf.sort_values("ord", kind="stable")
-    rows = zip(pdf["path"], pdf["kind"], pdf["value"])
-    doc = jsondoc.nest_leaves([(list(p), k, v) for p, k, v in rows])
-    return pd.DataFrame({
-        "lang": [pdf["lang"].iloc[0]],
-        "file_name": [pdf["file_name"].iloc[0]],
-        "json": [jsondoc.render_catalog(doc)],
-    })
+MEMBER = "lang string, file_name string, top string, first_ord long, text string"
+
+
+def _members(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The text of each top-level member from its sorted rows, which may go on in the next batch."""
+    names = ["lang", "file_name", "top", "first_ord", "text"]
+    key, rows, first = None, [], 0
+
+    def member() -> tuple:
+        return *key, first, jsondoc.render_member(key[2], jsondoc.nest_leaves(rows))
+
+    for batch in batches:
+        done = []
+        for lang, file_name, top, path, ord_, kind, value in zip(*(c.to_pylist() for c in batch.columns)):
+            if (lang, file_name, top) != key:
+                if key is not None:
+                    done.append(member())
+                key, rows, first = (lang, file_name, top), [], ord_
+            rows.append((path, kind, value))
+        yield pa.RecordBatch.from_pylist([dict(zip(names, m)) for m in done], _MEMBER_SCHEMA)
+    if key is not None:
+        yield pa.RecordBatch.from_pylist([dict(zip(names, member()))], _MEMBER_SCHEMA)
+
+
+_MEMBER_SCHEMA = pa.schema([("lang", pa.string()), ("file_name", pa.string()), ("top", pa.string()), ("first_ord", pa.int64()), ("text", pa.string())])
 
 
 def nest_entries(entries: DataFrame) -> DataFrame:
@@ -98,18 +116,16 @@ def nest_entries(entries: DataFrame) -> DataFrame:
     uses two-space indentation, keeps non-ASCII characters and ends with a
     newline.
 
-    A catalog is one document, so one task builds it whole; documents are
-    grouped by (lang, file_name) and only the four needed columns travel.
+    The text of each top-level member is made on its own, so the rows of a large
+    catalog are spread over many tasks, and only finished texts meet.
     """
-    out = T.StructType([
-        T.StructField("lang", T.StringType()),
-        T.StructField("file_name", T.StringType()),
-        T.StructField("json", T.StringType()),
-    ])
-    return (
-        entries.select("lang", "file_name", "path", "ord", "kind", "value")
-        .groupBy("lang", "file_name")
-        .applyInPandas(_nest_group, out)
+    rows = entries.select("lang", "file_name", F.get("path", F.lit(0)).alias("top"), "path", "ord", "kind", "value").where("top is not null")
+    by = ["lang", "file_name", "top"]
+    members = rows.repartition(*by).sortWithinPartitions(*by, "ord").mapInArrow(_members, MEMBER)
+    ordered = F.sort_array(F.collect_list(F.struct("first_ord", "top", "text")))
+    return members.groupBy("lang", "file_name").agg(ordered.alias("members")).select(
+        "lang", "file_name",
+        F.concat(F.lit("{\n"), F.array_join(F.col("members.text"), ",\n"), F.lit("\n}\n")).alias("json"),
     )
 
 

@@ -68,7 +68,7 @@ def validation_findings(spark: SparkSession, folder: str, run_ts: dt.datetime |
 def apply_deletions(spark: SparkSession, folder: str) -> DataFrame:
     """Targets with source-deleted keys removed in every language."""
     inputs = ReplyInputs(spark, folder)
-    return merge.apply_deletions(inputs.targets, diff.deleted_keys(inputs.changes))
+    return merge.apply_deletions(inputs.raw_targets, diff.deleted_keys(inputs.changes))
 
 
 def _candidates_with_paths(inputs: ReplyInputs) -> DataFrame:
@@ -79,13 +79,13 @@ def _candidates_with_paths(inputs: ReplyInputs) -> DataFrame:
 def merge_translations(spark: SparkSession, folder: str) -> DataFrame:
     """Targets with the reply log's candidates deep-upserted."""
     inputs = ReplyInputs(spark, folder)
-    return merge.merge_translations(inputs.targets, _candidates_with_paths(inputs))
+    return merge.merge_translations(inputs.raw_targets, _candidates_with_paths(inputs))
 
 
 def merge_replies(spark: SparkSession, folder: str) -> DataFrame:
     """Deletions then upserts, written as a new targets version by language."""
     inputs = ReplyInputs(spark, folder)
-    merged = merge.merge_replies(inputs.targets, diff.deleted_keys(inputs.changes), _candidates_with_paths(inputs))
+    merged = merge.merge_replies(inputs.raw_targets, diff.deleted_keys(inputs.changes), _candidates_with_paths(inputs))
     _, path = versioned.write_version(merged, fresh_dir(spark, "state", "targets"), partition_by=["lang"])
     return spark.read.schema(schemas.TARGET_ENTRIES).parquet(path).select(*merge.COLUMNS)
 
@@ -107,7 +107,7 @@ def retry_snapshot(spark: SparkSession, folder: str, run_ts: dt.datetime | None
     inputs = ReplyInputs(spark, folder)
     state = _state(spark, inputs)
     sync.apply_replies(
-        inputs.curr, diff.deleted_keys(inputs.changes), inputs.replies, inputs.labels, state, run_ts,
+        inputs.curr, diff.deleted_keys(inputs.changes), inputs.replies, inputs.labels, state.open(spark), run_ts,
     )
     return versioned.read_latest(spark, state.snapshot_root, schemas.ENTRIES)
 

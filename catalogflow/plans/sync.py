@@ -23,7 +23,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 from pyspark.sql.utils import AnalysisException
 
 from catalogflow import schemas
@@ -50,7 +49,6 @@ from catalogflow.sources import catalog_files, reports, versioned
 
 SNAPSHOT = schemas.ENTRIES
 TARGETS = schemas.TARGET_ENTRIES
-FILE = ["file_name"]
 
 
 def _utc_now() -> dt.datetime:
@@ -192,48 +190,40 @@ class SyncState:
     def reports_root(self) -> str:
         return f"{self.root}/reports"
 
-    def seed(self, spark: SparkSession) -> None:
-        """Store the initial tables, repeated rows once, where there are none yet."""
-        if self.buckets is None:
+    def open(self, spark: SparkSession) -> OpenState:
+        """The stored tables; the initial ones are stored first, repeated rows once, where there are none yet."""
+        buckets = self.buckets
+        if buckets is None:
             rows = self.initial_targets.count() if self.initial_targets is not None else 0
-            self.buckets = min(4096, max(8, rows // versioned.BUCKET_ROWS))
-        for root, rows, schema, keys in (
-            (self.snapshot_root, self.initial_snapshot, SNAPSHOT, FILE),
-            (self.targets_root, self.initial_targets, TARGETS, merge.CATALOG),
-        ):
-            if rows is not None and versioned.latest_version(spark, root) is None:
-                versioned.write_parts(rows.select(*schema.fieldNames()).distinct(), root, keys, [], keys, self.buckets)
+            buckets = min(4096, max(8, rows // versioned.BUCKET_ROWS))
+        snapshot_table = versioned.PartedTable(spark, self.snapshot_root, SNAPSHOT, ["file_name"], buckets)
+        targets_table = versioned.PartedTable(spark, self.targets_root, TARGETS, merge.CATALOG, buckets)
+        for table, rows in ((snapshot_table, self.initial_snapshot), (targets_table, self.initial_targets)):
+            if rows is not None and table.newest is None:
+                table.write(rows.select(*table.schema.fieldNames()).distinct())
+        pending = versioned.read_latest(spark, self.pending_root, SNAPSHOT)
+        pending = spark.createDataFrame([], SNAPSHOT) if pending is None else pending
+        return OpenState(self, snapshot_table, targets_table, pending)
 
-    def _stored(self, spark: SparkSession, root: str, schema: StructType, parts: list[str] | None) -> DataFrame:
-        found = versioned.read_latest(spark, root, schema, parts)
-        return spark.createDataFrame([], schema) if found is None else found
 
-    def snapshot(self, spark: SparkSession, parts: list[str] | None = None) -> DataFrame:
-        return self._stored(spark, self.snapshot_root, SNAPSHOT, parts)
-
-    def targets(self, spark: SparkSession, parts: list[str] | None = None) -> DataFrame:
-        return self._stored(spark, self.targets_root, TARGETS, parts)
+@dataclass
+class OpenState:
+    """The tables of a state while one run reads and writes them."""
 
-    def pending(self, spark: SparkSession) -> DataFrame:
-        return self._stored(spark, self.pending_root, SNAPSHOT, None)
+    state: SyncState
+    snapshot: versioned.PartedTable
+    targets: versioned.PartedTable
+    pending: DataFrame
 
-    def seen(self, spark: SparkSession) -> DataFrame:
+    def seen(self) -> DataFrame:
         """The highest version of each file that a run has taken up: file_name, seen_version."""
+        spark = self.pending.sparkSession
         try:
-            found = spark.read.schema("file_name string, version bigint").parquet(self.seen_root)
+            found = spark.read.schema("file_name string, version bigint").parquet(self.state.seen_root)
         except AnalysisException:  # no run has finished yet
             found = spark.createDataFrame([], "file_name string, version bigint")
         return found.groupBy("file_name").agg(F.max("version").alias("seen_version"))
 
-    def parts(self, root: str, keys: DataFrame) -> list[str]:
-        return versioned.parts_of(keys, root, self.buckets)
-
-    def write_targets(self, rows: DataFrame, changed: list[str]) -> int:
-        return versioned.write_parts(rows.select(*TARGETS.fieldNames()), self.targets_root, merge.CATALOG, changed, merge.CATALOG, self.buckets)
-
-    def write_snapshot(self, rows: DataFrame, changed: list[str]) -> int:
-        return versioned.write_parts(rows.select(*SNAPSHOT.fieldNames()), self.snapshot_root, FILE, changed, FILE, self.buckets)
-
 
 def run_summary(touched: DataFrame, summary: DataFrame) -> DataFrame:
     """One row: written catalogs, passed and total pairs, ok.
@@ -266,30 +256,28 @@ FROM pair_status
 """
 
 
-def unseen_revisions(revisions_df: DataFrame, state: SyncState) -> DataFrame:
+def unseen_revisions(revisions_df: DataFrame, tables: OpenState) -> DataFrame:
     """The newest revision of each file that no run has taken up yet.
 
     Only its version decides, so a broken newest body counts, and an older version
     that lands late never replaces a newer one. Bodies of other files are not parsed.
     """
-    spark = revisions_df.sparkSession
-    held = state.snapshot(spark).groupBy("file_name").agg(F.max("version").alias("held_version"))
+    held = tables.snapshot.read().groupBy("file_name").agg(F.max("version").alias("held_version"))
     newest = revisions.latest_revisions(revisions_df)
-    known = newest.join(state.seen(spark), "file_name", "left").join(held, "file_name", "left")
+    known = newest.join(tables.seen(), "file_name", "left").join(held, "file_name", "left")
     is_new = F.coalesce(F.col("version") > F.col("seen_version"), F.lit(True))
     return known.where(is_new & F.coalesce(F.col("version") >= F.col("held_version"), F.lit(True))).select(newest.columns)
 
 
-def waiting_entries(state: SyncState, fresh: DataFrame) -> DataFrame:
+def waiting_entries(tables: OpenState, fresh: DataFrame) -> DataFrame:
     """Entries of files that have pending strings but no new revision.
 
     They are the accepted entries with the pending strings in their place, so that
     change detection finds just these.
     """
-    spark = fresh.sparkSession
-    pending = materialize(state.pending(spark).join(fresh.select("file_name"), "file_name", "left_anti").select(*SNAPSHOT.fieldNames()))
+    pending = tables.pending.join(fresh.select("file_name"), "file_name", "left_anti").select(*SNAPSHOT.fieldNames())
     files = pending.select("file_name").distinct()
-    accepted = state.snapshot(spark, state.parts(state.snapshot_root, files)).join(files, "file_name", "left_semi")
+    accepted = tables.snapshot.read(tables.snapshot.parts(files)).join(files, "file_name", "left_semi")
     return accepted.join(pending.select("file_name", "key"), ["file_name", "key"], "left_anti").unionByName(pending)
 
 
@@ -329,12 +317,12 @@ def sync_run(
     With no change it calls nothing. Validation reports but never blocks the merge.
     """
     run_ts = run_ts or _utc_now()
-    state.seed(spark)
-    fresh = materialize(unseen_revisions(revisions_df, state))
+    tables = state.open(spark)
+    fresh = materialize(unseen_revisions(revisions_df, tables))
     # Every later step reads the current entries, so they are written once.
-    curr = materialize(catalog.flatten_documents(fresh).select(*SNAPSHOT.fieldNames()).unionByName(waiting_entries(state, fresh)))
+    curr = materialize(catalog.flatten_documents(fresh).select(*SNAPSHOT.fieldNames()).unionByName(waiting_entries(tables, fresh)))
     files = curr.select("file_name").distinct()
-    prev = state.snapshot(spark, state.parts(state.snapshot_root, files)).join(files, "file_name", "left_semi")
+    prev = tables.snapshot.read(tables.snapshot.parts(files)).join(files, "file_name", "left_semi")
     changes = materialize(diff.compare_entries(curr, prev).filter(F.col("change").isNotNull()))
 
     def finish(result: RunResult) -> RunResult:
@@ -349,16 +337,16 @@ def sync_run(
 
     work = diff.work_set(changes)
     quality.qa_findings(work).write.parquet(fresh_dir(spark, "quality-findings"))
-    targets = state.targets(spark)
+    targets = tables.targets.read()
     labels = materialize(languages.label_languages(languages.discover_languages(targets, locales), locales))
     # Reference files give examples whether or not they have changed.
-    references = state.snapshot(spark).join(glossary_files, "file_name", "left_semi").join(files, "file_name", "left_anti")
+    references = tables.snapshot.read().join(glossary_files, "file_name", "left_semi").join(files, "file_name", "left_anti")
     examples = catalog.string_leaves(curr.unionByName(references))
     stored = call_backend(
         batching.batch_work(quality.clean_work(work)), labels, glossary.glossary_pairs(examples, targets, glossary_files),
         protected_terms, backend_factory, parallelism,
     )
-    applied = apply_replies(curr, diff.deleted_keys(changes), stored, labels, state, run_ts)
+    applied = apply_replies(curr, diff.deleted_keys(changes), stored, labels, tables, run_ts)
     return finish(RunResult(applied.summary, stored.count(), applied.snapshot_version, applied.targets_version, stored))
 
 
@@ -403,35 +391,32 @@ class Applied:
     snapshot_version: int
 
 
-def merge_into_targets(state: SyncState, deleted: DataFrame | None, candidates: DataFrame) -> tuple[int | None, DataFrame]:
+def merge_into_targets(table: versioned.PartedTable, deleted: DataFrame | None, candidates: DataFrame) -> tuple[int | None, DataFrame]:
     """Apply edits to the stored targets; returns the new version and the catalogs (lang, file_name) written.
 
     Reads and writes only the parts that hold edited catalogs. Without any there is no
     new version.
     """
-    spark = candidates.sparkSession
-    scope = materialize(merge.edited_catalogs(state.targets(spark), deleted, candidates))
-    marked = merge.mark_edits(state.targets(spark, state.parts(state.targets_root, scope)), scope, deleted, candidates)
+    scope = materialize(merge.edited_catalogs(table.read(), deleted, candidates))
+    marked = merge.mark_edits(table.read(table.parts(scope)), scope, deleted, candidates)
     written = materialize(merge.written_catalogs(marked))
-    changed = state.parts(state.targets_root, written)
+    changed = table.parts(written)
     if not changed:
         return None, written
     rows = merge.edited_rows(marked).join(written, merge.CATALOG, "left_semi").select(*merge.COLUMNS)
-    others = state.targets(spark, changed).join(written, merge.CATALOG, "left_anti").select(*merge.COLUMNS)
-    return state.write_targets(rows.unionByName(others), changed), written
+    others = table.read(changed).join(written, merge.CATALOG, "left_anti").select(*merge.COLUMNS)
+    return table.write(rows.unionByName(others), changed), written
 
 
-def advance_snapshot(state: SyncState, curr: DataFrame, issues: DataFrame) -> int:
+def advance_snapshot(tables: OpenState, curr: DataFrame, issues: DataFrame) -> int:
     """Note the strings to ask for again, then accept the other entries of the files in ``curr``."""
-    spark = curr.sparkSession
     files = curr.select("file_name").distinct()
     held = catalog.string_leaves(curr).join(issues, ["file_name", "key"], "left_semi").select(*SNAPSHOT.fieldNames())
-    before = state.pending(spark)
-    pending = materialize(before.join(files, "file_name", "left_anti").select(*SNAPSHOT.fieldNames()).unionByName(held))
-    if not (pending.isEmpty() and before.isEmpty()):
-        versioned.write_version(pending, state.pending_root)
-    changed = state.parts(state.snapshot_root, files)
-    return state.write_snapshot(snapshot.retry_snapshot(curr, state.snapshot(spark, changed), issues), changed)
+    pending = materialize(tables.pending.join(files, "file_name", "left_anti").select(*SNAPSHOT.fieldNames()).unionByName(held))
+    if not (pending.isEmpty() and tables.pending.isEmpty()):
+        versioned.write_version(pending, tables.state.pending_root)
+    changed = tables.snapshot.parts(files)
+    return tables.snapshot.write(snapshot.retry_snapshot(curr, tables.snapshot.read(changed), issues), changed)
 
 
 def apply_replies(
@@ -439,7 +424,7 @@ def apply_replies(
     deleted: DataFrame,
     reply_rows: DataFrame,
     labels: DataFrame,
-    state: SyncState,
+    tables: OpenState,
     run_ts: dt.datetime,
 ) -> Applied:
     """Validate replies, write the report, merge into targets, advance the snapshot.
@@ -447,10 +432,9 @@ def apply_replies(
     ``curr`` holds the entries of the files that the run is about. Deletions come
     before upserts, and the snapshot is written last, with failed keys held back.
     """
-    state.seed(curr.sparkSession)
-    judged = judge_replies(reply_rows, catalog.string_leaves(curr), labels, run_ts, state.reports_root)
-    targets_version, written = merge_into_targets(state, deleted, judged.candidates)
-    snapshot_version = advance_snapshot(state, curr, judged.issues)
+    judged = judge_replies(reply_rows, catalog.string_leaves(curr), labels, run_ts, tables.state.reports_root)
+    targets_version, written = merge_into_targets(tables.targets, deleted, judged.candidates)
+    snapshot_version = advance_snapshot(tables, curr, judged.issues)
     return Applied(run_summary(written, judged.summary), judged.status, targets_version, snapshot_version)
 
 
@@ -471,8 +455,8 @@ def add_language(
     another run asks for it again, and only for such strings. Returns the language's
     target entries.
     """
-    state.seed(spark)
-    own = state.targets(spark).filter(F.col("lang") == lang)
+    table = state.open(spark).targets
+    own = table.read().filter(F.col("lang") == lang)
     lacking = batching.plan_full(audits.missing_translations(curr_strings, own, lang))
     batched = materialize(lacking.withColumn("change", F.lit(diff.ADDED)))
     if batched.isEmpty():
@@ -481,5 +465,5 @@ def add_language(
     stored = call_backend(batched, labels, glossary.glossary_pairs(curr_strings, own, glossary_files), protected_terms, backend_factory)
     found = replies.explode_replies(replies.parsed_replies(replies.latest_attempts(stored)))
     places = batched.select("file_name", "key", "path", F.col("ord").alias("position"))
-    merge_into_targets(state, None, materialize(found.join(places, ["file_name", "key"])))
-    return state.targets(spark).filter(F.col("lang") == lang)
+    merge_into_targets(table, None, materialize(found.join(places, ["file_name", "key"])))
+    return table.read().filter(F.col("lang") == lang)

@@ -150,3 +150,26 @@ def test_nest_inverts_flatten(spark, body):
     again = _entries(spark, {("de", "f.json"): doc})
     assert sorted((r.key, r.kind, r.value) for r in again.collect()) == sorted(
         (r.key, r.kind, r.value) for r in entries.collect())
+
+
+def test_numbers_beyond_double_and_int_survive(spark):
+    digits = "9" * 5000
+    body = f'{{"far":1e999,"low":-1e999,"long":{digits},"in":[1e999,{digits},2.50],"deep":{{"n":1.0}}}}'
+    entries = _entries(spark, {("de", "f.json"): body})
+    assert {r.key: (r.kind, r.value) for r in entries.collect()} == {
+        "far": ("number", "1e999"), "low": ("number", "-1e999"), "long": ("number", digits),
+        "in": ("array", f"[1e999,{digits},2.5]"), "deep.n": ("number", "1"),
+    }
+    doc = catalog.nest_entries(entries).collect()[0].json
+    assert "Infinity" not in doc and doc.startswith('{\n  "far": 1e999,\n  "low": -1e999,\n') and doc.endswith('"deep": {\n    "n": 1\n  }\n}\n')
+    assert sorted(map(tuple, _entries(spark, {("de", "f.json"): doc}).collect())) == sorted(map(tuple, entries.collect()))
+
+
+def test_new_value_beneath_and_above_deleted_paths(spark):
+    targets = _entries(spark, {("de", "f.json"): '{"a":{"b":{"c":"1","d":"2"},"e":"3"},"a b":"4","z":{"y":"5"}}'})
+    out = merge.merge_replies(
+        targets.union(targets), _deleted(spark, [("f.json", ["a", "b"]), ("f.json", ["a", "b", "c"]), ("f.json", ["a", "e"]), ("f.json", ["z", "y"])]),
+        _cands(spark, [("de", "f.json", "a.b.n", "neu"), ("de", "f.json", "a b", "vier")]),
+    )
+    assert _docs(out) == {("de", "f.json"): {"a b": "vier", "z": {}, "a": {"b": {"n": "neu"}}}}
+    assert out.count() == 3
