@@ -20,6 +20,7 @@ from catalogflow.operators import (
     batching,
     diff,
     glossary,
+    history,
     languages,
     quality,
     replies,
@@ -64,6 +65,11 @@ def late_revisions(spark: SparkSession, folder: str) -> DataFrame:
     return revisions.late_revisions(Inputs(spark, folder).revisions)
 
 
+def source_history(spark: SparkSession, folder: str) -> DataFrame:
+    """What every source string said over all revisions, from when to when."""
+    return history.source_history(Inputs(spark, folder).revisions)
+
+
 # Languages ---------------------------------------------------------------------
 
 def discover_languages(spark: SparkSession, folder: str) -> DataFrame:

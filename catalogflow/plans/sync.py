@@ -132,13 +132,17 @@ def import_catalogs(spark: SparkSession, source_folder: str, target_root: str) -
     targets = catalog_files.scan_target_catalogs(spark, target_root).withColumn("side", F.lit("target"))
     documents = materialize(sources.unionByName(targets))
     entries = materialize(catalog.flatten_documents(documents, file))
+    path = fresh_dir(spark, "unreadable-catalogs")
+    unreadable_files(documents, entries, file).write.parquet(path)
+    return entries, spark.read.parquet(path)
+
+
+def unreadable_files(documents: DataFrame, entries: DataFrame, file: list[str]) -> DataFrame:
+    """Documents, named by the columns ``file``, that are no JSON object and so gave no ``entries``."""
     is_empty = F.coalesce(F.col("body").rlike(diff.EMPTY_OBJECT_TEXT), F.lit(False))
     loaded = entries.select(*file).distinct().alias("loaded")
     same = [F.col(f"documents.{c}").eqNullSafe(F.col(f"loaded.{c}")) for c in file]
-    left_out = documents.filter(~is_empty).select(*file).alias("documents").join(loaded, same, "left_anti")
-    path = fresh_dir(spark, "unreadable-catalogs")
-    left_out.write.parquet(path)
-    return entries, spark.read.parquet(path)
+    return documents.filter(~is_empty).select(*file).alias("documents").join(loaded, same, "left_anti")
 
 
 # The incremental run --------------------------------------------------------------

@@ -286,3 +286,47 @@ def validation(t):
 def targets_distinct(t):
     return t["target_entries"].drop(columns=["updated_at"]).drop_duplicates(
         subset=["lang", "file_name", "key"])
+
+
+def source_history(t):
+    files = defaultdict(dict)
+    for r in t["catalog_revisions"].itertuples(index=False):
+        obj = parse(r.body)
+        if obj is not None:
+            files[r.file_name][r.version, r.rev_id] = ({".".join(map(esc, p)): v for p, kind, v in leaves(obj) if kind == "string"}, r.committed_at)
+    out = []
+    for f, found in files.items():
+        steps = [(v, *found[v, i]) for v, i in sorted(found)]
+        for n, (version, texts, at) in enumerate(steps):
+            for key, value in texts.items():
+                if n and steps[n - 1][1].get(key) == value:
+                    continue
+                end = next((s for s in steps[n:] if s[1].get(key) != value), None)
+                ended = None if end is None else "changed" if key in end[1] else "removed"
+                out.append((f, key, value, version, at, end and end[0], end and end[2], ended))
+    return out
+
+
+def edited_targets(t, deletions: bool, upserts: bool):
+    """Rows (lang, file, path, kind, value) after the source's deletions and the replies' upserts."""
+    catalogs = defaultdict(dict)
+    for r in targets_distinct(t).itertuples(index=False):
+        catalogs[r.lang, r.file_name][tuple(r.path)] = (r.kind, r.value)
+    if deletions:
+        for p in changes(t)[4]:
+            gone = tuple(p.path)
+            for (_, f), rows in catalogs.items():
+                under = [x for x in rows if x[: len(gone)] == gone] if f == p.file_name else []
+                for x in under:
+                    del rows[x]
+                parent = gone[:-1]
+                if under and parent and not any(x[: len(parent)] == parent for x in rows):
+                    rows[parent] = ("empty_object", "{}")
+    if upserts:
+        for (lang, f, key), (value, _) in candidates(t).items():
+            path = tuple(name.replace("\0", "\\").replace("\1", ".") for name in key.replace("\\\\", "\0").replace("\\.", "\1").split("."))
+            rows = catalogs[lang, f]
+            for x in [x for x in rows if x == path[: len(x)] or path == x[: len(path)]]:
+                del rows[x]
+            rows[path] = ("string", value)
+    return [(lang, f, path, *leaf) for (lang, f), rows in catalogs.items() for path, leaf in rows.items()]

@@ -6,10 +6,12 @@ repeated keys.
 
 from __future__ import annotations
 
+import json
 import math
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from catalogflow.plans import jobs
 from catalogflow.plans import queries as q
@@ -328,3 +330,27 @@ def _has_repeat(body):
 
     _json.loads(body, object_pairs_hook=hook)
     return bool(found)
+
+
+def test_source_history(spark, case):
+    folder, t = case
+    cols = ["file_name", "key", "value", "first_version", "valid_from", "next_version", "valid_to", "ended"]
+    times = {c: F.unix_micros(c).alias(c) for c in ("valid_from", "valid_to")}
+    found = Counter(tuple(r) for r in q.source_history(spark, folder).select(*[times.get(c, c) for c in cols]).collect())
+    assert found == Counter(tuple(v.value // 1000 if hasattr(v, "value") else v for v in row) for row in brute.source_history(t)) != Counter()
+
+
+@pytest.mark.parametrize("job, deletions, upserts", [("apply_deletions", True, False), ("merge_translations", False, True), ("merge_replies", True, True)])
+def test_edits(spark, case, job, deletions, upserts):
+    folder, t = case
+    found = getattr(jobs, job)(spark, folder)
+    assert spark_rows(found, ["lang", "file_name", "path", "kind", "value"]) == rows(brute.edited_targets(t, deletions, upserts))
+    assert found.select("lang", "file_name", "ord").distinct().count() == found.count()
+
+
+def test_publish_catalogs(spark, case):
+    folder, t = case
+    found = {(r.lang, r.file_name): r.json for r in jobs.publish_catalogs(spark, folder).collect()}
+    entries = [(*name, p, kind, value) for name, text in found.items() for p, kind, value in brute.leaves(json.loads(text))]
+    assert rows(entries) == rows(brute.edited_targets(t, False, False))
+    assert all(text == json.dumps(json.loads(text), ensure_ascii=False, indent=2) + "\n" for text in found.values())
