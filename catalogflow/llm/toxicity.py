@@ -16,16 +16,15 @@ when no block left can better the examples found.
 
 from __future__ import annotations
 
-from collections import defaultdict
+import re
+from array import array
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import partial
-from itertools import chain, count
-from math import log
+from functools import cached_property, partial
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
-import regex
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -33,7 +32,7 @@ from pyspark.sql.types import ArrayType, StructType
 
 from catalogflow.llm.rows import free_name, slices
 
-EXAMPLES = 3_000  # of each label at most; the classifier is fitted on these rows
+EXAMPLES = 1_500  # of each label at most; the classifier is fitted on these rows
 PREFIXES = (4, 5, 6)
 SUPPORT = 5  # toxic examples that must hold a telling term
 LIFT = 8.0  # times as frequent in toxic examples as in others
@@ -41,9 +40,10 @@ TELLING = 3.0  # what a telling term weighs, where others weigh 1
 NEIGHBOURS = 15
 BLOCK = 64
 FREQUENT = 1 / 16  # share of examples from which on a term is kept in blocks
+KEPT_WORDS = 400_000  # whose terms a task keeps; then it starts afresh
 TEXTS = 256  # compared with the examples at once
 EVIDENCE = ArrayType(StructType().add("example", "string").add("cosine", "double").add("label", "integer"))
-WORD = regex.compile(r"\w+")
+WORD = re.compile(r"\w+")
 
 
 def word_terms(word: str) -> list[str]:
@@ -57,6 +57,30 @@ def number_terms(texts: Iterable[str]) -> dict[str, int]:
     return {t: i for i, t in enumerate(dict.fromkeys(chain.from_iterable(map(word_terms, words))))}
 
 
+class Words(dict):
+    """Numbers words as they come, and keeps the numbered terms of each.
+
+    ``terms`` holds those of all words one after the other, ``sizes`` how many each has.
+    """
+
+    def __init__(self, numbers: dict[str, int]) -> None:
+        self.numbers = numbers
+        self.terms, self.sizes = array("q"), array("q")
+
+    def __missing__(self, word: str) -> int:
+        known = [n for t in word_terms(word) if (n := self.numbers.get(t)) is not None]
+        self.terms.extend(known)
+        self.sizes.append(len(known))
+        self[word] = len(self)
+        return len(self) - 1
+
+    def forget(self) -> None:
+        """Start afresh once there are very many."""
+        if len(self) > KEPT_WORDS:
+            self.clear()
+            self.terms, self.sizes = array("q"), array("q")
+
+
 def _ranges(starts: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     """The numbers from each start on, as many as its size says."""
     return np.repeat(starts - np.cumsum(sizes) + sizes, sizes) + np.arange(sizes.sum())
@@ -86,20 +110,19 @@ class TermCounts:
         return (self.part(at, min(at + TEXTS, self.size)) for at in range(0, self.size, TEXTS))
 
 
-def count_terms(texts: list[str], numbers: dict[str, int]) -> TermCounts:
-    """Count the numbered terms, looking at each distinct word once."""
+def count_terms(texts: list[str], known: Words) -> TermCounts:
+    """Count the numbered terms, looking at each word once."""
+    known.forget()
     words = [WORD.findall(t.lower()) for t in texts]
-    place: defaultdict[str, int] = defaultdict(count().__next__)
-    own = np.fromiter(map(place.__getitem__, chain.from_iterable(words)), np.int64)
-    known = [[n for t in word_terms(w) if (n := numbers.get(t)) is not None] for w in place]
-    sizes = np.array([len(k) for k in known], np.int64)
-    flat = np.fromiter(chain.from_iterable(known), np.int64)
+    own = np.fromiter(map(known.__getitem__, chain.from_iterable(words)), np.int64)
+    sizes, flat = np.array(known.sizes), np.array(known.terms)
     of = np.repeat(np.arange(len(texts)), [len(w) for w in words])
-    pairs, n = np.unique(of * len(place) + own, return_counts=True)
-    of, word = np.divmod(pairs, max(1, len(place)))
-    keys = np.repeat(of, sizes[word]) * len(numbers) + flat[_ranges((np.cumsum(sizes) - sizes)[word], sizes[word])]
+    pairs, n = np.unique(of * len(known) + own, return_counts=True)
+    of, word = np.divmod(pairs, max(1, len(known)))
+    every = max(1, len(known.numbers))
+    keys = np.repeat(of, sizes[word]) * every + flat[_ranges((np.cumsum(sizes) - sizes)[word], sizes[word])]
     keys, at = np.unique(keys, return_inverse=True)
-    of, terms = np.divmod(keys, max(1, len(numbers)))
+    of, terms = np.divmod(keys, every)
     return TermCounts(len(texts), of.astype(np.int32), terms.astype(np.int32), np.bincount(at, np.repeat(n, sizes[word]), len(keys)).astype(np.float32))
 
 
@@ -232,18 +255,22 @@ class ToxicityModel:
     index: ExampleIndex
     beta: np.ndarray
 
+    @cached_property
+    def words(self) -> Words:
+        return Words(self.numbers)
+
     def score(self, texts: list[str]) -> Iterator[tuple[float, list[tuple[float, int]]]]:
         """Each text's score and nearest examples."""
-        for found in count_terms(texts, self.numbers).parts():
+        for found in count_terms(texts, self.words).parts():
             near = self.index.nearest(found)
             yield from zip((1 / (1 + np.exp(-_evidence(self.index, found, near) @ self.beta))).tolist(), near)
 
 
 def _frequencies(batches: Iterable[pa.RecordBatch], numbers: Broadcast) -> Iterator[pa.RecordBatch]:
     """How many texts of this task hold each term; term -1 counts the texts."""
-    held, texts = np.zeros(len(numbers.value), np.int64), 0
+    held, texts, words = np.zeros(len(numbers.value), np.int64), 0, Words(numbers.value)
     for part in slices(batches, "text"):
-        held += np.bincount(count_terms(part.column("text").to_pylist(), numbers.value).terms, minlength=len(held))
+        held += np.bincount(count_terms(part.column("text").to_pylist(), words).terms, minlength=len(held))
         texts += part.num_rows
     terms = np.flatnonzero(held)
     yield pa.record_batch([pa.array(np.append(terms, -1)), pa.array(np.append(held[terms], texts))], ["term", "n"])
@@ -265,7 +292,8 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_i
     rows.sort(key=lambda r: (str(r.id), r.text, r.label))
     toxic = np.array([r.label for r in rows], np.int64)
     numbers = number_terms(r.text for r in rows)
-    found = TermCounts.joined([count_terms([r.text for r in rows[at : at + TEXTS]], numbers) for at in range(0, len(rows), TEXTS)])
+    words = Words(numbers)
+    found = TermCounts.joined([count_terms([r.text for r in rows[at : at + TEXTS]], words) for at in range(0, len(rows), TEXTS)])
     shared = docs.sparkSession.sparkContext.broadcast(numbers)
     held = texts.select("text").mapInArrow(partial(_frequencies, numbers=shared), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(len(numbers) + 1)  # the last one, -1, counts all texts

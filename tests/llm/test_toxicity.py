@@ -11,7 +11,7 @@ def test_nearest_equals_a_full_scan():
     pick = np.random.default_rng(4)
     texts = [" ".join(f"w{min(n, 299)}" for n in pick.zipf(1.3, pick.integers(0, 12)).tolist()) for _ in range(700)]
     numbers = tox.number_terms(texts)
-    weights, found = pick.uniform(1, 9, len(numbers)), tox.count_terms(texts, numbers)
+    weights, found = pick.uniform(1, 9, len(numbers)), tox.count_terms(texts, tox.Words(numbers))
     index = tox.ExampleIndex.build(weights, list(range(len(texts))), pick.integers(0, 2, len(texts)), found)
     assert 0 < len(index.most) < len(numbers)
     dense = np.zeros((len(texts), len(numbers)))
