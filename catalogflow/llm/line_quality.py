@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from catalogflow.llm.rows import slices
+from catalogflow.llm.rows import free_name, slices
 from catalogflow.llm.toxicity import fit_logistic
 
 EXAMPLES = 2_500  # of each label at most; the model is fitted on these rows
@@ -149,6 +149,8 @@ def score_quality(docs: DataFrame, model: QualityModel, text_col: str = "text",
     """``docs`` with a quality score from 0 to 1.
 
     Every row gets a score. Texts without a line that holds words, null ones
-    included, share the score that such texts have among the examples.
+    included, share the score that such texts have among the examples. Where ``docs``
+    has a column ``score_col``, :func:`free_name` says what the new one is called.
     """
+    score_col = free_name(docs, score_col)
     return docs.mapInArrow(partial(_scored, model=model, text=text_col, score=score_col), StructType(list(docs.schema.fields)).add(score_col, "double"))

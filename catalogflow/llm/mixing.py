@@ -10,6 +10,7 @@ are read for the sums and for the draw; the steps between work on the cells.
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Mapping
 
 from pyspark.sql import Column, DataFrame
@@ -18,6 +19,8 @@ from pyspark.sql import functions as F
 from catalogflow.config import materialize
 from catalogflow.llm.rows import free_name
 
+log = logging.getLogger(__name__)
+
 FLATTEN = 0.95
 TOLERANCE = 0.001
 SWEEPS = 50
@@ -48,9 +51,11 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float =
     """Weights of cells whose sums match the target share of every margin.
 
     ``cells`` has one column per margin and ``tokens``; each target has a value
-    of the margin and its ``share``. Returns the cells with ``weight``. Stops when
-    no margin is off by more than ``tolerance`` of its target, or after
-    ``sweeps``, as targets that the occurring cells can't meet never settle.
+    of the margin and its ``share``; cells with a value that has none are left out.
+    Returns the cells with ``weight``. Stops when no margin is off by more than
+    ``tolerance`` of its target. Targets that the occurring cells can't meet never
+    settle: after ``sweeps`` the last weights stand, and a warning says how far off
+    they are.
     """
     for margin, shares in targets.items():
         cells = cells.join(shares.select(margin, F.col("share").alias(f"{margin}_share")), margin)
@@ -64,7 +69,8 @@ def rake(cells: DataFrame, targets: Mapping[str, DataFrame], tolerance: float =
             cells = cells.join(sums, margin).withColumn("weight", F.col("weight") * F.col("factor")).drop("factor")
         cells = materialize(cells)
         if off <= tolerance:
-            break
+            return cells
+    log.warning("target shares are not met: a margin is still off by %.1f%% after %d sweeps", 100 * off, sweeps)
     return cells
 
 
@@ -79,8 +85,9 @@ def sampling_rates(docs: DataFrame, margins: Mapping[str, Column], text_col: str
 
     Returns one column per margin, ``tokens``, ``weight`` and ``probability``.
     Margins without given targets get :func:`flattened_shares`. A null value of
-    a margin is the value "". Cells without tokens are drawn like the others of
-    their margins would be at least: with the smallest probability.
+    a margin is the value "". A value without a target, or with a share of 0, is never
+    drawn. Cells without tokens don't count for any share and get the smallest
+    probability in use.
     """
     cells = materialize(_cells(docs, text_col, margins).groupBy(*margins).agg(F.sum("tokens").alias("tokens")))
     full = cells.where("tokens > 0")
@@ -89,13 +96,16 @@ def sampling_rates(docs: DataFrame, margins: Mapping[str, Column], text_col: str
     raked = materialize(raked.select(*margins, "weight", "factor"))
     ends = raked.agg(F.max("factor").alias("most"), F.min("factor").alias("fewest"))
     joined = cells.join(raked, list(margins), "left").crossJoin(F.broadcast(ends))
-    rate = F.coalesce(F.coalesce("factor", "fewest") / F.col("most"), F.lit(1.0))
+    factor = F.when(F.col("tokens") == 0, F.col("fewest")).otherwise(F.coalesce("factor", F.lit(0.0)))
+    rate = F.coalesce(factor / F.nullif("most", F.lit(0.0)), F.lit(1.0))
     return materialize(joined.select(*margins, "tokens", F.coalesce("weight", F.lit(0.0)).alias("weight"), rate.alias("probability")))
 
 
 def with_draws(docs: DataFrame, margins: Mapping[str, Column], id_col: str = "doc_id", text_col: str = "text", seed: int = SEED, targets: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """``docs`` with a struct column ``draw``: the margins, probability and ``sampled``.
 
+    Where ``docs`` has a column of that name, :func:`free_name` says what the new one is called.
+
     A document's draw depends on its id and the seed alone, so that a repeated
     row, a repeated run and a repeated task all decide alike. No rows give no rows.
     """
@@ -107,11 +117,11 @@ def with_draws(docs: DataFrame, margins: Mapping[str, Column], id_col: str = "do
     draw = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 11) / F.lit(float(1 << 53))
     return keyed.join(rates, list(names.values())).select(
         *[F.col(c) for c in docs.columns],
-        F.struct(*[F.col(n).alias(m) for m, n in names.items()], F.col(rate).alias("probability"), (draw < F.col(rate)).alias("sampled")).alias("draw"),
+        F.struct(*[F.col(n).alias(m) for m, n in names.items()], F.col(rate).alias("probability"), (draw < F.col(rate)).alias("sampled")).alias(free_name(docs, "draw")),
     )
 
 
 def sample_to_targets(docs: DataFrame, margins: Mapping[str, Column], id_col: str = "doc_id", text_col: str = "text", seed: int = SEED) -> DataFrame:
     """The documents that the draw keeps, with the columns of ``docs``."""
-    plain = docs.withColumnRenamed("draw", free_name(docs, "own_draw")) if "draw" in docs.columns else docs
-    return with_draws(plain, margins, id_col, text_col, seed).where("draw.sampled").drop("draw").toDF(*docs.columns)
+    draw = free_name(docs, "draw")
+    return with_draws(docs, margins, id_col, text_col, seed).where(F.col(draw)["sampled"]).drop(draw)

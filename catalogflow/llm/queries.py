@@ -13,6 +13,7 @@ from catalogflow.llm import exact_copies as exact
 from catalogflow.llm import filter_audit as audit
 from catalogflow.llm import personal_data as personal
 from catalogflow.llm import piece_counts as counts
+from catalogflow.llm.rows import free_name
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -52,7 +53,8 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
 
 def sampling_draws(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's chance to be drawn for the target mix, and the draw."""
-    return mixing.with_draws(_table(spark, folder, "documents"), mixing_margins()).select("doc_id", "draw.*")
+    docs = _table(spark, folder, "documents")
+    return mixing.with_draws(docs, mixing_margins()).select("doc_id", f"{free_name(docs, 'draw')}.*")
 
 
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:

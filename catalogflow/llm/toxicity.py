@@ -324,8 +324,11 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, text_col: str = "text"
     """``docs`` with a score from 0 to 1 and, if named, the examples behind it.
 
     Every row gets a score. Null and empty texts, and those that share no term
-    with any example, get the calibrated score of no evidence.
+    with any example, get the calibrated score of no evidence. Where ``docs`` has a
+    column of the same name, :func:`free_name` says what a new one is called.
     """
+    score_col = free_name(docs, score_col)
+    evidence_col = evidence_col and free_name(docs, evidence_col)
     schema = StructType(list(docs.schema.fields)).add(score_col, "double")
     if evidence_col:
         schema = schema.add(evidence_col, EVIDENCE)

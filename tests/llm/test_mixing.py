@@ -41,12 +41,23 @@ def test_odd_rows(spark):
     repeated = kept.where("doc_id = 3").count()
     assert repeated in (0, 2)
     assert mixing.sample_to_targets(docs.where("false"), margins()).count() == 0
-    draws = mixing.with_draws(docs.drop("draw"), margins())
-    assert draws.count() == 5
-    assert sorted(r.doc_id or 0 for r in draws.where("draw.sampled").collect()) == sorted(r.doc_id or 0 for r in kept.collect())
+    draws = mixing.with_draws(docs, margins())
+    assert draws.count() == 5 and {r.draw for r in draws.collect()} == {1}
+    assert sorted(r.doc_id or 0 for r in draws.where("_draw.sampled").collect()) == sorted(r.doc_id or 0 for r in kept.collect())
 
 
 def test_draws_follow_the_probabilities(spark):
     docs = spark.range(20_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"), F.when(F.col("id") % 4 == 0, "s").otherwise("t").alias("source"), F.lit("en").alias("lang"))
     found = mixing.with_draws(docs, margins()).groupBy("draw.probability").agg(F.avg(F.col("draw.sampled").cast("int")).alias("rate")).collect()
     assert all(abs(r.rate - r.probability) < 0.02 for r in found)
+
+
+def test_values_without_a_target_are_never_drawn(spark, caplog):
+    rows = [(i, "a b", "stu"[i % 3], "xy"[i % 3 == 0]) for i in range(90)] + [(99, "", "s", "x")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string")
+    goals = {"source": spark.createDataFrame([("s", 0.8), ("t", 0.2)], "source string, share double")}
+    rates = {(r.source, r.tokens): r.probability for r in mixing.sampling_rates(docs, {"source": F.col("source")}, targets=goals).collect()}
+    assert rates == {("s", 60): 1.0, ("t", 60): 0.25, ("u", 60): 0.0} and not caplog.records
+    unmet = goals | {"lang": spark.createDataFrame([("x", 0.9), ("y", 0.1)], "lang string, share double")}  # y is all of s
+    mixing.sampling_rates(docs, {"source": F.col("source"), "lang": F.col("lang")}, targets=unmet)
+    assert "not met" in caplog.text

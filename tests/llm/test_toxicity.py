@@ -70,3 +70,5 @@ def test_a_copy_of_an_example_is_judged_like_it(rows, spark):
 def test_without_examples_nothing_is_toxic_for_sure(rows, spark):
     model = tox.fit(rows((1, "a")), spark.createDataFrame([], "doc_id long, toxic int"), "toxic")
     assert tox.score_toxicity(rows((1, "a")), model).first().score == 0.5
+    scored = tox.score_toxicity(rows((1, "a")).withColumnRenamed("run", "score"), model).first()
+    assert (scored.score, scored._score) == (None, 0.5)
