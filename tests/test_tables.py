@@ -234,6 +234,12 @@ def test_validation(spark, case):
         [(len(status), passed, failed, warns)])
 
 
+def test_missing_outputs_where_there_are_some(spark):
+    folder = data_dir("sf0.001")
+    expected = rows(brute.validation(brute.load(folder))[0])
+    assert spark_rows(q.missing_outputs(spark, folder), ["lang", "file_name"]) == expected != Counter()
+
+
 def test_audits(spark, case):
     folder, t = case
     cur = brute.flatten_current(t)
