@@ -43,7 +43,6 @@ from catalogflow.operators import (
     translate,
     validate,
 )
-from catalogflow.plans.inputs import Inputs
 from catalogflow.plans.queries import ReplyInputs
 from catalogflow.sources import catalog_files, reports, versioned
 
