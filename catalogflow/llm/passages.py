@@ -6,15 +6,16 @@ smaller id. Texts are searched against an FM-index, cut into shards by content:
 1. Every window has an anchor, the five words in it with the smallest hash. Equal
    windows have equal anchors, so only stretches whose anchor occurs in several
    documents can repeat. They are a small part of a corpus.
-2. Stretches with the same anchor go to the same shard. Where they differ, the
-   shard indexes them in an FM-index: the Burrows-Wheeler transform of their words
-   in a wavelet matrix. Backward search gives the range of suffixes that start
-   with a window, and with it the smallest id that the window occurs in.
-3. An anchor may stand in more documents than a shard should hold, as that of a
-   very common passage does. Its windows are summed up one by one instead, which
+2. Stretches with the same anchor go to the same shard, which indexes the distinct
+   ones in an FM-index: the Burrows-Wheeler transform of their words in a wavelet
+   matrix. Backward search gives the range of suffixes that start with a window,
+   and with it the smallest id that the window occurs in.
+3. An anchor may occur more often than a shard should hold, as that of a very
+   common passage does. Its windows are summed up one by one instead, which
    spreads them over all tasks.
 
 Whole copies of earlier texts repeat from end to end and are left out of all this.
+The texts are shuffled once, by id; the search and the removal read the same shuffle.
 """
 
 from __future__ import annotations
@@ -35,7 +36,7 @@ from catalogflow.llm.rows import slices
 WINDOW = 13
 ANCHOR = 5
 SHARD = 20_000  # stretches in a shard, more or less
-CROWDED = 5_000  # documents with one anchor that a shard takes
+CROWDED = 5_000  # stretches of one anchor that a shard takes
 MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F], np.uint64)  # odd 64-bit constants
 
 
@@ -75,7 +76,8 @@ def _anchored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((keys, of))
         of, keys = of[order], keys[order]
         once = np.flatnonzero((np.diff(of, prepend=-1) != 0) | (np.diff(keys, prepend=0) != 0))
-        yield pa.record_batch([part.column("id").take(pa.array(of[once])), pa.array(keys[once])], ["id", "key"])
+        times = np.diff(once, append=len(of)).astype(np.int32)
+        yield pa.record_batch([part.column("id").take(pa.array(of[once])), pa.array(keys[once]), pa.array(times)], ["id", "key", "times"])
 
 
 def _stretches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, int, list[bytes], int, int, int]]:
@@ -106,15 +108,15 @@ def _rows(found: Iterator, kinds: dict[str, pa.DataType], make: Callable) -> Ite
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kinds = {"at": pa.int32(), "n": pa.int32(), "key": pa.int64(), "words": pa.binary()}
-    return _rows(_stretches(batches, "calm"), kinds, lambda words, a, n, key: [(a, n, key, b" ".join(words[a : a + n + WINDOW - 1]))])
+    kinds = {"at": pa.int32(), "key": pa.int64(), "words": pa.binary()}
+    return _rows(_stretches(batches, "calm"), kinds, lambda words, a, n, key: [(a, key, b" ".join(words[a : a + n + WINDOW - 1]))])
 
 
 def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def each(words: list[bytes], a: int, n: int, key: int) -> list[tuple]:
-        return [(i, b" ".join(words[i : i + WINDOW])) for i in range(a, a + n)]
+        return [(i, sha256(b" ".join(words[i : i + WINDOW])).digest()) for i in range(a, a + n)]
 
-    return _rows(_stretches(batches, "crowded"), {"at": pa.int32(), "words": pa.binary()}, each)
+    return _rows(_stretches(batches, "crowded"), {"at": pa.int32(), "window": pa.binary()}, each)
 
 
 class WaveletMatrix:
@@ -190,24 +192,23 @@ def least_ids(stretches: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
 
 def _searched(shard: pa.Table) -> pa.Table:
     """Spans of words that stand in a text of smaller id, of the stretches of one shard."""
-    at, n, ids = (shard.column(c).to_numpy() for c in ("at", "n", "id"))
+    at, ids = (shard.column(c).to_numpy() for c in ("at", "id"))
     coded = shard.column("words").combine_chunks().dictionary_encode()
     piece = coded.indices.to_numpy()
     first = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
     np.minimum.at(first, piece, ids)
-    key = np.zeros(len(first), np.int64)
-    key[piece] = shard.column("key").to_numpy()
-    _, back, alike = np.unique(key, return_inverse=True, return_counts=True)
-    varied = np.flatnonzero(alike[back] > 1)  # the others have nothing to be compared with
-    later = np.flatnonzero(ids > first[piece])
-    found = [(later, at[later], at[later] + n[later] + WINDOW - 1)]
-    if len(varied):
-        early = dict(zip(varied.tolist(), least_ids([coded.dictionary[i].as_py() for i in varied.tolist()], first[varied])))
-        for i in np.flatnonzero((ids == first[piece]) & np.isin(piece, varied)).tolist():
-            starts = at[i] + np.flatnonzero(early[piece[i]] < ids[i])
-            if len(starts):
-                found.append((np.full(len(starts), i), starts, starts + WINDOW))
-    of, start, end = (np.concatenate(x) for x in zip(*found))
+    early = least_ids(coded.dictionary.to_pylist(), first)
+    sizes = np.fromiter(map(len, early), np.int64, len(early))
+    starts = np.cumsum(sizes) - sizes
+    n = sizes[piece]
+    of = np.repeat(np.arange(len(piece)), n)  # every window of every occurrence
+    place = np.arange(len(of)) - np.repeat(np.cumsum(n) - n, n)
+    late = np.concatenate(early)[starts[piece][of] + place] < ids[of]
+    of, place = of[late], place[late]
+    new = np.flatnonzero((np.diff(of, prepend=-1) != 0) | (np.diff(place, prepend=-1) != 1))  # neighbours make one span
+    start = at[of[new]] + place[new]
+    end = start + np.diff(new, append=len(of)) + WINDOW - 1
+    of = of[new]
     return pa.table({"id": ids[of], "row": shard.column("row").to_numpy()[of], "start": start.astype(np.int32), "end": end.astype(np.int32)})
 
 
@@ -231,30 +232,34 @@ def _removed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def whole_copies(rows: DataFrame) -> DataFrame:
     """Rows (id, row, copy): whether an earlier document has the same whole text."""
-    known = materialize(rows.where("id is not null").select("id", "row", F.sha2("text", 256).alias("digest")))
+    known = materialize(rows.select("id", "row", F.unhex(F.sha2("text", 256)).alias("digest")))
     least = known.groupBy("digest").agg(F.min("id").alias("least"))
     return materialize(known.join(least, "digest").select("id", "row", (F.col("id") > F.col("least")).alias("copy")).distinct())
 
 
-def repeated_spans(rows: DataFrame) -> DataFrame:
-    """Spans of words (id, row, start, end) that stand in an earlier document."""
+def shared_anchors(texts: DataFrame) -> DataFrame:
+    """Anchors of every text (id, calm, crowded) that other documents have too."""
+    each = texts.select("id", "text").mapInArrow(_anchored, "id long, key long, times int")
+    held = each.groupBy("key").agg(F.count("*").alias("held"), F.sum("times").alias("times")).where("held > 1")
+    held = held.select("key", (F.col("times") > CROWDED).alias("crowded")).join(each.select("id", "key"), "key")
+    return held.groupBy("id").agg(*[F.collect_set(F.when(F.col("crowded") == c, F.col("key"))).alias(n) for n, c in (("calm", False), ("crowded", True))])
+
+
+def repeated_spans(rows: DataFrame, texts: DataFrame) -> DataFrame:
+    """Spans of words (id, row, start, end) that stand in an earlier document.
+
+    ``texts`` holds ``rows`` partitioned by id, as the caller reads them too.
+    """
     copies = whole_copies(rows)
-    each = rows.where("id is not null").select("id", "text").mapInArrow(_anchored, "id long, key long")
-    held = each.groupBy("key").agg(F.count("*").alias("held")).where("held > 1").select("key", (F.col("held") > CROWDED).alias("crowded"))
-    held = held.join(each, "key").groupBy("id").agg(*[F.collect_set(F.when(F.col("crowded") == c, F.col("key"))).alias(n) for n, c in (("calm", False), ("crowded", True))])
-    shared = materialize(held.join(copies.where("not copy").select("id").distinct(), "id", "left_semi"))  # keys of one text each
+    shared = materialize(shared_anchors(rows).join(copies.where("not copy").select("id").distinct(), "id", "left_semi"))  # keys of one text each
 
-    cut = rows.join(shared.where("size(calm) > 0"), "id").select("row", "id", "text", "calm").mapInArrow(_cut, "row long, id long, at int, n int, key long, words binary")
+    cut = texts.join(shared.where("size(calm) > 0"), "id").select("row", "id", "text", "calm").mapInArrow(_cut, "row long, id long, at int, key long, words binary")
     shards = 1 + (shared.agg(F.sum(F.size("calm"))).first()[0] or 0) // SHARD
     found = cut.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))).groupBy("shard").applyInArrow(_searched, "id long, row long, start int, end int")
 
-    dense = shared.where("size(crowded) > 0")
-    if not dense.isEmpty():
-        windows = rows.join(dense, "id").select("row", "id", "text", "crowded").mapInArrow(_windows, "row long, id long, at int, words binary")
-        windows = materialize(windows.select("row", "id", "at", F.sha2("words", 256).alias("window")))
-        least = windows.groupBy("window").agg(F.min("id").alias("least"))
-        late = materialize(windows.join(least, "window").where("id > least"))  # on its own, so that a common window's rows can be split
-        found = found.union(late.select("id", "row", F.col("at").alias("start"), (F.col("at") + WINDOW).alias("end")))
+    windows = texts.join(shared.where("size(crowded) > 0"), "id").select("row", "id", "text", "crowded").mapInArrow(_windows, "row long, id long, at int, window binary")
+    late = windows.join(windows.groupBy("window").agg(F.min("id").alias("least")), "window").where("id > least")
+    found = found.union(late.select("id", "row", F.col("at").alias("start"), (F.col("at") + WINDOW).alias("end")))
     return found.union(copies.where("copy").select("id", "row", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end")))
 
 
@@ -268,6 +273,9 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     """
     text = F.coalesce(F.col(text_col), F.lit(""))
     rows = docs.select(F.xxhash64(F.col(id_col), text).alias("row"), F.col(id_col).cast("long").alias("id"), text.alias("text"))
-    spans = repeated_spans(rows).groupBy("id").agg(F.collect_list(F.struct("row", "start", "end")).alias("repeats"))  # of one text each
-    joined = rows.join(spans, "id", "left").select("row", "id", "text", "repeats")
-    return joined.mapInArrow(_removed, "id long, n_words long, n_removed long, kept_sha256 string, kept string").withColumnRenamed("id", id_col)
+    known = rows.where("id is not null")
+    texts = known.repartition("id")
+    spans = repeated_spans(known, texts).groupBy("id").agg(F.collect_list(F.struct("row", "start", "end")).alias("repeats"))  # of one text each
+    joined = texts.join(spans, "id", "left").select("row", "id", "text", "repeats")
+    whole = rows.where("id is null").withColumn("repeats", F.lit(None).cast(joined.schema["repeats"].dataType))
+    return joined.union(whole).mapInArrow(_removed, "id long, n_words long, n_removed long, kept_sha256 string, kept string").withColumnRenamed("id", id_col)
