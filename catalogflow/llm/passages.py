@@ -10,7 +10,7 @@ smaller id. Texts are searched against an FM-index, cut into shards by content:
    ones in an FM-index: the Burrows-Wheeler transform of their words in a wavelet
    matrix. Backward search gives the range of suffixes that start with a window,
    and with it the smallest id that the window occurs in.
-3. An anchor may occur more often than a shard should hold, as that of a very
+3. An anchor may stand in more documents than a shard should hold, as that of a very
    common passage does. Its windows are summed up one by one instead, which
    spreads them over all tasks.
 
@@ -36,7 +36,7 @@ from catalogflow.llm.rows import slices
 WINDOW = 13
 ANCHOR = 5
 SHARD = 20_000  # stretches in a shard, more or less
-CROWDED = 5_000  # stretches of one anchor that a shard takes
+CROWDED = 5_000  # documents with one anchor that a shard takes
 MIX = np.array([0x9E3779B97F4A7C15, 0xBF58476D1CE4E5B9, 0x94D049BB133111EB, 0xD6E8FEB86659FD93, 0xC2B2AE3D27D4EB4F], np.uint64)  # odd 64-bit constants
 
 
@@ -76,47 +76,45 @@ def _anchored(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         order = np.lexsort((keys, of))
         of, keys = of[order], keys[order]
         once = np.flatnonzero((np.diff(of, prepend=-1) != 0) | (np.diff(keys, prepend=0) != 0))
-        times = np.diff(once, append=len(of)).astype(np.int32)
-        yield pa.record_batch([part.column("id").take(pa.array(of[once])), pa.array(keys[once]), pa.array(times)], ["id", "key", "times"])
+        yield pa.record_batch([part.column("id").take(pa.array(of[once])), pa.array(keys[once])], ["id", "key"])
 
 
-def _stretches(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[pa.RecordBatch, int, list[bytes], int, int, int]]:
-    """Texts with each stretch (first window, windows, anchor) whose anchor is in a column."""
+def _placed(batches: Iterable[pa.RecordBatch], column: str, kinds: dict[str, pa.DataType], cut: Callable) -> Iterator[pa.RecordBatch]:
+    """What ``cut`` makes of the stretches whose anchor is in ``column``, once a text.
+
+    ``cut`` takes the words, first window, number of windows and anchor of a stretch
+    and gives pairs of a place and values. Equal values of a text share one row, with
+    all their places, so that a line repeated within a text costs no more rows.
+    """
     for part in slices(batches, "text"):
         texts = _words(part)
         of, starts, n, keys = anchors(texts)
         bounds = np.searchsorted(of, np.arange(len(texts) + 1))
+        owners, places, values = [], [], []
         for i, words in enumerate(texts):
             wanted = np.isin(keys[bounds[i] : bounds[i + 1]], part.column(column)[i].values.to_numpy())
+            found = {}
             for j in (bounds[i] + np.flatnonzero(wanted)).tolist():
-                yield part, i, words, int(starts[j]), int(n[j]), int(keys[j])
-        yield part, -1, [], 0, 0, 0  # the end of a slice
-
-
-def _rows(found: Iterator, kinds: dict[str, pa.DataType], make: Callable) -> Iterator[pa.RecordBatch]:
-    """Batches of row and id with what ``make`` lists for each stretch."""
-    of, out = [], []
-    for part, i, *stretch in found:
-        if i >= 0:
-            new = make(*stretch)
-            out += new
-            of += [i] * len(new)
-            continue
-        ids = [part.column(c).take(pa.array(of, pa.int64())) for c in ("row", "id")]
-        yield pa.record_batch([*ids, *(pa.array([x[c] for x in out], kind) for c, kind in enumerate(kinds.values()))], ["row", "id", *kinds])
-        of, out = [], []
+                for at, value in cut(words, int(starts[j]), int(n[j]), int(keys[j])):
+                    found.setdefault(value, []).append(at)
+            owners += [i] * len(found)
+            places += found.values()
+            values += found
+        ids = [part.column(c).take(pa.array(owners, pa.int64())) for c in ("row", "id")]
+        made = [pa.array([v[c] for v in values], kind) for c, kind in enumerate(kinds.values())]
+        yield pa.record_batch([*ids, pa.array(places, pa.list_(pa.int32())), *made], ["row", "id", "at", *kinds])
 
 
 def _cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    kinds = {"at": pa.int32(), "key": pa.int64(), "words": pa.binary()}
-    return _rows(_stretches(batches, "calm"), kinds, lambda words, a, n, key: [(a, key, b" ".join(words[a : a + n + WINDOW - 1]))])
+    kinds = {"key": pa.int64(), "words": pa.binary()}
+    return _placed(batches, "calm", kinds, lambda words, a, n, key: [(a, (key, b" ".join(words[a : a + n + WINDOW - 1])))])
 
 
 def _windows(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     def each(words: list[bytes], a: int, n: int, key: int) -> list[tuple]:
-        return [(i, sha256(b" ".join(words[i : i + WINDOW])).digest()) for i in range(a, a + n)]
+        return [(i, (sha256(b" ".join(words[i : i + WINDOW])).digest(),)) for i in range(a, a + n)]
 
-    return _rows(_stretches(batches, "crowded"), {"at": pa.int32(), "window": pa.binary()}, each)
+    return _placed(batches, "crowded", {"window": pa.binary()}, each)
 
 
 class WaveletMatrix:
@@ -148,29 +146,37 @@ class WaveletMatrix:
 
 
 class FmIndex:
-    """An FM-index over sequences of symbols from 1 up; zero ends each sequence."""
+    """An FM-index over sequences of symbols from 1 up; zero ends each sequence.
+
+    Suffixes are sorted by their first ``longest`` symbols at least, which is all
+    that a search for up to ``longest`` symbols needs.
+    """
 
     def __init__(self, text: np.ndarray, longest: int) -> None:
-        ends = np.cumsum(text == 0)
-        # each end is a symbol of its own, so that suffixes differ within one sequence
-        rank = np.where(text == 0, ends - 1, text + ends[-1])
-        span = 1
-        while span <= longest:
-            after = np.concatenate([rank[span:], np.full(min(span, len(rank)), -1)])[: len(rank)]
-            order = np.lexsort((after, rank))
-            new = np.concatenate([[0], np.cumsum((np.diff(rank[order]) != 0) | (np.diff(after[order]) != 0))])
-            rank = np.empty_like(rank)
-            rank[order] = new
+        rank, span = text, 1
+        self.suffixes = np.argsort(rank)
+        while span < longest:
+            pair = rank * (len(text) + 1)  # ranks are at most the length of the text
+            pair[:-span] += rank[span:]
+            self.suffixes = np.argsort(pair)
+            rank = np.empty_like(pair)
+            rank[self.suffixes] = np.cumsum(np.diff(pair[self.suffixes], prepend=-1) != 0)
             span *= 2
-        self.suffixes = np.argsort(rank, kind="stable")
         self.tree = WaveletMatrix(text[self.suffixes - 1])
         self.first = np.concatenate([[0], np.cumsum(np.bincount(text))])
 
     def ranges(self, windows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Where the suffixes that start with each row of symbols lie."""
+        """Where the suffixes that start with each row of symbols lie.
+
+        A search ends early when one suffix or none is left. Its range then is that of
+        the symbols read so far, which still lies in the only sequence they occur in.
+        """
         low, high = np.zeros(len(windows), np.int64), np.full(len(windows), len(self.suffixes))
+        open_ = np.arange(len(windows))
         for symbols in windows.T[::-1]:
-            low, high = (self.first[symbols] + self.tree.rank(symbols, x) for x in (low, high))
+            wanted = symbols[open_]
+            low[open_], high[open_] = (self.first[wanted] + self.tree.rank(wanted, x[open_]) for x in (low, high))
+            open_ = open_[high[open_] - low[open_] > 1]
         return low, high
 
 
@@ -180,19 +186,22 @@ def least_ids(stretches: list[bytes], ids: np.ndarray) -> list[np.ndarray]:
     number = {w: i for i, w in enumerate(sorted(set().union(*split)), 1)}
     text = np.array([x for words in split for x in (*map(number.__getitem__, words), 0)], np.int64)
     of = np.cumsum(text == 0) - (text == 0)
-    index = FmIndex(text, max(map(len, split)) + 1)
+    index = FmIndex(text, WINDOW)
     views = np.lib.stride_tricks.sliding_window_view(text, WINDOW)
     starts = np.flatnonzero((views != 0).all(axis=1))
     low, high = index.ranges(views[starts])
-    low, one, back = np.unique(low, return_index=True, return_inverse=True)
     owners = np.append(ids[of[index.suffixes]], np.iinfo(np.int64).max)
-    least = np.minimum.reduceat(owners, np.column_stack([low, high[one]]).ravel())[::2]
-    return np.split(least[back], np.flatnonzero(np.diff(of[starts])) + 1)
+    least = owners[low]
+    shared = np.flatnonzero(high - low > 1)
+    if len(shared):
+        begin, one, back = np.unique(low[shared], return_index=True, return_inverse=True)
+        least[shared] = np.minimum.reduceat(owners, np.column_stack([begin, high[shared][one]]).ravel())[::2][back]
+    return np.split(least, np.flatnonzero(np.diff(of[starts])) + 1)
 
 
 def _searched(shard: pa.Table) -> pa.Table:
     """Spans of words that stand in a text of smaller id, of the stretches of one shard."""
-    at, ids = (shard.column(c).to_numpy() for c in ("at", "id"))
+    ids = shard.column("id").to_numpy()
     coded = shard.column("words").combine_chunks().dictionary_encode()
     piece = coded.indices.to_numpy()
     first = np.full(len(coded.dictionary), np.iinfo(np.int64).max)
@@ -206,10 +215,11 @@ def _searched(shard: pa.Table) -> pa.Table:
     late = np.concatenate(early)[starts[piece][of] + place] < ids[of]
     of, place = of[late], place[late]
     new = np.flatnonzero((np.diff(of, prepend=-1) != 0) | (np.diff(place, prepend=-1) != 1))  # neighbours make one span
-    start = at[of[new]] + place[new]
-    end = start + np.diff(new, append=len(of)) + WINDOW - 1
-    of = of[new]
-    return pa.table({"id": ids[of], "row": shard.column("row").to_numpy()[of], "start": start.astype(np.int32), "end": end.astype(np.int32)})
+    size = np.diff(new, append=len(of)) + WINDOW - 1
+    at = shard.column("at").combine_chunks().take(pa.array(of[new]))
+    places = at.flatten().to_numpy() + np.repeat(place[new], at.value_lengths().to_numpy())
+    starts = pa.ListArray.from_arrays(at.offsets, pa.array(places.astype(np.int32)))
+    return pa.table({"id": ids[of[new]], "row": shard.column("row").to_numpy()[of[new]], "starts": starts, "size": size.astype(np.int32)})
 
 
 def _removed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -220,8 +230,9 @@ def _removed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             change = np.zeros(len(words) + 1, np.int64)
             for r in repeats or []:
                 if r["row"] == row and len(words) >= WINDOW:
-                    change[r["start"]] += 1
-                    change[min(r["end"], len(words))] -= 1
+                    for start in r["starts"]:
+                        change[start] += 1
+                        change[min(start + r["size"], len(words))] -= 1
             kept = [w for w, covered in zip(words, np.cumsum(change).tolist()) if not covered] if repeats else words
             texts.append(b" ".join(kept))
             sizes.append(len(words))
@@ -237,30 +248,29 @@ def whole_copies(rows: DataFrame) -> DataFrame:
     return materialize(known.join(least, "digest").select("id", "row", (F.col("id") > F.col("least")).alias("copy")).distinct())
 
 
-def shared_anchors(texts: DataFrame) -> DataFrame:
+def shared_anchors(rows: DataFrame) -> DataFrame:
     """Anchors of every text (id, calm, crowded) that other documents have too."""
-    each = texts.select("id", "text").mapInArrow(_anchored, "id long, key long, times int")
-    held = each.groupBy("key").agg(F.count("*").alias("held"), F.sum("times").alias("times")).where("held > 1")
-    held = held.select("key", (F.col("times") > CROWDED).alias("crowded")).join(each.select("id", "key"), "key")
-    return held.groupBy("id").agg(*[F.collect_set(F.when(F.col("crowded") == c, F.col("key"))).alias(n) for n, c in (("calm", False), ("crowded", True))])
+    each = rows.select("id", "text").mapInArrow(_anchored, "id long, key long")
+    held = each.groupBy("key").agg(F.count("*").alias("held")).where("held > 1").select("key", (F.col("held") > CROWDED).alias("crowded"))
+    return held.join(each, "key").groupBy("id").agg(*[F.collect_set(F.when(F.col("crowded") == c, F.col("key"))).alias(n) for n, c in (("calm", False), ("crowded", True))])
 
 
 def repeated_spans(rows: DataFrame, texts: DataFrame) -> DataFrame:
-    """Spans of words (id, row, start, end) that stand in an earlier document.
+    """Spans of ``size`` words (id, row, starts, size) that stand in an earlier document.
 
     ``texts`` holds ``rows`` partitioned by id, as the caller reads them too.
     """
     copies = whole_copies(rows)
     shared = materialize(shared_anchors(rows).join(copies.where("not copy").select("id").distinct(), "id", "left_semi"))  # keys of one text each
 
-    cut = texts.join(shared.where("size(calm) > 0"), "id").select("row", "id", "text", "calm").mapInArrow(_cut, "row long, id long, at int, key long, words binary")
+    cut = texts.join(shared.where("size(calm) > 0"), "id").select("row", "id", "text", "calm").mapInArrow(_cut, "row long, id long, at array<int>, key long, words binary")
     shards = 1 + (shared.agg(F.sum(F.size("calm"))).first()[0] or 0) // SHARD
-    found = cut.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))).groupBy("shard").applyInArrow(_searched, "id long, row long, start int, end int")
+    found = cut.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))).groupBy("shard").applyInArrow(_searched, "id long, row long, starts array<int>, size int")
 
-    windows = texts.join(shared.where("size(crowded) > 0"), "id").select("row", "id", "text", "crowded").mapInArrow(_windows, "row long, id long, at int, window binary")
+    windows = texts.join(shared.where("size(crowded) > 0"), "id").select("row", "id", "text", "crowded").mapInArrow(_windows, "row long, id long, at array<int>, window binary")
     late = windows.join(windows.groupBy("window").agg(F.min("id").alias("least")), "window").where("id > least")
-    found = found.union(late.select("id", "row", F.col("at").alias("start"), (F.col("at") + WINDOW).alias("end")))
-    return found.union(copies.where("copy").select("id", "row", F.lit(0).alias("start"), F.lit(2**31 - 1).alias("end")))
+    found = found.union(late.select("id", "row", F.col("at").alias("starts"), F.lit(WINDOW).alias("size")))
+    return found.union(copies.where("copy").select("id", "row", F.array(F.lit(0)).alias("starts"), F.lit(2**31 - 1).alias("size")))
 
 
 def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -275,7 +285,7 @@ def without_repeats(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     rows = docs.select(F.xxhash64(F.col(id_col), text).alias("row"), F.col(id_col).cast("long").alias("id"), text.alias("text"))
     known = rows.where("id is not null")
     texts = known.repartition("id")
-    spans = repeated_spans(known, texts).groupBy("id").agg(F.collect_list(F.struct("row", "start", "end")).alias("repeats"))  # of one text each
+    spans = repeated_spans(known, texts).groupBy("id").agg(F.collect_list(F.struct("row", "starts", "size")).alias("repeats"))  # of one text each
     joined = texts.join(spans, "id", "left").select("row", "id", "text", "repeats")
     whole = rows.where("id is null").withColumn("repeats", F.lit(None).cast(joined.schema["repeats"].dataType))
     return joined.union(whole).mapInArrow(_removed, "id long, n_words long, n_removed long, kept_sha256 string, kept string").withColumnRenamed("id", id_col)
