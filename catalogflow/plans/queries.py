@@ -18,10 +18,12 @@ from catalogflow.config import materialize
 from catalogflow.operators import (
     audits,
     batching,
+    catalog,
     diff,
     glossary,
     history,
     languages,
+    memory,
     quality,
     replies,
     revisions,
@@ -156,6 +158,13 @@ def glossary_top(spark: SparkSession, folder: str) -> DataFrame:
     return glossary.glossary_top(glossary_pairs(spark, folder))
 
 
+def translation_memory(spark: SparkSession, folder: str) -> DataFrame:
+    """The closest text already translated, for each string to translate and language."""
+    inputs = Inputs(spark, folder)
+    work = materialize(quality.clean_work(inputs.work).select("file_name", "key", "value"))
+    return memory.translation_memory(work, catalog.string_leaves(inputs.prev), inputs.raw_targets)
+
+
 # Replies and validation ----------------------------------------------------------
 
 class ReplyInputs(Inputs):
