@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from catalogflow import schemas
 from catalogflow.config import fresh_dir, job_dir, materialize
-from catalogflow.operators import batching, diff, glossary, merge, quality, requests, translate, validate
+from catalogflow.operators import batching, catalog, diff, glossary, merge, quality, requests, terms, translate, validate
 from catalogflow.plans import sync
 from catalogflow.plans.queries import DEFAULT_BACKFILL_LANG, ReplyInputs
 from catalogflow.sources import reports, tables, versioned
@@ -174,3 +174,11 @@ def company_glossary(spark: SparkSession, folder: str) -> DataFrame:
         glossary.company_glossary(inputs.curr_strings, inputs.raw_targets), job_dir(spark, "glossary")
     )
     return spark.read.parquet(path)
+
+
+def term_translations(spark: SparkSession, folder: str) -> DataFrame:
+    """How recurring words and phrases are translated, written as the next version of the ``terms`` table."""
+    inputs = ReplyInputs(spark, folder)
+    pairs = terms.text_pairs(catalog.string_leaves(inputs.prev), inputs.raw_targets, inputs.labels)
+    _, path = versioned.write_version(terms.term_translations(pairs), job_dir(spark, "terms"))
+    return spark.read.parquet(path)
