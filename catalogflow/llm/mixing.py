@@ -21,7 +21,7 @@ from catalogflow.llm.rows import free_name
 
 log = logging.getLogger(__name__)
 
-FLATTEN = 0.95
+FLATTEN = 0.7
 TOLERANCE = 0.001
 SWEEPS = 50
 SEED = 17
@@ -41,7 +41,8 @@ def text_topic(text: Column) -> Column:
 def flattened_shares(cells: DataFrame, margin: str, flatten: float = FLATTEN) -> DataFrame:
     """Target shares (margin, share) in proportion to ``tokens ** flatten``.
 
-    1 keeps the corpus's own shares and 0 makes all values equal.
+    1 keeps the corpus's own shares and 0 makes all values equal. The usual 0.7 gives a
+    value with a hundredth of the tokens about four times its share beside one large value.
     """
     sizes = cells.groupBy(margin).agg(F.pow(F.sum("tokens"), F.lit(flatten)).alias("size"))
     return sizes.crossJoin(F.broadcast(sizes.agg(F.sum("size").alias("total")))).select(margin, (F.col("size") / F.col("total")).alias("share"))
@@ -83,7 +84,9 @@ def _cells(docs: DataFrame, text_col: str, margins: Mapping[str, Column]) -> Dat
 def sampling_rates(docs: DataFrame, margins: Mapping[str, Column], text_col: str = "text", targets: Mapping[str, DataFrame] | None = None) -> DataFrame:
     """The probability with which to draw the documents of each cell.
 
-    Returns one column per margin, ``tokens``, ``weight`` and ``probability``.
+    Returns one column per margin, ``tokens``, ``weight``, ``probability`` and
+    ``epochs``: how often to take each document, on average, for a sample with as many
+    tokens as the documents that can be drawn.
     Margins without given targets get :func:`flattened_shares`. A null value of
     a margin is the value "". A value without a target, or with a share of 0, is never
     drawn. Cells without tokens don't count for any share and get the smallest
@@ -93,31 +96,36 @@ def sampling_rates(docs: DataFrame, margins: Mapping[str, Column], text_col: str
     full = cells.where("tokens > 0")
     goals = {m: (targets or {}).get(m) or materialize(flattened_shares(full, m)) for m in margins}
     raked = rake(full, goals).withColumn("factor", F.col("weight") / F.col("tokens"))
-    raked = materialize(raked.select(*margins, "weight", "factor"))
-    ends = raked.agg(F.max("factor").alias("most"), F.min("factor").alias("fewest"))
-    joined = cells.join(raked, list(margins), "left").crossJoin(F.broadcast(ends))
+    raked = materialize(raked.select(*margins, "tokens", "weight", "factor"))
+    ends = raked.agg(F.max("factor").alias("most"), F.min("factor").alias("fewest"), F.sum(F.when(F.col("factor") > 0, F.col("tokens"))).alias("all_tokens"), F.sum("weight").alias("all_weight"))
+    joined = cells.join(raked.drop("tokens"), list(margins), "left").crossJoin(F.broadcast(ends))
     factor = F.when(F.col("tokens") == 0, F.col("fewest")).otherwise(F.coalesce("factor", F.lit(0.0)))
     rate = F.coalesce(factor / F.nullif("most", F.lit(0.0)), F.lit(1.0))
-    return materialize(joined.select(*margins, "tokens", F.coalesce("weight", F.lit(0.0)).alias("weight"), rate.alias("probability")))
+    epochs = F.coalesce(factor * F.col("all_tokens") / F.nullif("all_weight", F.lit(0.0)), F.lit(1.0))
+    return materialize(joined.select(*margins, "tokens", F.coalesce("weight", F.lit(0.0)).alias("weight"), rate.alias("probability"), epochs.alias("epochs")))
 
 
 def with_draws(docs: DataFrame, margins: Mapping[str, Column], id_col: str = "doc_id", text_col: str = "text", seed: int = SEED, targets: Mapping[str, DataFrame] | None = None) -> DataFrame:
-    """``docs`` with a struct column ``draw``: the margins, probability and ``sampled``.
+    """``docs`` with a struct column ``draw``: the margins, probability, ``sampled`` and ``copies``.
 
     Where ``docs`` has a column of that name, :func:`free_name` says what the new one is called.
 
     A document's draw depends on its id and the seed alone, so that a repeated
     row, a repeated run and a repeated task all decide alike. No rows give no rows.
+    ``copies`` says how often to take it where scarce documents may repeat.
     """
     rates = sampling_rates(docs, margins, text_col, targets)
     names = {m: free_name(docs, f"of_{m}") for m in margins}
-    rate = free_name(docs, "rate")
-    rates = rates.select(*[F.col(m).alias(n) for m, n in names.items()], F.col("probability").alias(rate))
+    rate, epochs = free_name(docs, "rate"), free_name(docs, "epochs")
+    rates = rates.select(*[F.col(m).alias(n) for m, n in names.items()], F.col("probability").alias(rate), F.col("epochs").alias(epochs))
     keyed = docs.select("*", *[F.coalesce(value.cast("string"), F.lit("")).alias(names[m]) for m, value in margins.items()])
     draw = F.shiftrightunsigned(F.xxhash64(F.col(id_col), F.lit(seed)), 11) / F.lit(float(1 << 53))
     return keyed.join(rates, list(names.values())).select(
         *[F.col(c) for c in docs.columns],
-        F.struct(*[F.col(n).alias(m) for m, n in names.items()], F.col(rate).alias("probability"), (draw < F.col(rate)).alias("sampled")).alias(free_name(docs, "draw")),
+        F.struct(
+            *[F.col(n).alias(m) for m, n in names.items()], F.col(rate).alias("probability"),
+            (draw < F.col(rate)).alias("sampled"), F.ceil(F.col(epochs) - draw).cast("int").alias("copies"),
+        ).alias(free_name(docs, "draw")),
     )
 
 
@@ -125,3 +133,13 @@ def sample_to_targets(docs: DataFrame, margins: Mapping[str, Column], id_col: st
     """The documents that the draw keeps, with the columns of ``docs``."""
     draw = free_name(docs, "draw")
     return with_draws(docs, margins, id_col, text_col, seed).where(F.col(draw)["sampled"]).drop(draw)
+
+
+def repeat_to_targets(docs: DataFrame, margins: Mapping[str, Column], id_col: str = "doc_id", text_col: str = "text", seed: int = SEED) -> DataFrame:
+    """A sample at the target shares that has about as many tokens as ``docs``.
+
+    Documents of scarce kinds come several times; only plentiful kinds lose documents.
+    """
+    draw, copy = free_name(docs, "draw"), free_name(docs, "copy")
+    drawn = with_draws(docs, margins, id_col, text_col, seed)
+    return drawn.withColumn(copy, F.explode(F.array_repeat(F.lit(1), F.col(draw)["copies"]))).select(docs.columns)

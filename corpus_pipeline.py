@@ -30,8 +30,8 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> Da
 
 
 def mixed(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Sample documents to the target shares of source, language and topic."""
-    return mixing.sample_to_targets(docs, queries.mixing_margins())
+    """Bring documents to the target shares of source, language and topic; scarce ones repeat."""
+    return mixing.repeat_to_targets(docs, queries.mixing_margins())
 
 
 def encoded(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -61,3 +61,12 @@ def test_values_without_a_target_are_never_drawn(spark, caplog):
     unmet = goals | {"lang": spark.createDataFrame([("x", 0.9), ("y", 0.1)], "lang string, share double")}  # y is all of s
     mixing.sampling_rates(docs, {"source": F.col("source"), "lang": F.col("lang")}, targets=unmet)
     assert "not met" in caplog.text
+
+
+def test_scarce_documents_gain_and_the_corpus_keeps_its_size(spark):
+    docs = spark.range(10_000).select(F.col("id").alias("doc_id"), F.lit("a b").alias("text"), F.when(F.col("id") % 20 == 0, "s").otherwise("t").alias("source"), F.lit("en").alias("lang"))
+    mixed = mixing.repeat_to_targets(docs, margins())
+    assert mixed.columns == docs.columns
+    found = {r.source: r["count"] for r in mixed.groupBy("source").count().collect()}
+    assert abs(sum(found.values()) - 10_000) < 300
+    assert found["s"] > 2 * 500  # a twentieth of the documents
