@@ -42,6 +42,7 @@ BLOCK = 64
 FREQUENT = 1 / 16  # share of examples from which on a term is kept in blocks
 KEPT_WORDS = 400_000  # whose terms a task keeps; then it starts afresh
 TEXTS = 256  # compared with the examples at once
+PART_BYTES = 1 << 20  # of text whose terms are counted at once, which takes many times as much memory
 EVIDENCE = ArrayType(StructType().add("example", "string").add("cosine", "double").add("label", "integer"))
 WORD = re.compile(r"\w+")
 
@@ -269,7 +270,7 @@ class ToxicityModel:
 def _frequencies(batches: Iterable[pa.RecordBatch], numbers: Broadcast) -> Iterator[pa.RecordBatch]:
     """How many texts of this task hold each term; term -1 counts the texts."""
     held, texts, words = np.zeros(len(numbers.value), np.int64), 0, Words(numbers.value)
-    for part in slices(batches, "text"):
+    for part in slices(batches, "text", PART_BYTES):
         held += np.bincount(count_terms(part.column("text").to_pylist(), words).terms, minlength=len(held))
         texts += part.num_rows
     terms = np.flatnonzero(held)
@@ -311,7 +312,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_i
 
 def _scored(batches: Iterable[pa.RecordBatch], shared: Broadcast, text: str, score: str, evidence: str | None) -> Iterator[pa.RecordBatch]:
     model = shared.value
-    for part in slices(batches, text):
+    for part in slices(batches, text, PART_BYTES):
         found = [*model.score([t or "" for t in part.column(text).to_pylist()])]
         part = part.append_column(score, pa.array([s for s, _ in found], pa.float64()))
         if evidence:

@@ -1,6 +1,9 @@
+import tracemalloc
 from collections import Counter
+from types import SimpleNamespace
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from catalogflow.llm import toxicity as tox
@@ -72,3 +75,16 @@ def test_without_examples_nothing_is_toxic_for_sure(rows, spark):
     assert tox.score_toxicity(rows((1, "a")), model).first().score == 0.5
     scored = tox.score_toxicity(rows((1, "a")).withColumnRenamed("run", "score"), model).first()
     assert (scored.score, scored._score) == (None, 0.5)
+
+
+def test_memory_for_counting_terms_does_not_grow_with_the_batch():
+    words = ["alpha", "beta", "gamma", "delta"]
+    batch = pa.record_batch({"text": [" ".join(words * 40)] * 16_000})
+    tracemalloc.start()
+    try:
+        found = [*tox._frequencies([batch], SimpleNamespace(value=tox.number_terms(words)))]
+        peak = tracemalloc.get_traced_memory()[1]
+    finally:
+        tracemalloc.stop()
+    assert set(found[0].column("n").to_pylist()) == {16_000}
+    assert peak < 2 * batch.nbytes
