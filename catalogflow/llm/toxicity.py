@@ -45,6 +45,16 @@ TEXTS = 256  # compared with the examples at once
 PART_BYTES = 1 << 20  # of text whose terms are counted at once, which takes many times as much memory
 EVIDENCE = ArrayType(StructType().add("example", "string").add("cosine", "double").add("label", "integer"))
 WORD = re.compile(r"\w+")
+# The first 256 characters: those of words in lower case, all others a space.
+LATIN = bytes(ord(chr(i).lower()) if WORD.match(chr(i)) else 32 for i in range(256))
+
+
+def words_of(text: str) -> list[str]:
+    """The words of a text in lower case; texts of Latin-1 characters alone are split much faster."""
+    try:
+        return text.encode("latin-1").translate(LATIN).decode("latin-1").split()
+    except UnicodeEncodeError:
+        return WORD.findall(text.lower())
 
 
 def word_terms(word: str) -> list[str]:
@@ -54,7 +64,7 @@ def word_terms(word: str) -> list[str]:
 
 def number_terms(texts: Iterable[str]) -> dict[str, int]:
     """All terms of the texts, numbered as they first occur."""
-    words = dict.fromkeys(chain.from_iterable(WORD.findall(t.lower()) for t in texts))
+    words = dict.fromkeys(chain.from_iterable(map(words_of, texts)))
     return {t: i for i, t in enumerate(dict.fromkeys(chain.from_iterable(map(word_terms, words))))}
 
 
@@ -66,19 +76,29 @@ class Words(dict):
 
     def __init__(self, numbers: dict[str, int]) -> None:
         self.numbers = numbers
+        self.beginnings: dict[str, array] = {}  # terms of the longest beginning, which many words share
         self.terms, self.sizes = array("q"), array("q")
 
     def __missing__(self, word: str) -> int:
-        known = [n for t in word_terms(word) if (n := self.numbers.get(t)) is not None]
+        start = word[: PREFIXES[-1]]
+        known = self.beginnings.get(start)
+        if known is None:
+            known = self.beginnings[start] = array("q", [n for t in word_terms(start)[1:] if (n := self.numbers.get(t)) is not None])
         self.terms.extend(known)
-        self.sizes.append(len(known))
-        self[word] = len(self)
-        return len(self) - 1
+        size = len(known)
+        # a word of the examples comes with all its beginnings
+        if (size or len(word) < PREFIXES[0]) and (own := self.numbers.get(word)) is not None:
+            self.terms.append(own)
+            size += 1
+        self.sizes.append(size)
+        self[word] = number = len(self)
+        return number
 
     def forget(self) -> None:
         """Start afresh once there are very many."""
         if len(self) > KEPT_WORDS:
             self.clear()
+            self.beginnings.clear()
             self.terms, self.sizes = array("q"), array("q")
 
 
@@ -114,7 +134,7 @@ class TermCounts:
 def count_terms(texts: list[str], known: Words) -> TermCounts:
     """Count the numbered terms, looking at each word once."""
     known.forget()
-    words = [WORD.findall(t.lower()) for t in texts]
+    words = [words_of(t) for t in texts]
     own = np.fromiter(map(known.__getitem__, chain.from_iterable(words)), np.int64)
     sizes, flat = np.array(known.sizes), np.array(known.terms)
     of = np.repeat(np.arange(len(texts)), [len(w) for w in words])
@@ -196,7 +216,7 @@ class ExampleIndex:
         ends = np.searchsorted(found.of, np.arange(n + 1)).tolist()
         for i, (a, b) in enumerate(zip(ends, ends[1:])):  # one by one, as the lists of a long text take much memory
             at = _ranges(first[a:b], sizes[a:b])
-            rare[i] = np.bincount(self.holders[at], np.repeat(w[a:b], sizes[a:b]) * self.values[at], many * BLOCK)
+            rare[i] = np.bincount(self.holders.take(at), np.repeat(w[a:b], sizes[a:b]) * self.values.take(at), many * BLOCK)
         rare = rare.reshape(n, many, BLOCK)
         query = np.zeros((n, len(self.most)), np.float32)
         query[found.of[column >= 0], column[column >= 0]] = w[column >= 0]
@@ -268,8 +288,12 @@ class ToxicityModel:
 
 
 def _frequencies(batches: Iterable[pa.RecordBatch], numbers: Broadcast) -> Iterator[pa.RecordBatch]:
-    """How many texts of this task hold each term; term -1 counts the texts."""
-    held, texts, words = np.zeros(len(numbers.value), np.int64), 0, Words(numbers.value)
+    """How many texts of this task hold each term; term -1 counts the texts.
+
+    ``numbers`` are those of the terms, or ``Words`` that keep them from task to task.
+    """
+    words = numbers.value if isinstance(numbers.value, Words) else Words(numbers.value)
+    held, texts = np.zeros(len(words.numbers), np.int64), 0
     for part in slices(batches, "text", PART_BYTES):
         held += np.bincount(count_terms(part.column("text").to_pylist(), words).terms, minlength=len(held))
         texts += part.num_rows
@@ -295,7 +319,7 @@ def fit(docs: DataFrame, labels: DataFrame, label_col: str, id_col: str = "doc_i
     numbers = number_terms(r.text for r in rows)
     words = Words(numbers)
     found = TermCounts.joined([count_terms([r.text for r in rows[at : at + TEXTS]], words) for at in range(0, len(rows), TEXTS)])
-    shared = docs.sparkSession.sparkContext.broadcast(numbers)
+    shared = docs.sparkSession.sparkContext.broadcast(Words(numbers))
     held = texts.select("text").mapInArrow(partial(_frequencies, numbers=shared), "term long, n long").groupBy("term").agg(F.sum("n").alias("n")).toArrow()
     frequency = np.zeros(len(numbers) + 1)  # the last one, -1, counts all texts
     frequency[held["term"].to_numpy()] = held["n"].to_numpy()

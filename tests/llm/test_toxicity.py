@@ -88,3 +88,24 @@ def test_memory_for_counting_terms_does_not_grow_with_the_batch():
         tracemalloc.stop()
     assert set(found[0].column("n").to_pylist()) == {16_000}
     assert peak < 2 * batch.nbytes
+
+
+def test_words_and_their_terms():
+    texts = ["".join(map(chr, range(256))), "Straße, ÉTÉ_2 µm ½ x²", "“Łódź” İstanbul ΣΑΣ", "ab abcd abcdefg ABCDEFGH abcdzz", "lone \ud800 half", ""]
+    for text in texts:
+        assert tox.words_of(text) == tox.WORD.findall(text.lower())
+    numbers = tox.number_terms(texts[1:4])
+    known = tox.Words(numbers)
+    for word in ["ab", "abc", "abcd", "abcde", "abcdefg", "abcdefgx", "abcx", "été_2", "zzzzzz"]:
+        at = len(known.terms)
+        known[word]
+        assert sorted(known.terms[at:]) == sorted(numbers[t] for t in tox.word_terms(word) if t in numbers)
+        assert known.sizes[-1] == len(known.terms) - at
+
+
+def test_a_worker_keeps_the_words_of_earlier_tasks():
+    words = tox.Words(tox.number_terms(["alpha beta"]))
+    batch = pa.record_batch({"text": ["alpha gamma", "beta"]})
+    first, second = ([*tox._frequencies([batch], SimpleNamespace(value=words))][0].to_pydict() for _ in range(2))
+    assert first == second and first["n"][-1] == 2
+    assert set(words) == {"alpha", "beta", "gamma"}
